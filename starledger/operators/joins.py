@@ -70,12 +70,15 @@ def sized_join(
 ) -> DataFrame:
     """Equi-join ``left`` (the large, driving side) with ``right``.
 
-    ``how`` is ``left`` or ``inner``. ``right_rows`` may pass a known row count of ``right``
-    (for example the count observed when it was written); otherwise it is counted.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``right_rows`` may pass a
+    known row count of ``right`` (for example the count observed when it was written); otherwise
+    it is counted.
     """
     keys = _keys(on)
-    if how not in ("left", "inner"):
-        raise ValueError("sized_join supports 'left' and 'inner'")
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError("sized_join supports left, inner, left_semi and left_anti joins")
+    if how in ("left_semi", "left_anti"):
+        right = right.select(*keys).distinct()
     n_right = right.count() if right_rows is None else right_rows
     if n_right <= sizing.max_broadcast_rows:
         return left.join(F.broadcast(right), keys, how)
@@ -100,6 +103,8 @@ def skew_split_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     parts.append(cold.join(right, keys, how))
     if how == "left":
         parts.append(_with_null_columns(left.where(_any_null(keys)), right, keys))
+    elif how == "left_anti":
+        parts.append(left.where(_any_null(keys)))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

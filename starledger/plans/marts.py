@@ -160,6 +160,15 @@ def fact_transaction(
     )
 
 
+def signed_transactions(stg_trans: DataFrame, dim_profile: DataFrame, profile_rows: int | None = None,
+                        sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
+    """Staged transactions with ``direction`` and ``signed_amount`` exactly as the fact derives
+    them (through the profile of the three codes), one row per staged row."""
+    profiles = dim_profile.select(*PROFILE_CODES, "direction")
+    joined = sized_join(stg_trans, profiles, list(PROFILE_CODES), "left", profile_rows, sizing)
+    return joined.withColumn("signed_amount", signed_measure("amount", "direction"))
+
+
 @dataclass
 class Star:
     """The staged inputs and the star schema built from them."""
@@ -172,6 +181,12 @@ class Star:
     dim_district: DataFrame
     dim_transaction_profile: DataFrame
     fact_transaction: DataFrame
+    calendar_days: int | None = None
+    profile_rows: int | None = None
+    bridge_rows: int | None = None
+
+    def signed_transactions(self) -> DataFrame:
+        return signed_transactions(self.stg_trans, self.dim_transaction_profile, self.profile_rows)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -204,11 +219,12 @@ def build_star(
     # the join strategy: keep them once, count them, and let the fact reuse the kept copy.
     d_profile = d_profile.persist(StorageLevel.MEMORY_AND_DISK)
     bridge = account_bridge(stg_account_df, d_account, d_district).persist(StorageLevel.MEMORY_AND_DISK)
+    days, n_profiles, n_bridge = day_count(calendar_start, calendar_end), d_profile.count(), bridge.count()
     fact = fact_transaction(
         stg_trans_df, d_date, bridge, d_profile,
-        calendar_rows=day_count(calendar_start, calendar_end),
-        bridge_rows=bridge.count(),
-        profile_rows=d_profile.count(),
-        sizing=sizing,
+        calendar_rows=days, bridge_rows=n_bridge, profile_rows=n_profiles, sizing=sizing,
+    )
+    return Star(
+        stg_trans_df, stg_account_df, stg_district_df, d_date, d_account, d_district, d_profile, fact,
+        calendar_days=days, profile_rows=n_profiles, bridge_rows=n_bridge,
     )
-    return Star(stg_trans_df, stg_account_df, stg_district_df, d_date, d_account, d_district, d_profile, fact)
