@@ -3,55 +3,73 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from starledger.functions.numeric import integer_text_parse, strict
+from starledger.functions.numeric import integer_parse_sql, strict_sql
+from starledger.functions.sql import column, ref
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _parts(v: str, century: int) -> tuple[str, str, str]:
+    v = ref(v)
+    return (
+        f"CAST({century} + floor({v} / 10000) AS INT)",
+        f"CAST(floor({v} / 100) % 100 AS INT)",
+        f"CAST({v} % 100 AS INT)",
+    )
 
 
-def _parts(c: Column | str, century: int) -> tuple[Column, Column, Column]:
-    v = integer_text_parse(c, "bigint")
-    year = (F.lit(century) + F.floor(v / 10000)).cast("int")
-    month = (F.floor(v / 100) % 100).cast("int")
-    day = (v % 100).cast("int")
-    return year, month, day
+def compact_int_valid_sql(v: str, century: int = 1900) -> str:
+    """True when the integer ``YYMMDD`` names a real day of the given century (Gregorian)."""
+    y, m, d = _parts(v, century)
+    leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
+    days = f"CASE WHEN {m} IN (4, 6, 9, 11) THEN 30 WHEN {m} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END ELSE 31 END"
+    return f"coalesce({m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND {days}, false)"
 
 
-def compact_date_is_valid(c: Column | str, century: int = 1900) -> Column:
+def compact_int_date_sql(v: str, century: int = 1900) -> str:
+    """The date of an integer ``YYMMDD``: year = century + v div 10000, month = (v div 100) mod
+    100, day = v mod 100; NULL when it names no real day."""
+    y, m, d = _parts(v, century)
+    return f"CASE WHEN {compact_int_valid_sql(v, century)} THEN make_date({y}, {m}, {d}) END"
+
+
+def compact_int_is_valid(v: str, century: int = 1900) -> Column:
+    return column(compact_int_valid_sql(v, century))
+
+
+def compact_int_to_date(v: str, century: int = 1900) -> Column:
+    return column(compact_int_date_sql(v, century))
+
+
+def compact_date_is_valid(c: str, century: int = 1900) -> Column:
     """True when the text is an integer ``YYMMDD`` naming a real day of the given century."""
-    year, month, day = _parts(c, century)
-    month_ok = month.between(1, 12)
-    first = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
-    return F.coalesce(month_ok & day.between(F.lit(1), F.dayofmonth(F.last_day(first))), F.lit(False))
+    return column(compact_int_valid_sql(f"({integer_parse_sql(c, 'bigint')})", century))
 
 
-def compact_date_decode(c: Column | str, century: int = 1900, label: str = "YYMMDD date") -> Column:
-    """Decode ``YYMMDD`` text by integer arithmetic: year = century + v div 10000,
-    month = (v div 100) mod 100, day = v mod 100. NULL stays NULL; anything else that is not a
-    real date fails the job (1900 is no leap year, so '000229' fails)."""
-    source = _col(c)
-    year, month, day = _parts(source, century)
-    decoded = F.when(compact_date_is_valid(source, century), F.make_date(year, month, day))
-    return strict(source, decoded, label)
+def compact_date_decode(c: str, century: int = 1900, label: str = "YYMMDD date") -> Column:
+    """Decode ``YYMMDD`` text with a fixed century. NULL stays NULL; anything else that is not a
+    real date fails the job (1900 is no leap year, so '000229' fails).
+
+    For wide tables, parse the integer in one projection and call :func:`compact_int_to_date` on
+    it in the next, so the parse runs once per value.
+    """
+    parsed = compact_int_date_sql(f"({integer_parse_sql(c, 'bigint')})", century)
+    return column(strict_sql(c, parsed, label))
 
 
-def calendar_columns(date_col: Column | str) -> dict[str, Column]:
+def calendar_columns(date_col: str) -> dict[str, Column]:
     """Calendar attributes of a date: readable integer key, parts, English names, weekend flag.
 
     Sunday and Saturday are the weekend (``dayofweek`` numbers Sunday 1 .. Saturday 7).
     """
-    d = _col(date_col)
+    d = ref(date_col)
     return {
-        "date_key": F.date_format(d, "yyyyMMdd").cast("int"),
-        "full_date": d,
-        "year": F.year(d).cast("bigint"),
-        "quarter": F.quarter(d).cast("bigint"),
-        "month": F.month(d).cast("bigint"),
-        "month_name": F.date_format(d, "MMMM"),
-        "month_start_date": F.trunc(d, "MM"),
-        "day_of_week_name": F.date_format(d, "EEEE"),
-        "is_weekend": F.dayofweek(d).isin(1, 7),
+        "date_key": column(f"CAST(date_format({d}, 'yyyyMMdd') AS INT)"),
+        "full_date": column(d),
+        "year": column(f"CAST(year({d}) AS BIGINT)"),
+        "quarter": column(f"CAST(quarter({d}) AS BIGINT)"),
+        "month": column(f"CAST(month({d}) AS BIGINT)"),
+        "month_name": column(f"date_format({d}, 'MMMM')"),
+        "month_start_date": column(f"trunc({d}, 'MM')"),
+        "day_of_week_name": column(f"date_format({d}, 'EEEE')"),
+        "is_weekend": column(f"dayofweek({d}) IN (1, 7)"),
     }

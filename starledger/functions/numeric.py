@@ -8,9 +8,9 @@ holds whatever the session's ANSI setting is.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from starledger.functions.text import unicode_trim
+from starledger.functions.sql import column, quote, ref
+from starledger.functions.text import trim_sql
 
 _INTEGER_RANGES = {
     "int": (-(2**31), 2**31 - 1),
@@ -18,63 +18,73 @@ _INTEGER_RANGES = {
 }
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def strict(source: Column, parsed: Column, label: str) -> Column:
+def strict_sql(source: str, parsed: str, label: str) -> str:
     """``parsed``, or a job failure when ``source`` is present but ``parsed`` is NULL."""
-    message = F.concat(F.lit(f"cannot parse {label}: '"), source.cast("string"), F.lit("'"))
-    return F.when(source.isNull() | parsed.isNotNull(), parsed).otherwise(F.raise_error(message))
+    message = f"concat({quote('cannot parse ' + label + ': ')}, {ref(source)})"
+    return f"CASE WHEN {ref(source)} IS NULL OR ({ref(parsed)}) IS NOT NULL THEN {ref(parsed)} ELSE raise_error({message}) END"
 
 
-def integer_text_parse(c: Column | str, dtype: str = "int") -> Column:
+def integer_parse_sql(x: str, dtype: str = "int") -> str:
     """Integer from text: surrounding spaces and a fraction are accepted and rounded half away
-    from zero ('123.0' is 123, '1.5' is 2); NULL when unparseable or out of range."""
+    from zero ('123.0' is 123, '1.5' is 2); NULL when unparseable or out of range. Plain integer
+    text takes the fast integer cast; only other text goes through the decimal parse."""
     low, high = _INTEGER_RANGES[dtype]
-    as_decimal = unicode_trim(_col(c)).try_cast("decimal(38,9)")
-    rounded = F.round(as_decimal, 0)
-    in_range = rounded.between(F.lit(low), F.lit(high))
-    return F.when(in_range, rounded.cast(dtype))
+    t = trim_sql(x)
+    rounded = f"round(try_cast({t} AS DECIMAL(38,9)), 0)"
+    return (
+        f"coalesce(try_cast({t} AS {dtype.upper()}), "
+        f"CASE WHEN {rounded} BETWEEN {low} AND {high} THEN CAST({rounded} AS {dtype.upper()}) END)"
+    )
+
+
+def decimal_parse_sql(x: str, precision: int, scale: int) -> str:
+    return f"try_cast({trim_sql(x)} AS DECIMAL({precision},{scale}))"
 
 
-def strict_integer(c: Column | str, dtype: str = "int", label: str | None = None) -> Column:
-    source = _col(c)
-    return strict(source, integer_text_parse(source, dtype), label or f"{dtype} value")
+def integer_text_parse(c: str, dtype: str = "int") -> Column:
+    return column(integer_parse_sql(c, dtype))
 
 
-def tolerant_integer(c: Column | str, dtype: str = "int") -> Column:
-    return integer_text_parse(c, dtype)
+def strict_integer(c: str, dtype: str = "int", label: str | None = None) -> Column:
+    return column(strict_sql(c, integer_parse_sql(c, dtype), label or f"{dtype} value"))
 
 
-def tolerant_decimal(c: Column | str, precision: int, scale: int) -> Column:
+def tolerant_integer(c: str, dtype: str = "int") -> Column:
+    return column(integer_parse_sql(c, dtype))
+
+
+def tolerant_decimal(c: str, precision: int, scale: int) -> Column:
     """Decimal from trimmed text, NULL when unparseable or too large for the type."""
-    return unicode_trim(_col(c)).try_cast(f"decimal({precision},{scale})")
+    return column(decimal_parse_sql(c, precision, scale))
+
+
+def strict_decimal(c: str, precision: int, scale: int, label: str | None = None) -> Column:
+    return column(strict_sql(c, decimal_parse_sql(c, precision, scale), label or f"decimal({precision},{scale}) value"))
 
 
-def strict_decimal(c: Column | str, precision: int, scale: int, label: str | None = None) -> Column:
-    source = _col(c)
-    return strict(source, tolerant_decimal(source, precision, scale), label or f"decimal({precision},{scale}) value")
+def strict(source: str, parsed: str, label: str) -> Column:
+    return column(strict_sql(source, parsed, label))
 
 
-def identifier_normalize(c: Column | str) -> Column:
+def identifier_sql(x: str) -> str:
+    d = f"try_cast({ref(x)} AS DOUBLE)"
+    r = f"bround({d}, 0)"
+    # Doubles of 2**53 and more are already integers; above the bigint range divide by 1024
+    # (exact for them), convert, and multiply back in decimal arithmetic.
+    scaled = f"CAST(CAST(CAST(bround({r} / 1024.0D, 0) AS BIGINT) AS DECIMAL(38,0)) * 1024 AS DECIMAL(38,0))"
+    return (
+        f"CASE WHEN {d} IS NULL OR isnan({d}) OR abs({d}) = CAST('Infinity' AS DOUBLE) OR {d} = 0 THEN NULL "
+        f"WHEN abs({r}) < 9.2E18D THEN CAST(CAST({r} AS BIGINT) AS STRING) "
+        f"WHEN abs({r}) < 9.4208E21D THEN CAST({scaled} AS STRING) "
+        f"ELSE CAST(CAST({r} AS DECIMAL(38,0)) AS STRING) END"
+    )
+
+
+def identifier_normalize(c: str) -> Column:
     """Canonical integer text of a numeric identifier.
 
     The text is read as a double; NULL, unparseable, non-finite and zero values give NULL, anything
     else the nearest integer (ties to even) as plain decimal text: '41403269.0' and '0041403269'
-    both give '41403269'. Values beyond the bigint range are scaled by a power of two, which is
-    exact for doubles that large.
+    both give '41403269'.
     """
-    d = _col(c).try_cast("double")
-    usable = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))) & (d != F.lit(0.0))
-    rounded = F.bround(d, 0)
-    magnitude = F.abs(rounded)
-    # Doubles of 2**53 and more are already integers; above the bigint range divide by 1024
-    # (exact for them), convert, and multiply back in decimal arithmetic.
-    scaled = F.bround(rounded / F.lit(1024.0), 0).cast("bigint").cast("decimal(38,0)") * F.lit(1024)
-    text = (
-        F.when(magnitude < F.lit(9.2e18), rounded.cast("bigint").cast("string"))
-        .when(magnitude < F.lit(9.2e18 * 1024), scaled.cast("decimal(38,0)").cast("string"))
-        .otherwise(rounded.cast("decimal(38,0)").cast("string"))
-    )
-    return F.when(usable, text)
+    return column(identifier_sql(c))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from starledger.functions.sql import column, quote, ref
 
 # The Unicode "space separator" characters (general category Zs), in code point order:
 # U+0020, U+00A0, U+1680, U+2000..U+200A, U+202F, U+205F, U+3000. Tabs and newlines are not in it.
@@ -14,21 +15,24 @@ UNICODE_SPACE_SEPARATORS = (
 )
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def trim_sql(x: str) -> str:
+    return f"btrim({ref(x)}, {quote(UNICODE_SPACE_SEPARATORS)})"
+
+
+def code_sql(x: str, missing: str = "N/A") -> str:
+    return f"coalesce(nullif({trim_sql(x)}, ''), {quote(missing)})"
 
 
-def unicode_trim(c: Column | str) -> Column:
+def unicode_trim(c: str) -> Column:
     """Remove leading and trailing space separators; inner spaces, tabs and case are kept."""
-    return F.btrim(_col(c), F.lit(UNICODE_SPACE_SEPARATORS))
+    return column(trim_sql(c))
 
 
-def text_trim(c: Column | str, blank_to_null: bool = False) -> Column:
+def text_trim(c: str, blank_to_null: bool = False) -> Column:
     """Trim; optionally turn text that is empty after trimming into NULL."""
-    trimmed = unicode_trim(c)
-    return F.nullif(trimmed, F.lit("")) if blank_to_null else trimmed
+    return column(f"nullif({trim_sql(c)}, '')" if blank_to_null else trim_sql(c))
 
 
-def code_normalize(c: Column | str, missing: str = "N/A") -> Column:
+def code_normalize(c: str, missing: str = "N/A") -> Column:
     """Trim a code; NULL, empty and all-space values become the ``missing`` sentinel."""
-    return F.coalesce(F.nullif(unicode_trim(c), F.lit("")), F.lit(missing))
+    return column(code_sql(c, missing))

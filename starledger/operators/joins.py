@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.stats import planned_size_bytes
+
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 
@@ -22,12 +24,15 @@ DEFAULT_MAX_BROADCAST_ROWS = 500_000
 class JoinSizing:
     """How to pick a join strategy.
 
-    ``max_broadcast_rows`` bounds what is ever broadcast. A key is hot when it carries at least
+    ``max_broadcast_rows`` bounds what is ever broadcast; a side whose planned size (Spark's own
+    statistics, e.g. the Parquet files behind a lookup) is below ``max_broadcast_bytes`` is taken
+    as small without a counting job. A key is hot when it carries at least
     ``hot_key_share`` of the driving rows and at least ``hot_key_min_rows`` rows; at most
     ``1 / hot_key_share`` keys can be hot, which bounds the hot-key broadcast too.
     """
 
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+    max_broadcast_bytes: int = 8 * 1024 * 1024
     hot_key_share: float = 0.01
     hot_key_min_rows: int = 100_000
 
@@ -79,6 +84,10 @@ def sized_join(
         raise ValueError("sized_join supports left, inner, left_semi and left_anti joins")
     if how in ("left_semi", "left_anti"):
         right = right.select(*keys).distinct()
+    if right_rows is None:
+        planned = planned_size_bytes(right)
+        if planned is not None and planned <= sizing.max_broadcast_bytes:
+            return left.join(F.broadcast(right), keys, how)
     n_right = right.count() if right_rows is None else right_rows
     if n_right <= sizing.max_broadcast_rows:
         return left.join(F.broadcast(right), keys, how)

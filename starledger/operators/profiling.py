@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.text import unicode_trim
+from starledger.functions.sql import column, quote, ref
+from starledger.functions.text import trim_sql
 
 # Text that stands for a missing value in the raw files, after trimming.
 DEFAULT_PLACEHOLDERS = ("?", "0")
@@ -30,14 +31,15 @@ def missing_value_profile(tables: dict[str, DataFrame], placeholders: Sequence[s
     """Per (table, column): rows, NULLs, blanks (empty after trimming Unicode space separators)
     and placeholders (trimmed text equal to one of ``placeholders``)."""
     parts = []
+    listed = ", ".join(quote(p) for p in placeholders)
     for table, df in tables.items():
         aggs = [F.count(F.lit(1)).cast("bigint").alias("rows")]
         for i, c in enumerate(df.columns):
-            trimmed = unicode_trim(F.col(c).cast("string"))
+            trimmed = trim_sql(f"CAST({ref(c)} AS STRING)")
             aggs += [
-                F.count_if(F.col(c).isNull()).cast("bigint").alias(f"null_count__{i}"),
-                F.count_if(trimmed == F.lit("")).cast("bigint").alias(f"blank_count__{i}"),
-                F.count_if(trimmed.isin(list(placeholders))).cast("bigint").alias(f"placeholder_count__{i}"),
+                column(f"CAST(count_if({ref(c)} IS NULL) AS BIGINT)", f"null_count__{i}"),
+                column(f"CAST(count_if({trimmed} = '') AS BIGINT)", f"blank_count__{i}"),
+                column(f"CAST(count_if({trimmed} IN ({listed})) AS BIGINT)", f"placeholder_count__{i}"),
             ]
         parts.append(_unpivot_stats(df.agg(*aggs), df.columns, ("null_count", "blank_count", "placeholder_count"), table))
     result = parts[0]
@@ -46,25 +48,25 @@ def missing_value_profile(tables: dict[str, DataFrame], placeholders: Sequence[s
     return result.select("table_name", "column_name", "rows", "null_count", "blank_count", "placeholder_count")
 
 
-def parse_failure_profile(specs: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str, Callable[[Column], Column]]]]]) -> DataFrame:
+def parse_failure_profile(specs: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str, Callable[[str], str]]]]]) -> DataFrame:
     """Per typed raw column: non-NULL values a parser rejects, and the smallest rejected text.
 
-    ``specs`` lists (table name, frame, [(column, target type label, parser)]); a parser maps the
-    text column to its parsed value, NULL when it cannot parse.
+    ``specs`` lists (table name, frame, [(column, target type label, parser)]); a parser maps a
+    column name to SQL text that is NULL exactly when the value cannot be parsed.
     """
     parts = []
     for table, df, columns in specs:
         aggs = []
         for i, (c, _label, parser) in enumerate(columns):
-            failed = F.col(c).isNotNull() & parser(F.col(c)).isNull()
+            failed = f"({ref(c)} IS NOT NULL AND ({parser(c)}) IS NULL)"
             aggs += [
-                F.count_if(failed).cast("bigint").alias(f"failures__{i}"),
-                F.min(F.when(failed, F.col(c))).alias(f"min_failing_value__{i}"),
+                column(f"CAST(count_if({failed}) AS BIGINT)", f"failures__{i}"),
+                column(f"min(CASE WHEN {failed} THEN {ref(c)} END)", f"min_failing_value__{i}"),
             ]
         one = df.agg(*aggs)
         profile = _unpivot_stats(one, [c for c, _, _ in columns], ("failures", "min_failing_value"), table)
-        labels = F.create_map(*[x for c, label, _ in columns for x in (F.lit(c), F.lit(label))])
-        parts.append(profile.withColumn("target_type", labels[F.col("column_name")]))
+        labels = ", ".join(f"{quote(c)}, {quote(label)}" for c, label, _ in columns)
+        parts.append(profile.withColumn("target_type", column(f"map({labels})[column_name]")))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.joins import DEFAULT_SIZING, JoinSizing
@@ -17,7 +18,7 @@ def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def lookup_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return read_named_tables(spark, source_dir, LOOKUP_NAMES)
+    return read_named_tables(spark, source_dir, LOOKUP_NAMES, balance=False)
 
 
 def staged_trans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,17 +33,35 @@ def staged_district(spark: SparkSession, source_dir: str) -> DataFrame:
     return stg_district(read_table(spark, source_dir, "raw_district"))
 
 
+_STARS: dict[tuple, Star] = {}
+
+
 def star_from_source(
     spark: SparkSession,
     source_dir: str,
     calendar_start: dt.date | str = CALENDAR_START,
     calendar_end: dt.date | str = CALENDAR_END,
     sizing: JoinSizing = DEFAULT_SIZING,
+    refresh: bool = False,
 ) -> Star:
-    """The star schema over the raw tables in ``source_dir`` (one Parquet file per table)."""
+    """The star schema over the raw tables in ``source_dir`` (one Parquet file per table).
+
+    Within one session the star of a folder is composed once and reused by every report over it:
+    the parsed transactions and the small derived dimensions stay cached (memory, spilling to
+    disk), so later reports skip re-parsing the raw text. Pass ``refresh=True`` after the files
+    change.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), source_dir.rstrip("/"), str(calendar_start), str(calendar_end), sizing)
+    if not refresh and key in _STARS:
+        return _STARS[key]
+    _STARS[key] = _build(spark, source_dir, calendar_start, calendar_end, sizing)
+    return _STARS[key]
+
+
+def _build(spark: SparkSession, source_dir: str, calendar_start, calendar_end, sizing: JoinSizing) -> Star:
     return build_star(
         spark,
-        staged_trans(spark, source_dir),
+        staged_trans(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK),
         staged_account(spark, source_dir),
         staged_district(spark, source_dir),
         lookup_tables(spark, source_dir),

@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions import code_normalize, compact_date_is_valid, integer_text_parse, tolerant_decimal
+from starledger.functions import code_normalize, compact_int_valid_sql, decimal_parse_sql, integer_parse_sql
 from starledger.operators.aggregates import ordered_result
 from starledger.operators.profiling import code_frequency_profile, missing_value_profile, parse_failure_profile
 from starledger.plans.ledger import lookup_tables, raw_tables, staged_trans
 from starledger.plans.marts import PROFILE_CODES
-from starledger.plans.staging import DISTRICT_COLUMNS
+from starledger.plans.staging import DISTRICT_COLUMNS, decimal_parts
 from starledger.sources.raw import read_table
 
 
 def _int_parser(dtype: str):
-    return lambda c: integer_text_parse(c, dtype)
+    return lambda c: integer_parse_sql(c, dtype)
 
 
 def _decimal_parser(precision: int, scale: int):
-    return lambda c: tolerant_decimal(c, precision, scale)
+    return lambda c: decimal_parse_sql(c, precision, scale)
 
 
-def _date_parser(c: Column) -> Column:
-    return F.when(compact_date_is_valid(c), F.lit(True))
+def _date_parser(c: str) -> str:
+    return f"CASE WHEN {compact_int_valid_sql('(' + integer_parse_sql(c, 'bigint') + ')')} THEN true END"
 
 
 def typed_raw_columns() -> list[tuple[str, list[tuple[str, str, object]]]]:
@@ -33,8 +33,7 @@ def typed_raw_columns() -> list[tuple[str, list[tuple[str, str, object]]]]:
         if dtype == "int":
             district.append((raw, "int", _int_parser("int")))
         elif dtype.startswith("decimal"):
-            p, s = dtype[len("decimal("):-1].split(",")
-            district.append((raw, dtype, _decimal_parser(int(p), int(s))))
+            district.append((raw, dtype, _decimal_parser(*decimal_parts(dtype))))
     return [
         ("raw_trans", [
             ("trans_id", "bigint", _int_parser("bigint")),

@@ -1,19 +1,24 @@
-"""Staging models: typed, cleaned copies of the raw ledger text, one row per raw row."""
+"""Staging models: typed, cleaned copies of the raw ledger text, one row per raw row.
+
+Each model parses its typed columns once in a first projection and checks and shapes them in a
+second; the optimiser keeps the projections apart because each parsed value is used twice, so a
+strict check never parses a value twice.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starledger.functions import (
-    code_normalize,
-    compact_date_decode,
-    identifier_normalize,
-    strict_decimal,
-    strict_integer,
-    text_trim,
-    tolerant_decimal,
-    tolerant_integer,
+    code_sql,
+    column,
+    compact_int_date_sql,
+    decimal_parse_sql,
+    identifier_sql,
+    integer_parse_sql,
+    ref,
+    strict_sql,
+    trim_sql,
 )
 
 CENTURY = 1900
@@ -32,32 +37,61 @@ STG_TRANS_COLUMNS = (
 )
 
 
+def _parsed(name: str) -> str:
+    return f"_parsed_{name}"
+
+
+def _two_step(raw: DataFrame, parsers: dict[str, str], final: list[tuple[str, str]]) -> DataFrame:
+    first = raw.select("*", *[column(sql, _parsed(name)) for name, sql in parsers.items()])
+    return first.select(*[column(sql, name) for sql, name in final])
+
+
+def _strict(raw_col: str, label: str) -> str:
+    return strict_sql(raw_col, _parsed(raw_col), label)
+
+
+def _strict_date(raw_col: str, label: str, century: int) -> str:
+    return strict_sql(raw_col, f"({compact_int_date_sql(_parsed(raw_col), century)})", label)
+
+
 def stg_trans(raw_trans: DataFrame, century: int = CENTURY) -> DataFrame:
     """Transactions with typed keys, decoded booking date, codes normalised to 'N/A' when missing,
     exact money and canonical partner fields. Bad key, date or money text fails the job."""
-    return raw_trans.select(
-        strict_integer("trans_id", "bigint", "raw_trans.trans_id").alias("transaction_id"),
-        strict_integer("account_id", "int", "raw_trans.account_id").alias("account_id"),
-        compact_date_decode("date", century, "raw_trans.date").alias("transaction_date"),
-        code_normalize("type").alias("transaction_type_code"),
-        code_normalize("operation").alias("operation_code"),
-        code_normalize("k_symbol").alias("k_symbol_code"),
-        strict_decimal("amount", 12, 2, "raw_trans.amount").alias("amount"),
-        strict_decimal("balance", 12, 2, "raw_trans.balance").alias("balance_after"),
-        text_trim("bank", blank_to_null=True).alias("partner_bank_code"),
-        identifier_normalize("account").alias("partner_account"),
-    )
+    parsers = {
+        "trans_id": integer_parse_sql("trans_id", "bigint"),
+        "account_id": integer_parse_sql("account_id", "int"),
+        "date": integer_parse_sql("date", "bigint"),
+        "amount": decimal_parse_sql("amount", 12, 2),
+        "balance": decimal_parse_sql("balance", 12, 2),
+    }
+    return _two_step(raw_trans, parsers, [
+        (_strict("trans_id", "raw_trans.trans_id"), "transaction_id"),
+        (_strict("account_id", "raw_trans.account_id"), "account_id"),
+        (_strict_date("date", "raw_trans.date", century), "transaction_date"),
+        (code_sql("type"), "transaction_type_code"),
+        (code_sql("operation"), "operation_code"),
+        (code_sql("k_symbol"), "k_symbol_code"),
+        (_strict("amount", "raw_trans.amount"), "amount"),
+        (_strict("balance", "raw_trans.balance"), "balance_after"),
+        (f"nullif({trim_sql('bank')}, '')", "partner_bank_code"),
+        (identifier_sql("account"), "partner_account"),
+    ])
 
 
 def stg_account(raw_account: DataFrame, century: int = CENTURY) -> DataFrame:
     """Accounts with integer ids, the branch district, the opening date and the trimmed
     statement-frequency code (NULL stays NULL)."""
-    return raw_account.select(
-        strict_integer("account_id", "int", "raw_account.account_id").alias("account_id"),
-        strict_integer("district_id", "int", "raw_account.district_id").alias("branch_district_id"),
-        compact_date_decode("date", century, "raw_account.date").alias("account_open_date"),
-        text_trim("frequency").alias("statement_frequency_code"),
-    )
+    parsers = {
+        "account_id": integer_parse_sql("account_id", "int"),
+        "district_id": integer_parse_sql("district_id", "int"),
+        "date": integer_parse_sql("date", "bigint"),
+    }
+    return _two_step(raw_account, parsers, [
+        (_strict("account_id", "raw_account.account_id"), "account_id"),
+        (_strict("district_id", "raw_account.district_id"), "branch_district_id"),
+        (_strict_date("date", "raw_account.date", century), "account_open_date"),
+        (trim_sql("frequency"), "statement_frequency_code"),
+    ])
 
 
 # Raw district column -> (staged name, type). Types: int, decimal(p,s), or text (trimmed).
@@ -83,7 +117,7 @@ DISTRICT_COLUMNS = (
 TOLERANT_DISTRICT_COLUMNS = ("A12", "A15")
 
 
-def _decimal_parts(dtype: str) -> tuple[int, int]:
+def decimal_parts(dtype: str) -> tuple[int, int]:
     p, s = dtype[len("decimal("):-1].split(",")
     return int(p), int(s)
 
@@ -91,22 +125,23 @@ def _decimal_parts(dtype: str) -> tuple[int, int]:
 def stg_district(raw_district: DataFrame) -> DataFrame:
     """The sixteen coded district columns renamed and typed; only the 1995 statistics are
     tolerant of unknown values."""
-    cols = []
+    parsers: dict[str, str] = {}
+    final: list[tuple[str, str]] = []
     for raw, name, dtype in DISTRICT_COLUMNS:
-        tolerant = raw in TOLERANT_DISTRICT_COLUMNS
-        label = f"raw_district.{raw}"
         if dtype == "text":
-            expr = text_trim(raw)
-        elif dtype == "int":
-            expr = tolerant_integer(raw) if tolerant else strict_integer(raw, "int", label)
+            final.append((trim_sql(raw), name))
+            continue
+        if dtype == "int":
+            parsers[raw] = integer_parse_sql(raw, "int")
         else:
-            p, s = _decimal_parts(dtype)
-            expr = tolerant_decimal(raw, p, s) if tolerant else strict_decimal(raw, p, s, label)
-        cols.append(expr.alias(name))
-    return raw_district.select(*cols)
+            parsers[raw] = decimal_parse_sql(raw, *decimal_parts(dtype))
+        tolerant = raw in TOLERANT_DISTRICT_COLUMNS
+        final.append((ref(_parsed(raw)) if tolerant else _strict(raw, f"raw_district.{raw}"), name))
+    return _two_step(raw_district, parsers, final)
 
 
 def staged_columns_touched(df: DataFrame) -> DataFrame:
     """One-row aggregate that reads every column of ``df``, so a count over it evaluates every
     strict cast (a plain count would let the optimiser prune them)."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.hash(*df.columns) % 2).alias("_touch"))
+    cols = ", ".join(ref(c) for c in df.columns)
+    return df.agg(column("count(1)", "rows"), column(f"sum(hash({cols}) % 2)", "_touch"))
