@@ -1,0 +1,69 @@
+"""Every ledger query against its reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from starledger.plans import analyses, checks, models, profiles, reconciliation
+from starledger.plans import reference_sql as sql
+from tests.conftest import assert_same_rows, duck_for, table_dir
+
+CASES = {
+    "net_flow_by_year": (analyses.net_flow_by_year_job, sql.NET_FLOW_BY_YEAR_SQL),
+    "net_flow_by_month": (analyses.net_flow_by_month_job, sql.NET_FLOW_BY_MONTH_SQL),
+    "daily_net_flow": (analyses.daily_net_flow_job, sql.DAILY_NET_FLOW_SQL),
+    "weekend_flow_by_year": (analyses.weekend_flow_by_year_job, sql.WEEKEND_FLOW_BY_YEAR_SQL),
+    "net_flow_by_region_year": (analyses.net_flow_by_region_year_job, sql.NET_FLOW_BY_REGION_YEAR_SQL),
+    "net_flow_by_district": (analyses.net_flow_by_district_job, sql.NET_FLOW_BY_DISTRICT_SQL),
+    "flow_by_transaction_profile": (analyses.flow_by_transaction_profile_job, sql.FLOW_BY_TRANSACTION_PROFILE_SQL),
+    "open_year_cohort_flow": (analyses.open_year_cohort_flow_job, sql.OPEN_YEAR_COHORT_FLOW_SQL),
+    "statement_frequency_flow": (analyses.statement_frequency_flow_job, sql.STATEMENT_FREQUENCY_FLOW_SQL),
+    "partner_bank_flow": (analyses.partner_bank_flow_job, sql.PARTNER_BANK_FLOW_SQL),
+    "district_flow_per_thousand": (analyses.district_flow_per_thousand_job, sql.DISTRICT_FLOW_PER_THOUSAND_SQL),
+    "credit_debit_by_year": (analyses.credit_debit_by_year_job, sql.CREDIT_DEBIT_BY_YEAR_SQL),
+    "total_net_flow": (analyses.total_net_flow_job, sql.TOTAL_NET_FLOW_SQL),
+    "balance_reconciliation_accounts": (reconciliation.balance_reconciliation_accounts_job, sql.BALANCE_RECONCILIATION_ACCOUNTS_SQL),
+    "balance_reconciliation_total": (reconciliation.balance_reconciliation_total_job, sql.BALANCE_RECONCILIATION_TOTAL_SQL),
+    "balance_drift_rows": (reconciliation.balance_drift_rows_job, sql.BALANCE_DRIFT_ROWS_SQL),
+    "account_activity_summary": (reconciliation.account_activity_summary_job, sql.ACCOUNT_ACTIVITY_SUMMARY_SQL),
+    "account_year_end_balance": (reconciliation.account_year_end_balance_job, sql.ACCOUNT_YEAR_END_BALANCE_SQL),
+    "transactions_outside_calendar": (reconciliation.transactions_outside_calendar_job, sql.TRANSACTIONS_OUTSIDE_CALENDAR_SQL),
+    "orphan_account_transactions": (reconciliation.orphan_account_transactions_job, sql.ORPHAN_ACCOUNT_TRANSACTIONS_SQL),
+    "stg_trans": (models.stg_trans_job, sql.STG_TRANS_SQL),
+    "stg_account": (models.stg_account_job, sql.STG_ACCOUNT_SQL),
+    "stg_district": (models.stg_district_job, sql.STG_DISTRICT_SQL),
+    "dim_account": (models.dim_account_job, sql.DIM_ACCOUNT_SQL),
+    "dim_district": (models.dim_district_job, sql.DIM_DISTRICT_SQL),
+    "dim_transaction_profile": (models.dim_transaction_profile_job, sql.DIM_TRANSACTION_PROFILE_SQL),
+    "fact_transaction": (models.fact_transaction_job, sql.FACT_TRANSACTION_SQL),
+    "duplicate_key_values": (checks.duplicate_key_values_job, sql.DUPLICATE_KEY_VALUES_SQL),
+    "fact_null_keys": (checks.fact_null_keys_job, sql.FACT_NULL_KEYS_SQL),
+    "unaccepted_code_values": (checks.unaccepted_code_values_job, sql.UNACCEPTED_CODE_VALUES_SQL),
+    "orphan_references": (checks.orphan_references_job, sql.ORPHAN_REFERENCES_SQL),
+    "fact_orphan_keys": (checks.fact_orphan_keys_job, sql.FACT_ORPHAN_KEYS_SQL),
+    "district_unknown_statistics": (checks.district_unknown_statistics_job, sql.DISTRICT_UNKNOWN_STATISTICS_SQL),
+    "fact_row_count_match": (checks.fact_row_count_match_job, sql.FACT_ROW_COUNT_MATCH_SQL),
+    "raw_code_combinations": (profiles.raw_code_combinations_job, sql.RAW_CODE_COMBINATIONS_SQL),
+    "code_frequency_profile": (profiles.code_frequency_profile_job, sql.CODE_FREQUENCY_PROFILE_SQL),
+    "missing_value_profile": (profiles.missing_value_profile_job, sql.MISSING_VALUE_PROFILE_SQL),
+    "parse_failure_profile": (profiles.parse_failure_profile_job, sql.PARSE_FAILURE_PROFILE_SQL),
+}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, data_root, dataset, name):
+    folder = table_dir(data_root, dataset)
+    job, statement = CASES[name]
+    df = job(spark, folder)
+    expected = duck_for(folder).execute(statement).fetchall()
+    assert_same_rows(df.collect(), expected)
+
+
+def test_yearly_totals_add_up(spark, data_root):
+    from starledger.plans.ledger import star_from_source
+
+    star = star_from_source(spark, table_dir(data_root, "sf0.001"))
+    yearly = sum(r["net_flow"] for r in analyses.net_flow_by_year(star).collect())
+    monthly = sum(r["net_flow"] for r in analyses.net_flow_by_month(star).collect())
+    assert yearly == monthly
