@@ -73,10 +73,15 @@ def check_nulls_only_for(df: DataFrame, columns: Sequence[str], key: str, allowe
 def check_row_count_match(source: DataFrame, target: DataFrame, source_name: str = "source_rows",
                           target_name: str = "target_rows") -> DataFrame:
     """One row (source count, target count) when they differ; no row when equal. Catches both
-    lost rows and fan-out."""
-    s = source.agg(F.count(F.lit(1)).cast("bigint").alias(source_name))
-    t = target.agg(F.count(F.lit(1)).cast("bigint").alias(target_name))
-    return s.crossJoin(t).where(F.col(source_name) != F.col(target_name))
+    lost rows and fan-out. Both counts come from one aggregate over the two tables' rows."""
+    tagged = source.select(F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
+        target.select(F.lit(0).alias("_s"), F.lit(1).alias("_t"))
+    )
+    counts = tagged.agg(
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias(source_name),
+        F.coalesce(F.sum("_t"), F.lit(0)).cast("bigint").alias(target_name),
+    )
+    return counts.where(F.col(source_name) != F.col(target_name))
 
 
 @dataclass(frozen=True)
@@ -121,6 +126,44 @@ def _fused_row_failures(df: DataFrame, tests: list[DataTest]) -> list[Column]:
     return exprs
 
 
+def _failure_frames(tables: dict[str, DataFrame], tests: Sequence[DataTest], row_counts: dict[str, int],
+                    sizing: JoinSizing) -> list[DataFrame]:
+    """One small frame of (test index, failures) per table or test, to be unioned."""
+    frames: list[DataFrame] = []
+    row_level = ("not_null", "accepted_values", "nulls_only_for")
+    by_table: dict[str, list[tuple[int, DataTest]]] = {}
+    for i, t in enumerate(tests):
+        if t.kind in row_level:
+            by_table.setdefault(t.table, []).append((i, t))
+    for table, items in by_table.items():
+        # All row-level tests of a table in one aggregate, unpivoted to one row per test.
+        one = tables[table].agg(*_fused_row_failures(tables[table], [t for _, t in items]))
+        pairs = F.array(*[F.struct(F.lit(i).alias("test_index"), F.col(f"t{j}").alias("failures")) for j, (i, _) in enumerate(items)])
+        frames.append(one.select(F.explode(pairs).alias("r")).select("r.*"))
+    for i, t in enumerate(tests):
+        if t.kind == "unique":
+            violations = check_unique(tables[t.table], t.column)
+        elif t.kind == "relationships":
+            violations = check_relationships(tables[t.table], t.column, tables[t.parent], t.parent_field, sizing)
+        elif t.kind == "row_count_match":
+            counts = []
+            for name in (t.table, t.parent):
+                counts.append(F.lit(row_counts[name]) if row_counts.get(name) is not None else None)
+            if all(c is not None for c in counts):
+                frames.append(tables[t.table].sparkSession.range(1).select(
+                    F.lit(i).alias("test_index"), F.when(counts[0] != counts[1], 1).otherwise(0).cast("bigint").alias("failures")))
+            else:
+                differ = check_row_count_match(tables[t.table], tables[t.parent])
+                frames.append(differ.agg(F.lit(i).alias("test_index"), F.count(F.lit(1)).cast("bigint").alias("failures")))
+            continue
+        elif t.kind in row_level:
+            continue
+        else:
+            raise ValueError(f"unknown test kind {t.kind}")
+        frames.append(violations.agg(F.lit(i).alias("test_index"), F.count(F.lit(1)).cast("bigint").alias("failures")))
+    return frames
+
+
 def run_tests(
     spark: SparkSession,
     layer: str,
@@ -134,36 +177,15 @@ def run_tests(
     ``failures`` counts the rows the test returns: unique, one per repeated value; not_null, one
     per NULL row; accepted_values, one per distinct value outside the list; relationships, one per
     child row without a parent; row_count_match, 1 when the counts differ; nulls_only_for, one per
-    offending row. Only these counts reach the driver.
+    offending row. All tests are evaluated by a single job whose one-row results are unioned; only
+    these counts reach the driver. ``row_counts`` may pass table sizes already known (for example
+    observed when the tables were written).
     """
-    failures: dict[int, int] = {}
-    row_level = ("not_null", "accepted_values", "nulls_only_for")
-    by_table: dict[str, list[tuple[int, DataTest]]] = {}
-    for i, t in enumerate(tests):
-        if t.kind in row_level:
-            by_table.setdefault(t.table, []).append((i, t))
-    for table, items in by_table.items():
-        row = tables[table].agg(*_fused_row_failures(tables[table], [t for _, t in items])).first()
-        for j, (i, _t) in enumerate(items):
-            failures[i] = int(row[f"t{j}"])
-    counts = dict(row_counts or {})
-
-    def count_of(name: str) -> int:
-        if name not in counts:
-            counts[name] = tables[name].count()
-        return counts[name]
-
-    for i, t in enumerate(tests):
-        if t.kind == "unique":
-            failures[i] = check_unique(tables[t.table], t.column).count()
-        elif t.kind == "relationships":
-            failures[i] = check_relationships(
-                tables[t.table], t.column, tables[t.parent], t.parent_field, sizing
-            ).count()
-        elif t.kind == "row_count_match":
-            failures[i] = int(count_of(t.table) != count_of(t.parent))
-        elif t.kind not in row_level:
-            raise ValueError(f"unknown test kind {t.kind}")
+    frames = _failure_frames(tables, tests, dict(row_counts or {}), sizing)
+    combined = frames[0]
+    for f in frames[1:]:
+        combined = combined.unionByName(f)
+    failures = {int(r["test_index"]): int(r["failures"]) for r in combined.collect()}
     rows = [(layer, t.table, t.column, t.kind, failures[i]) for i, t in enumerate(tests)]
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     return report.withColumn("status", F.when(F.col("failures") == 0, "PASS").otherwise("FAIL"))

@@ -73,10 +73,8 @@ def manifest_load(
     only then does the job fail (``ManifestMismatch``) if any count differs. A missing file or a
     ragged line fails at once. Returns (table_name, actual_rows, expected_rows, status).
     """
-    rows = []
-    for table, expected in manifest.items():
-        actual = store.write(csv_text_ingest(spark, files[table], sep), layer, table)
-        rows.append((table, actual, int(expected)))
+    written = store.write_all({table: csv_text_ingest(spark, files[table], sep) for table in manifest}, layer)
+    rows = [(table, written[table], int(expected)) for table, expected in manifest.items()]
     report = spark.createDataFrame(rows, MANIFEST_SCHEMA).withColumn(
         "status", F.when(F.col("actual_rows") == F.col("expected_rows"), "OK").otherwise("MISMATCH")
     )
@@ -88,8 +86,7 @@ def manifest_load(
 def load_seeds(lookups: dict[str, DataFrame], store: LayerStore, layer: str = "seed") -> DataFrame:
     """Write each lookup to the seed layer (replacing earlier copies) and return all of them as
     (lookup, code, name, direction), read back from the layer."""
-    for name, df in lookups.items():
-        store.write(df, layer, name)
+    store.write_all(dict(lookups), layer)
     return lookup_union({name: store.read(layer, name) for name in lookups})
 
 
@@ -101,8 +98,8 @@ def staging_build(raw: dict[str, DataFrame], store: LayerStore, layer: str = "st
         "stg_account": stg_account(raw["raw_account"]),
         "stg_district": stg_district(raw["raw_district"]),
     }
-    rows = [(name, store.write(df, layer, name)) for name, df in models.items()]
-    return store.spark.createDataFrame(rows, "model string, rows bigint")
+    written = store.write_all(models, layer)
+    return store.spark.createDataFrame([(name, written[name]) for name in models], "model string, rows bigint")
 
 
 def read_layer(store: LayerStore, layer: str, names) -> dict[str, DataFrame]:
@@ -130,7 +127,7 @@ def warehouse_build(
             lookups["lookup_purpose"], sizing,
         ),
     }
-    counts = {name: store.write(df, layer, name) for name, df in dims.items()}
+    counts = store.write_all(dims, layer)
     written = read_layer(store, layer, dims)
     bridge = account_bridge(staged["stg_account"], written["dim_account"], written["dim_district"])
     fact = fact_transaction(

@@ -44,6 +44,16 @@ class LayerStore:
     def write(self, df: DataFrame, layer: str, name: str) -> int:
         return overwrite_table(df, self.path(layer, name))
 
+    def write_all(self, frames: dict[str, DataFrame], layer: str, parallel: int = 4) -> dict[str, int]:
+        """Write independent tables concurrently (one Spark job each, submitted from a small
+        thread pool so small tables do not wait for each other); returns rows written by table.
+        The first failure is raised after every write has finished."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+            futures = {name: pool.submit(self.write, df, layer, name) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 

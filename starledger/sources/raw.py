@@ -37,7 +37,8 @@ def spread_partitions(spark: SparkSession, df: DataFrame, min_bytes: int = 1 <<
     size = planned_size_bytes(df)
     if size is None or size < min_bytes or size > parallelism * bytes_per_core:
         return df
-    return df.repartition(parallelism)
+    # Hash partitioning on the identifying first column needs no local sort, unlike round robin.
+    return df.repartition(parallelism, df.columns[0])
 
 
 # Column names of the delivered tables; every column is text.
