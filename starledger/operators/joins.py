@@ -91,6 +91,10 @@ def sized_join(
     n_right = right.count() if right_rows is None else right_rows
     if n_right <= sizing.max_broadcast_rows:
         return left.join(F.broadcast(right), keys, how)
+    if left.isStreaming:
+        # A stream cannot be counted up front to find hot keys; a stream-static shuffle join is
+        # planned per micro-batch, where adaptive execution splits skewed partitions.
+        return left.join(right, keys, how)
     return skew_split_join(left, right, keys, how, sizing)
 
 

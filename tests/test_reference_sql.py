@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starledger.plans import analyses, checks, models, profiles, reconciliation
+from starledger.plans import analyses, build, checks, models, profiles, reconciliation
 from starledger.plans import reference_sql as sql
 from tests.conftest import assert_same_rows, duck_for, table_dir
 
@@ -47,6 +47,15 @@ CASES = {
     "code_frequency_profile": (profiles.code_frequency_profile_job, sql.CODE_FREQUENCY_PROFILE_SQL),
     "missing_value_profile": (profiles.missing_value_profile_job, sql.MISSING_VALUE_PROFILE_SQL),
     "parse_failure_profile": (profiles.parse_failure_profile_job, sql.PARSE_FAILURE_PROFILE_SQL),
+    "lookup_seed_load": (build.lookup_seed_load_job, sql.LOOKUP_SEED_LOAD_SQL),
+    "staging_build": (build.staging_build_job, sql.STAGING_BUILD_SQL),
+    "warehouse_build": (build.warehouse_build_job, sql.WAREHOUSE_BUILD_SQL),
+    "raw_layer_tests": (checks.raw_layer_tests_job, sql.RAW_LAYER_TESTS_SQL),
+    "staging_layer_tests": (checks.staging_layer_tests_job, sql.STAGING_LAYER_TESTS_SQL),
+    "warehouse_layer_tests": (checks.warehouse_layer_tests_job, sql.WAREHOUSE_LAYER_TESTS_SQL),
+    "verify_raw_checks": (checks.verify_raw_checks_job, sql.VERIFY_RAW_CHECKS_SQL),
+    "verify_staging_checks": (checks.verify_staging_checks_job, sql.VERIFY_STAGING_CHECKS_SQL),
+    "verify_warehouse_checks": (checks.verify_warehouse_checks_job, sql.VERIFY_WAREHOUSE_CHECKS_SQL),
 }
 
 
