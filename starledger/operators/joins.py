@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +58,17 @@ def _with_null_columns(df: DataFrame, right: DataFrame, keys: list[str]) -> Data
 
 
 def hot_keys(df: DataFrame, keys: list[str], sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
-    """Keys holding at least the hot share of ``df``'s rows (partial aggregation, then a tiny
-    result: at most ``1 / hot_key_share`` rows)."""
-    counts = df.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.count()
-    threshold = max(sizing.hot_key_min_rows, int(total * sizing.hot_key_share) + 1)
+    """Keys holding at least the hot share of ``df``'s rows.
+
+    One pass over ``df``: rows per key are aggregated (partially, before the shuffle) and kept, the
+    total comes from those counts, and at most ``1 / hot_key_share`` keys can pass the threshold.
+    """
+    counts = (
+        df.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    keyed_total = counts.agg(F.sum("_rows")).first()[0] or 0
+    threshold = max(sizing.hot_key_min_rows, int(keyed_total * sizing.hot_key_share) + 1)
     return counts.where(F.col("_rows") >= threshold).select(*keys)
 
 

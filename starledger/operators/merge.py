@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.operators.joins import sized_join
 from starledger.session import checkpoint_root
 from starledger.sources.layers import overwrite_table
 
@@ -14,11 +15,12 @@ def upsert(existing: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> Dat
     """Rows of ``delivery`` replace rows of ``existing`` with the same key; new keys are inserted
     and nothing is deleted.
 
-    The existing rows whose key is delivered again are removed with an anti join on the keys (a
-    shuffle on unique keys, so no key can be hot), then the delivery is appended.
+    The existing rows whose key is delivered again are removed with an anti join against the
+    distinct delivered keys (broadcast while small, otherwise a shuffle with hot keys split off),
+    then the delivery is appended.
     """
     keys = list(keys)
-    kept = existing.join(delivery.select(*keys).distinct(), keys, "left_anti").select(*existing.columns)
+    kept = sized_join(existing, delivery.select(*keys), keys, "left_anti").select(*existing.columns)
     return kept.unionByName(delivery.select(*existing.columns))
 
 
