@@ -58,18 +58,24 @@ def _with_null_columns(df: DataFrame, right: DataFrame, keys: list[str]) -> Data
 
 
 def hot_keys(df: DataFrame, keys: list[str], sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
-    """Keys holding at least the hot share of ``df``'s rows.
+    """Keys holding at least the hot share of ``df``'s rows, as a small local frame.
 
     One pass over ``df``: rows per key are aggregated (partially, before the shuffle) and kept, the
-    total comes from those counts, and at most ``1 / hot_key_share`` keys can pass the threshold.
+    total comes from those counts, and at most ``1 / hot_key_share`` keys can pass the threshold,
+    which bounds what is collected.
     """
     counts = (
         df.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    keyed_total = counts.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(sizing.hot_key_min_rows, int(keyed_total * sizing.hot_key_share) + 1)
-    return counts.where(F.col("_rows") >= threshold).select(*keys)
+    try:
+        keyed_total = counts.agg(F.sum("_rows")).first()[0] or 0
+        threshold = max(sizing.hot_key_min_rows, int(keyed_total * sizing.hot_key_share) + 1)
+        hot = counts.where(F.col("_rows") >= threshold).select(*keys)
+        rows = hot.collect()
+        return df.sparkSession.createDataFrame(rows, hot.schema)
+    finally:
+        counts.unpersist()
 
 
 def sized_join(
@@ -107,7 +113,7 @@ def sized_join(
 
 def skew_split_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
     """Shuffle join with hot keys split off and NULL keys kept out of the shuffle."""
-    hot = hot_keys(left, keys, sizing).cache()
+    hot = hot_keys(left, keys, sizing)
     n_hot = hot.count()
     right_hot = right.join(F.broadcast(hot), keys, "left_semi") if n_hot else None
     if right_hot is not None and right_hot.count() > sizing.max_broadcast_rows:
