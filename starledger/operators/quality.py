@@ -110,9 +110,9 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _fused_row_failures(df: DataFrame, tests: list[DataTest]) -> list[Column]:
+def _fused_row_failures(tests: list[DataTest]) -> list[Column]:
     exprs = []
-    for i, t in enumerate(tests):
+    for t in tests:
         if t.kind == "not_null":
             e = F.count_if(F.col(t.column).isNull())
         elif t.kind == "accepted_values":
@@ -122,45 +122,52 @@ def _fused_row_failures(df: DataFrame, tests: list[DataTest]) -> list[Column]:
             e = F.count_if(nulls_only_for_condition(t.columns, t.key, t.values))
         else:
             raise ValueError(t.kind)
-        exprs.append(e.cast("bigint").alias(f"t{i}"))
+        exprs.append(e.cast("bigint"))
     return exprs
 
 
 def _failure_frames(tables: dict[str, DataFrame], tests: Sequence[DataTest], row_counts: dict[str, int],
                     sizing: JoinSizing) -> list[DataFrame]:
-    """One small frame of (test index, failures) per table or test, to be unioned."""
+    """One small frame of (test index, failures) per table or test, to be unioned.
+
+    Row-level tests and relationship tests of one table share a single pass: each parent's
+    distinct keys are left-joined with a found-flag (no fan-out), and one aggregate counts NULLs,
+    unaccepted values and keys without a parent together.
+    """
     frames: list[DataFrame] = []
-    row_level = ("not_null", "accepted_values", "nulls_only_for")
+    fused = ("not_null", "accepted_values", "nulls_only_for", "relationships")
     by_table: dict[str, list[tuple[int, DataTest]]] = {}
     for i, t in enumerate(tests):
-        if t.kind in row_level:
+        if t.kind in fused:
             by_table.setdefault(t.table, []).append((i, t))
     for table, items in by_table.items():
-        # All row-level tests of a table in one aggregate, unpivoted to one row per test.
-        one = tables[table].agg(*_fused_row_failures(tables[table], [t for _, t in items]))
-        pairs = F.array(*[F.struct(F.lit(i).alias("test_index"), F.col(f"t{j}").alias("failures")) for j, (i, _) in enumerate(items)])
+        frame = tables[table]
+        aggs = []
+        for i, t in items:
+            if t.kind == "relationships":
+                flag = f"_found_{i}"
+                parent_keys = tables[t.parent].select(F.col(t.parent_field).alias(t.column)).distinct().withColumn(flag, F.lit(True))
+                frame = sized_join(frame, parent_keys, t.column, "left", sizing=sizing)
+                aggs.append(F.count_if(F.col(t.column).isNotNull() & F.col(flag).isNull()).cast("bigint").alias(f"t{i}"))
+            else:
+                aggs.append(_fused_row_failures([t])[0].alias(f"t{i}"))
+        one = frame.agg(*aggs)
+        pairs = F.array(*[F.struct(F.lit(i).alias("test_index"), F.col(f"t{i}").alias("failures")) for i, _ in items])
         frames.append(one.select(F.explode(pairs).alias("r")).select("r.*"))
     for i, t in enumerate(tests):
         if t.kind == "unique":
             violations = check_unique(tables[t.table], t.column)
-        elif t.kind == "relationships":
-            violations = check_relationships(tables[t.table], t.column, tables[t.parent], t.parent_field, sizing)
+            frames.append(violations.agg(F.lit(i).alias("test_index"), F.count(F.lit(1)).cast("bigint").alias("failures")))
         elif t.kind == "row_count_match":
-            counts = []
-            for name in (t.table, t.parent):
-                counts.append(F.lit(row_counts[name]) if row_counts.get(name) is not None else None)
-            if all(c is not None for c in counts):
+            known = [row_counts.get(name) for name in (t.table, t.parent)]
+            if all(n is not None for n in known):
                 frames.append(tables[t.table].sparkSession.range(1).select(
-                    F.lit(i).alias("test_index"), F.when(counts[0] != counts[1], 1).otherwise(0).cast("bigint").alias("failures")))
+                    F.lit(i).alias("test_index"), F.lit(int(known[0] != known[1])).cast("bigint").alias("failures")))
             else:
                 differ = check_row_count_match(tables[t.table], tables[t.parent])
                 frames.append(differ.agg(F.lit(i).alias("test_index"), F.count(F.lit(1)).cast("bigint").alias("failures")))
-            continue
-        elif t.kind in row_level:
-            continue
-        else:
+        elif t.kind not in fused:
             raise ValueError(f"unknown test kind {t.kind}")
-        frames.append(violations.agg(F.lit(i).alias("test_index"), F.count(F.lit(1)).cast("bigint").alias("failures")))
     return frames
 
 
