@@ -8,6 +8,7 @@ observed while writing; only counts and test results reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ from starledger.sources.layers import LayerStore
 from starledger.sources.lookups import lookup_union
 from starledger.sources.raw import LOOKUP_NAMES, RAW_TABLE_NAMES, read_table
 
+LOG = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -78,6 +81,8 @@ def manifest_load(
     report = spark.createDataFrame(rows, MANIFEST_SCHEMA).withColumn(
         "status", F.when(F.col("actual_rows") == F.col("expected_rows"), "OK").otherwise("MISMATCH")
     )
+    for table, actual, expected in rows:
+        LOG.info("%s: %d rows loaded, %d expected, %s", table, actual, expected, "OK" if actual == expected else "MISMATCH")
     if fail_on_mismatch and any(a != e for _, a, e in rows):
         raise ManifestMismatch(rows)
     return report

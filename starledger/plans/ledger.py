@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.operators.joins import DEFAULT_SIZING, JoinSizing
 from starledger.plans.marts import CALENDAR_END, CALENDAR_START, Star, build_star
 from starledger.plans.staging import stg_account, stg_district, stg_trans
+from starledger.sources.layers import LayerStore
 from starledger.sources.raw import LOOKUP_NAMES, RAW_TABLE_NAMES, read_named_tables, read_table
 
 
@@ -69,3 +70,22 @@ def _build(spark: SparkSession, source_dir: str, calendar_start, calendar_end, s
         calendar_end,
         sizing,
     )
+
+
+def star_from_store(store: LayerStore, staging_layer: str = "staging", marts_layer: str = "marts") -> Star:
+    """The star schema as written by the warehouse build, for reports over stored tables.
+
+    Nothing is recomputed from raw text; the small dimension sizes used to choose join strategies
+    are counted from the stored files.
+    """
+    staged = {name: store.read(staging_layer, name) for name in ("stg_trans", "stg_account", "stg_district")}
+    marts = {name: store.read(marts_layer, name) for name in
+             ("dim_date", "dim_account", "dim_district", "dim_transaction_profile", "fact_transaction")}
+    return Star(
+        staged["stg_trans"], staged["stg_account"], staged["stg_district"],
+        marts["dim_date"], marts["dim_account"], marts["dim_district"], marts["dim_transaction_profile"],
+        marts["fact_transaction"],
+        calendar_days=marts["dim_date"].count(),
+        profile_rows=marts["dim_transaction_profile"].count(),
+        bridge_rows=marts["dim_account"].count(),
+    )

@@ -53,7 +53,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ansi_enabled(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.sql.ansi.enabled", "false").lower() == "true"

@@ -30,17 +30,6 @@ def csv_text_ingest(spark: SparkSession, path: str, sep: str = ";", quote: str =
     )
 
 
-def strict_row_count(df: DataFrame) -> int:
-    """Count rows of a text ingest while parsing every field, so malformed lines fail.
-
-    ``count()`` alone lets the CSV reader skip parsing; hashing every column forces it.
-    """
-    if not df.columns:
-        return df.count()
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash(*df.columns) % 2).alias("_touch")).first()
-    return int(row["n"])
-
-
 def write_delimited_text(df: DataFrame, path: str, sep: str = ";", quote: str = '"') -> None:
     """Write every column as quoted text with a header; inner quotes are doubled and NULL is an
     empty field, so :func:`csv_text_ingest` reads back the same values (empty text comes back

@@ -116,3 +116,19 @@ def test_staging_fails_on_bad_date_text(spark, tmp_path):
     district = spark.createDataFrame([tuple(str(i) for i in range(1, 17))], ", ".join(f"A{i} string" for i in range(1, 17)))
     with pytest.raises(FAILURES):
         staging_build({"raw_trans": trans, "raw_account": account, "raw_district": district}, LayerStore(spark, str(tmp_path)))
+
+
+def test_reports_over_written_marts_equal_reports_over_raw(spark, data_root, tmp_path):
+    from starledger.plans.analyses import credit_debit_by_year, net_flow_by_year
+    from starledger.plans.build import read_layer, staging_build, warehouse_build
+    from starledger.plans.ledger import star_from_source, star_from_store
+    from starledger.plans.reconciliation import balance_drift_rows
+
+    folder = table_dir(data_root, "odd")
+    store = LayerStore(spark, str(tmp_path / "wh"))
+    raw = {n: read_table(spark, folder, n) for n in ("raw_trans", "raw_account", "raw_district")}
+    staging_build(raw, store)
+    warehouse_build(read_layer(store, "staging", ("stg_trans", "stg_account", "stg_district")), lookup_tables(spark, folder), store)
+    stored, lazy = star_from_store(store), star_from_source(spark, folder)
+    for report in (net_flow_by_year, credit_debit_by_year, balance_drift_rows):
+        assert normalized(report(stored).collect()) == normalized(report(lazy).collect())
