@@ -107,7 +107,8 @@ def transactions_outside_calendar(
     stg_trans: DataFrame, start: dt.date | str = CALENDAR_START, end: dt.date | str = CALENDAR_END
 ) -> DataFrame:
     """Transactions booked before ``start`` or on/after ``end``: they get no date key and vanish
-    from calendar analyses. The predicate reaches the scan."""
+    from calendar analyses. The filter runs right after the date is decoded, before anything is
+    shuffled, and the scan reads only the four columns it needs."""
     start_d = start if isinstance(start, dt.date) else dt.date.fromisoformat(start)
     end_d = end if isinstance(end, dt.date) else dt.date.fromisoformat(end)
     outside = (F.col("transaction_date") < F.lit(start_d)) | (F.col("transaction_date") >= F.lit(end_d))
