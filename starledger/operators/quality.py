@@ -207,11 +207,44 @@ CHECK_SCHEMA = T.StructType(
 )
 
 
-def scalar_checks(spark: SparkSession, checks: Sequence[tuple[str, int, int]]) -> DataFrame:
-    """Report rows (check, actual, expected, status); every check is reported, PASS when equal."""
-    report = spark.createDataFrame([(n, int(a), int(e)) for n, a, e in checks], CHECK_SCHEMA)
+def scalar_checks(spark: SparkSession, checks: Sequence[tuple[str, int | DataFrame | Column, int | DataFrame | Column]]) -> DataFrame:
+    """Report rows (check, actual, expected, status); every check is reported, PASS when equal.
+
+    Each side is a constant, a one-row one-column DataFrame (a query's scalar), or an aggregate
+    Column over a frame given as ``(frame, column)``. All query sides are evaluated by one job
+    (their one-row results are unioned), so only the scalars reach the driver.
+    """
+    pending: list[DataFrame] = []
+    values: dict[tuple[int, int], int] = {}
+    for i, check in enumerate(checks):
+        for side in (1, 2):
+            value = check[side]
+            if isinstance(value, int):
+                values[(i, side)] = value
+                continue
+            frame = value[0].agg(value[1]) if isinstance(value, tuple) else value
+            pending.append(frame.select(F.lit(i).alias("i"), F.lit(side).alias("side"),
+                                        F.col(frame.columns[0]).cast("bigint").alias("v")))
+    if pending:
+        combined = pending[0]
+        for p in pending[1:]:
+            combined = combined.unionByName(p)
+        for row in combined.collect():
+            values[(int(row["i"]), int(row["side"]))] = int(row["v"]) if row["v"] is not None else None
+    rows = [(c[0], values[(i, 1)], values[(i, 2)]) for i, c in enumerate(checks)]
+    report = spark.createDataFrame(rows, CHECK_SCHEMA)
     return report.withColumn("status", F.when(F.col("actual") == F.col("expected"), "PASS").otherwise("FAIL"))
 
 
+def row_count_of(df: DataFrame) -> DataFrame:
+    """A one-row query side: the row count of ``df``."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def count_where(df: DataFrame, condition: Column) -> DataFrame:
+    """A one-row query side: rows of ``df`` where ``condition`` holds."""
+    return df.agg(F.count_if(condition).alias("rows"))
+
+
 def any_failed(report: DataFrame) -> bool:
     return report.where(F.col("status") != "PASS").limit(1).count() > 0

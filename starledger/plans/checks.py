@@ -13,6 +13,8 @@ from starledger.operators.quality import (
     check_accepted_values,
     check_nulls_only_for,
     check_row_count_match,
+    count_where,
+    row_count_of,
     run_tests,
     scalar_checks,
 )
@@ -249,60 +251,46 @@ def fact_row_count_match(raw_trans: DataFrame, fact: DataFrame) -> DataFrame:
 
 def verify_raw_checks(spark: SparkSession, raw: dict[str, DataFrame], expected: dict[str, int] = DOCUMENTED_RAW_COUNTS) -> DataFrame:
     """'<table> loaded': each raw table's row count against the expected count; all reported."""
-    checks = [(f"{t} loaded", raw[t].count(), n) for t, n in sorted(expected.items())]
-    return scalar_checks(spark, checks)
+    return scalar_checks(spark, [(f"{t} loaded", row_count_of(raw[t]), n) for t, n in sorted(expected.items())])
 
 
 def verify_staging_checks(spark: SparkSession, raw: dict[str, DataFrame], staged: dict[str, DataFrame],
                           expected_unknown_districts: int = 1) -> DataFrame:
     """Six checks: no staged row lost, no NULL booking date, no blank code, and the number of
     districts with unknown 1995 statistics."""
-    trans = staged["stg_trans"]
+    trans, district = staged["stg_trans"], staged["stg_district"]
     blank = F.lit(False)
     for c in ("transaction_type_code", "operation_code", "k_symbol_code"):
         blank = blank | (unicode_trim(c) == F.lit(""))
-    t = trans.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("transaction_date").isNull()).alias("null_dates"),
-        F.count_if(blank).alias("blank_codes"),
-    ).first()
-    d = staged["stg_district"].agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("unemployment_rate_1995").isNull() | F.col("crimes_1995").isNull()).alias("unknown"),
-    ).first()
-    checks = [
-        ("stg_trans rows", t["rows"], raw["raw_trans"].count()),
-        ("stg_account rows", staged["stg_account"].count(), raw["raw_account"].count()),
-        ("stg_district rows", d["rows"], raw["raw_district"].count()),
-        ("null transaction dates", t["null_dates"], 0),
-        ("blank codes", t["blank_codes"], 0),
-        ("districts with unknown 1995 statistics", d["unknown"], expected_unknown_districts),
-    ]
-    return scalar_checks(spark, checks)
+    unknown = F.col("unemployment_rate_1995").isNull() | F.col("crimes_1995").isNull()
+    return scalar_checks(spark, [
+        ("stg_trans rows", row_count_of(trans), row_count_of(raw["raw_trans"])),
+        ("stg_account rows", row_count_of(staged["stg_account"]), row_count_of(raw["raw_account"])),
+        ("stg_district rows", row_count_of(district), row_count_of(raw["raw_district"])),
+        ("null transaction dates", count_where(trans, F.col("transaction_date").isNull()), 0),
+        ("blank codes", count_where(trans, blank), 0),
+        ("districts with unknown 1995 statistics", count_where(district, unknown), expected_unknown_districts),
+    ])
 
 
 def verify_warehouse_checks(spark: SparkSession, marts: dict[str, DataFrame], staged: dict[str, DataFrame],
                             raw_trans: DataFrame, expected_days: int = DOCUMENTED_CALENDAR_DAYS,
                             expected_profiles: int = DOCUMENTED_PROFILES) -> DataFrame:
     """Seven checks on the star schema's grain, profiles, directions and keys."""
-    profiles = marts["dim_transaction_profile"].agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.coalesce(F.col("direction").isin(list(ACCEPTED_DIRECTIONS)), F.lit(False))).alias("unknown"),
-    ).first()
+    profiles, fact = marts["dim_transaction_profile"], marts["fact_transaction"]
+    unknown_direction = ~F.coalesce(F.col("direction").isin(list(ACCEPTED_DIRECTIONS)), F.lit(False))
     key_null = F.lit(False)
     for c in ("transaction_date_key", "account_key", "branch_district_key", "transaction_profile_key"):
         key_null = key_null | F.col(c).isNull()
-    fact = marts["fact_transaction"].agg(F.count(F.lit(1)).alias("rows"), F.count_if(key_null).alias("null_keys")).first()
-    checks = [
-        ("calendar days", marts["dim_date"].count(), expected_days),
-        ("account grain", marts["dim_account"].count(), staged["stg_account"].count()),
-        ("district grain", marts["dim_district"].count(), staged["stg_district"].count()),
-        ("profiles", profiles["rows"], expected_profiles),
-        ("unknown directions", profiles["unknown"], 0),
-        ("fact grain", fact["rows"], raw_trans.count()),
-        ("null foreign keys", fact["null_keys"], 0),
-    ]
-    return scalar_checks(spark, checks)
+    return scalar_checks(spark, [
+        ("calendar days", row_count_of(marts["dim_date"]), expected_days),
+        ("account grain", row_count_of(marts["dim_account"]), row_count_of(staged["stg_account"])),
+        ("district grain", row_count_of(marts["dim_district"]), row_count_of(staged["stg_district"])),
+        ("profiles", row_count_of(profiles), expected_profiles),
+        ("unknown directions", count_where(profiles, unknown_direction), 0),
+        ("fact grain", row_count_of(fact), row_count_of(raw_trans)),
+        ("null foreign keys", count_where(fact, key_null), 0),
+    ])
 
 
 # ---------------------------------------------------------------- jobs over a source folder
