@@ -4,30 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def csv_text_ingest(spark: SparkSession, path: str, sep: str = ";", quote: str = '"') -> DataFrame:
-    """Read a delimited file with a header line into a table of text columns.
+_MALFORMED = "_malformed_line"
 
-    Column names come from the header, in file order; no type is inferred and no value is trimmed.
-    Doubled quotes inside a quoted value become one quote; an empty field and ``""`` both load as
-    NULL while a quoted space stays a space. A line with too many or too few fields fails the job
-    when the rows are read (FAILFAST, with every column requested so no field is pruned away), and a
-    missing path fails at once.
-    """
+
+def _text_reader(spark: SparkSession, sep: str, quote: str):
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("sep", sep)
         .option("quote", quote)
         .option("escape", quote)
-        .option("mode", "FAILFAST")
         .option("multiLine", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
+    )
+
+
+def csv_text_ingest(spark: SparkSession, path: str, sep: str = ";", quote: str = '"') -> DataFrame:
+    """Read a delimited file with a header line into a table of text columns.
+
+    Column names come from the header, in file order; no type is inferred and no value is trimmed.
+    Doubled quotes inside a quoted value become one quote; an empty field and ``""`` both load as
+    NULL while a quoted space stays a space. A missing path fails at once. A line with too many or
+    too few fields fails the job whenever rows are read, whatever columns a later step selects:
+    every row passes a check that refers to all fields and to the parser's malformed-line column,
+    which keeps the parser from skipping fields.
+    """
+    header = _text_reader(spark, sep, quote).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header] + [T.StructField(_MALFORMED, T.StringType(), True)])
+    rows = (
+        _text_reader(spark, sep, quote)
+        .schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _MALFORMED)
         .csv(path)
     )
+    fields = F.length(F.concat_ws("", *[F.col(f"`{c}`") for c in header])) >= 0
+    malformed = F.raise_error(F.concat(F.lit(f"malformed line in {path}: "), F.col(_MALFORMED)))
+    return rows.where(F.when(F.col(_MALFORMED).isNotNull(), malformed).otherwise(fields)).drop(_MALFORMED)
 
 
 def write_delimited_text(df: DataFrame, path: str, sep: str = ";", quote: str = '"') -> None:

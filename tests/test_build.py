@@ -33,6 +33,11 @@ def test_ragged_line_fails(spark, tmp_path):
     path.write_text('"a";"b"\n"1";"2"\n"3";"4";"5"\n')
     with pytest.raises(FAILURES):
         csv_text_ingest(spark, str(path)).collect()
+    # Reading only some fields, or only counting, must not skip the check.
+    with pytest.raises(FAILURES):
+        csv_text_ingest(spark, str(path)).select("a").collect()
+    with pytest.raises(FAILURES):
+        csv_text_ingest(spark, str(path)).count()
     short = tmp_path / "short.csv"
     short.write_text('"a";"b"\n"1"\n')
     with pytest.raises(FAILURES):
