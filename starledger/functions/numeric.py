@@ -66,8 +66,13 @@ def strict(source: str, parsed: str, label: str) -> Column:
     return column(strict_sql(source, parsed, label))
 
 
+# Decimal number text: optional sign, digits with an optional fraction (or a bare fraction), an
+# optional exponent, surrounding whitespace. Java's double parser would also take '12d' or '1f'.
+NUMBER_TEXT = r"^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$"
+
+
 def identifier_sql(x: str) -> str:
-    d = f"try_cast({ref(x)} AS DOUBLE)"
+    d = f"CASE WHEN {ref(x)} RLIKE '{NUMBER_TEXT}' THEN try_cast({ref(x)} AS DOUBLE) END"
     r = f"bround({d}, 0)"
     # Doubles of 2**53 and more are already integers; above the bigint range divide by 1024
     # (exact for them), convert, and multiply back in decimal arithmetic.
