@@ -18,7 +18,7 @@ from starledger.operators.quality import (
     run_tests,
     scalar_checks,
 )
-from starledger.plans.ledger import raw_tables, staged_district, staged_trans, star_from_source
+from starledger.plans.ledger import raw_tables, staged_district, star_from_source
 from starledger.plans.marts import Star
 
 # Transaction types the staging layer accepts, account frequency labels, money directions.
