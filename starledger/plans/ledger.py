@@ -11,6 +11,7 @@ from starledger.operators.joins import DEFAULT_SIZING, JoinSizing
 from starledger.plans.marts import CALENDAR_END, CALENDAR_START, Star, build_star
 from starledger.plans.staging import stg_account, stg_district, stg_trans
 from starledger.sources.layers import LayerStore
+from starledger.stats import planned_size_bytes
 from starledger.sources.raw import LOOKUP_NAMES, RAW_TABLE_NAMES, read_named_tables, read_table
 
 
@@ -47,9 +48,11 @@ def star_from_source(
 ) -> Star:
     """The star schema over the raw tables in ``source_dir`` (one Parquet file per table).
 
-    Within one session the star of a folder is composed once and reused by every report over it:
-    the parsed transactions and the small derived dimensions stay cached (memory, spilling to
-    disk), so later reports skip re-parsing the raw text. Pass ``refresh=True`` after the files
+    Within one session the star of a folder is composed once and reused by every report over it.
+    The small derived dimensions stay cached; the parsed transactions are cached too (memory,
+    spilling to disk) while the raw transaction files are at most ``CACHE_STAGED_MAX_BYTES``, so
+    later reports skip re-parsing them. Larger inputs are re-read by each report; for those, build
+    the marts once and report with :func:`star_from_store`. Pass ``refresh=True`` after the files
     change.
     """
     key = (spark.sparkContext.applicationId, id(spark), source_dir.rstrip("/"), str(calendar_start), str(calendar_end), sizing)
@@ -59,10 +62,18 @@ def star_from_source(
     return _STARS[key]
 
 
+# Largest raw transaction input (planned bytes) whose parsed rows a session keeps cached.
+CACHE_STAGED_MAX_BYTES = 8 * 1024**3
+
+
 def _build(spark: SparkSession, source_dir: str, calendar_start, calendar_end, sizing: JoinSizing) -> Star:
+    staged = staged_trans(spark, source_dir)
+    raw_bytes = planned_size_bytes(read_table(spark, source_dir, "raw_trans", balance=False))
+    if raw_bytes is not None and raw_bytes <= CACHE_STAGED_MAX_BYTES:
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     return build_star(
         spark,
-        staged_trans(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK),
+        staged,
         staged_account(spark, source_dir),
         staged_district(spark, source_dir),
         lookup_tables(spark, source_dir),
