@@ -137,3 +137,19 @@ def test_reports_over_written_marts_equal_reports_over_raw(spark, data_root, tmp
     stored, lazy = star_from_store(store), star_from_source(spark, folder)
     for report in (net_flow_by_year, credit_debit_by_year, balance_drift_rows):
         assert normalized(report(stored).collect()) == normalized(report(lazy).collect())
+
+
+def test_lookup_load_keeps_text_codes_and_layer_view_exposes_a_name(spark, tmp_path):
+    from starledger.sources.layers import layer_view
+    from starledger.sources.lookups import lookup_load, lookup_union
+
+    path = tmp_path / "operation.csv"
+    path.write_text("code,name\nDEP CASH,Cash Deposit\nN/A,Not specified\n007,Zero padded\n")
+    lookup = lookup_load(spark, str(path), ("code", "name"))
+    assert [tuple(r) for r in lookup.orderBy("code").collect()] == [("007", "Zero padded"), ("DEP CASH", "Cash Deposit"), ("N/A", "Not specified")]
+    rows = lookup_load(spark, [("CRED", "Credit", "CREDIT")], ("code", "name", "direction"))
+    union = lookup_union({"lookup_operation": lookup, "lookup_transaction_type": rows})
+    assert union.where("lookup = 'transaction_type'").first()["direction"] == "CREDIT"
+    assert union.where("lookup = 'operation'").where("direction IS NOT NULL").count() == 0
+    layer_view(lookup, "operation_codes")
+    assert spark.sql("SELECT count(*) FROM operation_codes WHERE code = 'N/A'").first()[0] == 1
