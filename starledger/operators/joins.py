@@ -27,15 +27,17 @@ class JoinSizing:
 
     ``max_broadcast_rows`` bounds what is ever broadcast; a side whose planned size (Spark's own
     statistics, e.g. the Parquet files behind a lookup) is below ``max_broadcast_bytes`` is taken
-    as small without a counting job. A key is hot when it carries at least
-    ``hot_key_share`` of the driving rows and at least ``hot_key_min_rows`` rows; at most
-    ``1 / hot_key_share`` keys can be hot, which bounds the hot-key broadcast too.
+    as small without a counting job. A key is hot when it carries at least ``hot_key_min_rows``
+    rows and either ``hot_key_share`` of the driving rows or ``max_key_rows`` rows (more than one
+    task should take). At most ``total / min(share * total, max_key_rows)`` keys can be hot; the
+    hot list is counted before it is collected and broadcast, like any other small side.
     """
 
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     max_broadcast_bytes: int = 8 * 1024 * 1024
     hot_key_share: float = 0.01
     hot_key_min_rows: int = 100_000
+    max_key_rows: int = 1 << 24
 
 
 DEFAULT_SIZING = JoinSizing()
@@ -57,12 +59,12 @@ def _with_null_columns(df: DataFrame, right: DataFrame, keys: list[str]) -> Data
     return df.select("*", *extra)
 
 
-def hot_keys(df: DataFrame, keys: list[str], sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
-    """Keys holding at least the hot share of ``df``'s rows, as a small local frame.
+def hot_keys(df: DataFrame, keys: list[str], sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame | None:
+    """Keys carrying more rows than one task should take, as a small local frame; None when there
+    are more of them than may be broadcast.
 
     One pass over ``df``: rows per key are aggregated (partially, before the shuffle) and kept, the
-    total comes from those counts, and at most ``1 / hot_key_share`` keys can pass the threshold,
-    which bounds what is collected.
+    total comes from those counts, and the hot keys are counted before they are collected.
     """
     counts = (
         df.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
@@ -70,10 +72,11 @@ def hot_keys(df: DataFrame, keys: list[str], sizing: JoinSizing = DEFAULT_SIZING
     )
     try:
         keyed_total = counts.agg(F.sum("_rows")).first()[0] or 0
-        threshold = max(sizing.hot_key_min_rows, int(keyed_total * sizing.hot_key_share) + 1)
+        threshold = max(sizing.hot_key_min_rows, min(int(keyed_total * sizing.hot_key_share) + 1, sizing.max_key_rows))
         hot = counts.where(F.col("_rows") >= threshold).select(*keys)
-        rows = hot.collect()
-        return df.sparkSession.createDataFrame(rows, hot.schema)
+        if hot.count() > sizing.max_broadcast_rows:
+            return None
+        return df.sparkSession.createDataFrame(hot.collect(), hot.schema)
     finally:
         counts.unpersist()
 
@@ -114,7 +117,7 @@ def sized_join(
 def skew_split_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
     """Shuffle join with hot keys split off and NULL keys kept out of the shuffle."""
     hot = hot_keys(left, keys, sizing)
-    n_hot = hot.count()
+    n_hot = hot.count() if hot is not None else 0
     right_hot = right.join(F.broadcast(hot), keys, "left_semi") if n_hot else None
     if right_hot is not None and right_hot.count() > sizing.max_broadcast_rows:
         right_hot = None  # the hot keys fan out too far to broadcast; rely on the shuffle join
