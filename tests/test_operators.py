@@ -82,3 +82,20 @@ def test_quality_checks_catch_planted_defects(spark):
     assert normalized(check_relationships(df, "k", parent, "k").select("k").collect()) == [(3,)]
     assert check_row_count_match(df, parent, "a", "b").collect()[0] == (4, 1)
     assert check_row_count_match(df, df).count() == 0
+
+
+def test_hot_keys_by_rows_per_task_and_bounded_list(spark):
+    from starledger.operators.joins import hot_keys
+
+    rows = [(1,)] * 50 + [(k,) for k in range(2, 2000)] + [(None,)] * 100
+    df = spark.createDataFrame(rows, "k int")
+    # Key 1 has under 3% of the rows, far below the 50% share, but more than one task should take.
+    by_task = JoinSizing(hot_key_share=0.5, hot_key_min_rows=1, max_key_rows=40)
+    assert [r["k"] for r in hot_keys(df, ["k"], by_task).collect()] == [1]
+    # When more keys are hot than may be broadcast, no list is returned.
+    too_many = JoinSizing(max_broadcast_rows=2, hot_key_share=0.5, hot_key_min_rows=1, max_key_rows=1)
+    assert hot_keys(df, ["k"], too_many) is None
+    left = spark.createDataFrame([(i, 1) for i in range(10)] + [(20, 2), (21, None)], "id int, k int")
+    right = spark.createDataFrame([(1, "one"), (2, "two")], "k int, label string")
+    joined = sized_join(left, right, "k", "left", sizing=too_many)
+    assert normalized(joined.select("id", "label").collect()) == normalized(left.join(right, "k", "left").select("id", "label").collect())
