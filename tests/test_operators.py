@@ -99,3 +99,12 @@ def test_hot_keys_by_rows_per_task_and_bounded_list(spark):
     right = spark.createDataFrame([(1, "one"), (2, "two")], "k int, label string")
     joined = sized_join(left, right, "k", "left", sizing=too_many)
     assert normalized(joined.select("id", "label").collect()) == normalized(left.join(right, "k", "left").select("id", "label").collect())
+
+
+def test_running_total_with_null_keys_matches_window(spark):
+    rows = [(i, None if i % 5 == 0 else i % 3, None if i % 11 == 0 else f"1993-02-{(i % 20) + 1:02d}", Decimal(i)) for i in range(120)]
+    df = spark.createDataFrame(rows, "id bigint, account int, day string, amount decimal(12,2)").withColumn("day", F.to_date("day"))
+    got = running_total(df, ["account"], ["day", "id"], "amount", "run", [F.col("day"), F.floor(F.col("id") / 8)])
+    w = Window.partitionBy("account").orderBy("day", "id")
+    want = df.withColumn("run", F.sum(F.coalesce("amount", F.lit(0))).over(w).cast("decimal(38,2)"))
+    assert normalized(got.select("id", "run").collect()) == normalized(want.select("id", "run").collect())
