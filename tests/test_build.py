@@ -29,6 +29,7 @@ def test_text_round_trip_keeps_values(spark, tmp_path):
 
 
 def test_ragged_line_fails(spark, tmp_path):
+    # Deliberately malformed files, made up for the test.
     path = tmp_path / "ragged.csv"
     path.write_text('"a";"b"\n"1";"2"\n"3";"4";"5"\n')
     with pytest.raises(FAILURES):
@@ -63,6 +64,7 @@ def _deliver(spark, data_root, folder, change=None):
 
 def test_manifest_reports_every_table_before_failing(spark, data_root, tmp_path):
     files, counts = _deliver(spark, data_root, str(tmp_path / "files"))
+    # The wrong expected count below is made up for the test.
     store = LayerStore(spark, str(tmp_path / "wh"))
     good = manifest_load(spark, files, counts, store)
     assert {r["status"] for r in good.collect()} == {"OK"}
@@ -102,6 +104,7 @@ def test_gated_build_stops_at_a_failing_staging_layer(spark, data_root, tmp_path
 
 
 def test_gated_build_stops_at_duplicate_raw_keys(spark, data_root, tmp_path):
+    # A repeated account row, made up for the test.
     planted = {"raw_account": lambda df: df.unionByName(df.limit(1))}
     files, _ = _deliver(spark, data_root, str(tmp_path / "files"), planted)
     store = LayerStore(spark, str(tmp_path / "wh"))
@@ -114,6 +117,7 @@ def test_gated_build_stops_at_duplicate_raw_keys(spark, data_root, tmp_path):
 def test_staging_fails_on_bad_date_text(spark, tmp_path):
     from starledger.plans.build import staging_build
 
+    # An impossible booking date (30 February), made up for the test.
     trans = spark.createDataFrame([("1", "1", "930230", "CRED", None, "10", "10", None, None, None)],
                                   "trans_id string, account_id string, date string, type string, operation string, "
                                   "amount string, balance string, k_symbol string, bank string, account string")

@@ -73,6 +73,7 @@ def test_replace_table_that_is_read_by_its_replacement(spark, tmp_path):
 
 
 def test_quality_checks_catch_planted_defects(spark):
+    # A repeated key, a NULL key, an unknown code and a missing statistic, made up for the test.
     df = spark.createDataFrame([(1, "A", None), (1, "B", 5), (None, "Z", 7), (3, "A", None)], "k int, code string, stat int")
     assert normalized(check_unique(df, "k").collect()) == [(1, 2)]
     assert check_not_null(df, "k").count() == 1

@@ -43,6 +43,7 @@ def test_scans_read_only_the_needed_columns(spark, data_root):
 
 
 def test_strict_parsing_does_not_depend_on_ansi_mode(spark):
+    # An impossible booking date (31 February), made up for the test.
     raw = spark.createDataFrame([("1", "1", "930231", "CRED", None, "1", "1", None, None, None)],
                                 "trans_id string, account_id string, date string, type string, operation string, "
                                 "amount string, balance string, k_symbol string, bank string, account string")
