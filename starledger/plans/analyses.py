@@ -13,7 +13,6 @@ from starledger.plans.ledger import star_from_source
 from starledger.plans.marts import Star
 
 
-
 def _credit() -> Column:
     return F.col("signed_amount") > 0
 
@@ -33,6 +32,7 @@ def _with_district(facts: DataFrame, star: Star, columns: list[str]) -> DataFram
 
 
 def _with_account(facts: DataFrame, star: Star, columns: list[str]) -> DataFrame:
+    # The account bridge has at least one row per account key, so its count bounds the dimension.
     return star_join(facts, star.dim_account, "account_key", "account_key", columns, star.bridge_rows)
 
 
