@@ -1,10 +1,11 @@
 """Joins that keep every driving row, with broadcasts only behind a size check.
 
 A dimension is broadcast only when its row count is known to be at most ``max_broadcast_rows``.
-Beyond that the join is a shuffle join in which hot keys (keys carrying at least a fixed share
-of the driving rows) are split off and joined by broadcasting just their dimension rows, so no
-single task receives a hot key's rows. NULL keys never match an equi-join, so rows with a NULL
-key skip the shuffle entirely.
+Beyond that the join is a salted shuffle join: hot keys (keys carrying a fixed share of the
+driving rows, or more rows than one task should take) are spread over several salt values on the
+driving side while their dimension rows are repeated once per salt, and rows with a NULL key are
+spread too, so no single task receives a hot key's rows or all NULL keys. The big side is read once
+for the key counts and once for the join.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ class JoinSizing:
     hot_key_share: float = 0.01
     hot_key_min_rows: int = 100_000
     max_key_rows: int = 1 << 24
+    max_salts: int = 1 << 16
+    null_key_salts: int = 256
 
 
 DEFAULT_SIZING = JoinSizing()
@@ -54,14 +57,10 @@ def _any_null(keys: list[str]) -> Column:
     return cond
 
 
-def _with_null_columns(df: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name not in keys]
-    return df.select("*", *extra)
-
-
 def hot_keys(df: DataFrame, keys: list[str], sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame | None:
-    """Keys carrying more rows than one task should take, as a small local frame; None when there
-    are more of them than may be broadcast.
+    """Keys carrying more rows than one task should take, with ``_salts``, the number of parts
+    to split each into, as a small local frame; None when there are more of them than may be
+    broadcast.
 
     One pass over ``df``: rows per key are aggregated (partially, before the shuffle) and kept, the
     total comes from those counts, and the hot keys are counted before they are collected.
@@ -73,7 +72,8 @@ def hot_keys(df: DataFrame, keys: list[str], sizing: JoinSizing = DEFAULT_SIZING
     try:
         keyed_total = counts.agg(F.sum("_rows")).first()[0] or 0
         threshold = max(sizing.hot_key_min_rows, min(int(keyed_total * sizing.hot_key_share) + 1, sizing.max_key_rows))
-        hot = counts.where(F.col("_rows") >= threshold).select(*keys)
+        salts = F.least(F.lit(sizing.max_salts), F.greatest(F.lit(2), F.ceil(F.col("_rows") / F.lit(threshold)))).cast("int")
+        hot = counts.where(F.col("_rows") >= threshold).select(*keys, salts.alias("_salts"))
         if hot.count() > sizing.max_broadcast_rows:
             return None
         return df.sparkSession.createDataFrame(hot.collect(), hot.schema)
@@ -115,29 +115,30 @@ def sized_join(
 
 
 def skew_split_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
-    """Shuffle join with hot keys split off and NULL keys kept out of the shuffle."""
+    """Salted shuffle join: hot keys and NULL keys are spread over several tasks.
+
+    A driving row of a hot key takes a salt from a hash of its own values (deterministic, so a
+    retried task sends every row to the same place), and each dimension row of that key is
+    repeated once per salt; every other row has salt 0. Rows with a NULL key match nothing, so they
+    are simply spread. The result equals the plain join for left, inner, semi and anti joins.
+    """
     hot = hot_keys(left, keys, sizing)
-    n_hot = hot.count() if hot is not None else 0
-    right_hot = right.join(F.broadcast(hot), keys, "left_semi") if n_hot else None
-    if right_hot is not None and right_hot.count() > sizing.max_broadcast_rows:
-        right_hot = None  # the hot keys fan out too far to broadcast; rely on the shuffle join
-    keyed = left.where(~_any_null(keys))
-    parts = []
-    if right_hot is not None:
-        left_hot = keyed.join(F.broadcast(hot), keys, "left_semi")
-        cold = keyed.join(F.broadcast(hot), keys, "left_anti")
-        parts.append(left_hot.join(F.broadcast(right_hot), keys, how))
+    if hot is None or not hot.take(1):
+        hot_left, hot_right = left.withColumn("_salts", F.lit(None).cast("int")), right.withColumn("_salts", F.lit(None).cast("int"))
     else:
-        cold = keyed
-    parts.append(cold.join(right, keys, how))
-    if how == "left":
-        parts.append(_with_null_columns(left.where(_any_null(keys)), right, keys))
-    elif how == "left_anti":
-        parts.append(left.where(_any_null(keys)))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        hot_left = left.join(F.broadcast(hot), keys, "left")
+        hot_right = right.join(F.broadcast(hot), keys, "left")
+    row_hash = F.abs(F.xxhash64(*[F.col(c) for c in left.columns]))
+    left_salt = (
+        F.when(_any_null(keys), row_hash % F.lit(sizing.null_key_salts))
+        .when(F.col("_salts").isNotNull(), row_hash % F.col("_salts"))
+        .otherwise(F.lit(0))
+        .cast("int")
+    )
+    salted_left = hot_left.withColumn("_salt", left_salt).drop("_salts")
+    right_salts = F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
+    salted_right = hot_right.withColumn("_salt", F.explode(right_salts)).drop("_salts")
+    return salted_left.join(salted_right, keys + ["_salt"], how).drop("_salt")
 
 
 def lookup_enrich(
