@@ -4,6 +4,7 @@ transaction fact with exact signed amounts."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -219,7 +220,9 @@ def build_star(
     # the join strategy: keep them once, count them, and let the fact reuse the kept copy.
     d_profile = d_profile.persist(StorageLevel.MEMORY_AND_DISK)
     bridge = account_bridge(stg_account_df, d_account, d_district).persist(StorageLevel.MEMORY_AND_DISK)
-    days, n_profiles, n_bridge = day_count(calendar_start, calendar_end), d_profile.count(), bridge.count()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        profile_count, bridge_count = pool.submit(d_profile.count), pool.submit(bridge.count)
+    days, n_profiles, n_bridge = day_count(calendar_start, calendar_end), profile_count.result(), bridge_count.result()
     fact = fact_transaction(
         stg_trans_df, d_date, bridge, d_profile,
         calendar_rows=days, bridge_rows=n_bridge, profile_rows=n_profiles, sizing=sizing,
