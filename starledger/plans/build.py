@@ -119,9 +119,15 @@ def warehouse_build(
     calendar_start: dt.date | str = CALENDAR_START,
     calendar_end: dt.date | str = CALENDAR_END,
     sizing: JoinSizing = DEFAULT_SIZING,
+    partition_fact_by_month: bool = False,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Build the four dimensions, write them, then build the fact from the written dimensions and
-    write it. Returns ((table_name, rows) report, counts by table)."""
+    write it. Returns ((table_name, rows) report, counts by table).
+
+    With ``partition_fact_by_month`` the fact is stored in one folder per booking month (an added
+    ``booking_month`` column, YYYYMM of the date key; rows outside the calendar form their own
+    folder), which large installations use so month and year reports read only their folders.
+    """
     spark = store.spark
     dims = {
         "dim_date": dim_date(spark, calendar_start, calendar_end),
@@ -142,7 +148,11 @@ def warehouse_build(
         profile_rows=counts["dim_transaction_profile"],
         sizing=sizing,
     )
-    counts["fact_transaction"] = store.write(fact, layer, "fact_transaction")
+    if partition_fact_by_month:
+        fact = fact.withColumn("booking_month", (F.col("transaction_date_key") / 100).cast("int"))
+        counts["fact_transaction"] = store.write(fact, layer, "fact_transaction", ["booking_month"])
+    else:
+        counts["fact_transaction"] = store.write(fact, layer, "fact_transaction")
     report = spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
     return report, counts
 

@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.joins import DEFAULT_SIZING, JoinSizing
-from starledger.plans.marts import CALENDAR_END, CALENDAR_START, Star, build_star
+from starledger.plans.marts import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, Star, build_star
 from starledger.plans.staging import stg_account, stg_district, stg_trans
 from starledger.sources.layers import LayerStore
 from starledger.stats import planned_size_bytes
@@ -95,7 +95,7 @@ def star_from_store(store: LayerStore, staging_layer: str = "staging", marts_lay
     return Star(
         staged["stg_trans"], staged["stg_account"], staged["stg_district"],
         marts["dim_date"], marts["dim_account"], marts["dim_district"], marts["dim_transaction_profile"],
-        marts["fact_transaction"],
+        marts["fact_transaction"].select(*FACT_COLUMNS),
         calendar_days=marts["dim_date"].count(),
         profile_rows=marts["dim_transaction_profile"].count(),
         bridge_rows=marts["dim_account"].count(),

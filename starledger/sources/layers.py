@@ -7,17 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_table(df: DataFrame, path: str) -> int:
+def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the table at ``path`` with ``df`` and return the rows written.
 
     The row count is observed during the write itself, so the data is scanned once. A rerun
-    replaces the table instead of adding to it.
+    replaces the table instead of adding to it. ``partition_by`` lays the files out in one folder
+    per value, so filters on those columns skip whole folders.
     """
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
     observation = Observation("written")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return int(observation.get["rows"])
 
 
@@ -41,8 +45,8 @@ class LayerStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
-    def write(self, df: DataFrame, layer: str, name: str) -> int:
-        return overwrite_table(df, self.path(layer, name))
+    def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> int:
+        return overwrite_table(df, self.path(layer, name), partition_by)
 
     def write_all(self, frames: dict[str, DataFrame], layer: str, parallel: int = 4) -> dict[str, int]:
         """Write independent tables concurrently (one Spark job each, submitted from a small

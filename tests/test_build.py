@@ -157,3 +157,20 @@ def test_lookup_load_keeps_text_codes_and_layer_view_exposes_a_name(spark, tmp_p
     assert union.where("lookup = 'operation'").where("direction IS NOT NULL").count() == 0
     layer_view(lookup, "operation_codes")
     assert spark.sql("SELECT count(*) FROM operation_codes WHERE code = 'N/A'").first()[0] == 1
+
+
+def test_month_partitioned_fact_gives_the_same_reports(spark, data_root, tmp_path):
+    from starledger.plans.analyses import net_flow_by_month
+    from starledger.plans.build import read_layer, staging_build, warehouse_build
+    from starledger.plans.ledger import star_from_source, star_from_store
+
+    folder = table_dir(data_root, "sf0.001")
+    store = LayerStore(spark, str(tmp_path / "wh"))
+    raw = {n: read_table(spark, folder, n) for n in ("raw_trans", "raw_account", "raw_district")}
+    staging_build(raw, store)
+    staged = read_layer(store, "staging", ("stg_trans", "stg_account", "stg_district"))
+    _, counts = warehouse_build(staged, lookup_tables(spark, folder), store, partition_fact_by_month=True)
+    assert (tmp_path / "wh" / "marts" / "fact_transaction" / "booking_month=199301").exists()
+    stored = star_from_store(store)
+    assert stored.fact_transaction.count() == counts["fact_transaction"]
+    assert normalized(net_flow_by_month(stored).collect()) == normalized(net_flow_by_month(star_from_source(spark, folder)).collect())
