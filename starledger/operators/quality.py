@@ -154,10 +154,22 @@ def _failure_frames(tables: dict[str, DataFrame], tests: Sequence[DataTest], row
         one = frame.agg(*aggs)
         pairs = F.array(*[F.struct(F.lit(i).alias("test_index"), F.col(f"t{i}").alias("failures")) for i, _ in items])
         frames.append(one.select(F.explode(pairs).alias("r")).select("r.*"))
+    unique = [(i, t) for i, t in enumerate(tests) if t.kind == "unique"]
+    if unique:
+        # All uniqueness tests share one shuffle: (test, value) pairs are counted together.
+        pairs = None
+        for i, t in unique:
+            part = tables[t.table].where(F.col(t.column).isNotNull()).select(
+                F.lit(i).alias("test_index"), F.col(t.column).cast("string").alias("value"))
+            pairs = part if pairs is None else pairs.unionByName(part)
+        repeated = pairs.groupBy("test_index", "value").count().where(F.col("count") > 1)
+        per_test = repeated.groupBy("test_index").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+        zeros = tables[unique[0][1].table].sparkSession.createDataFrame(
+            [(i, 0) for i, _ in unique], "test_index int, failures bigint")
+        frames.append(per_test.unionByName(zeros))
     for i, t in enumerate(tests):
         if t.kind == "unique":
-            violations = check_unique(tables[t.table], t.column)
-            frames.append(violations.agg(F.lit(i).alias("test_index"), F.count(F.lit(1)).cast("bigint").alias("failures")))
+            continue
         elif t.kind == "row_count_match":
             known = [row_counts.get(name) for name in (t.table, t.parent)]
             if all(n is not None for n in known):
@@ -192,7 +204,9 @@ def run_tests(
     combined = frames[0]
     for f in frames[1:]:
         combined = combined.unionByName(f)
-    failures = {int(r["test_index"]): int(r["failures"]) for r in combined.collect()}
+    failures: dict[int, int] = {}
+    for r in combined.collect():
+        failures[int(r["test_index"])] = failures.get(int(r["test_index"]), 0) + int(r["failures"])
     rows = [(layer, t.table, t.column, t.kind, failures[i]) for i, t in enumerate(tests)]
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     return report.withColumn("status", F.when(F.col("failures") == 0, "PASS").otherwise("FAIL"))
