@@ -23,7 +23,7 @@ from starledger.llm.tables import read_table, small_blocks, written
 
 LENGTH = 200
 ANCHOR = 32
-CROWDED = 1_000
+CROWDED = 20_000  # kinds of pieces, about 6 MB, that one task compares
 NO_ID = -(1 << 63)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 

@@ -23,7 +23,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared folder and read again, so that a lost executor costs no recomputation."""
     folder = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
