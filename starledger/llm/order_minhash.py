@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from starledger.llm.tables import id_and_text, read_table
 
 RUN = 2
-KEPT = 40
-FUNCTIONS = 24
+KEPT = 48
+FUNCTIONS = 32
 CHOSEN = 2
 
 
