@@ -18,11 +18,11 @@ def _parts(v: str, century: int) -> tuple[str, str, str]:
 
 
 def compact_int_valid_sql(v: str, century: int = 1900) -> str:
-    """True when the integer ``YYMMDD`` names a real day of the given century (Gregorian)."""
+    """True when the integer ``YYMMDD``, of six digits at most, names a real day of the given century."""
     y, m, d = _parts(v, century)
     leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
     days = f"CASE WHEN {m} IN (4, 6, 9, 11) THEN 30 WHEN {m} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END ELSE 31 END"
-    return f"coalesce({m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND {days}, false)"
+    return f"coalesce({ref(v)} BETWEEN 0 AND 999999 AND {m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND {days}, false)"
 
 
 def compact_int_date_sql(v: str, century: int = 1900) -> str:

@@ -12,12 +12,6 @@ from pyspark.sql import Column
 from starledger.functions.sql import column, quote, ref
 from starledger.functions.text import trim_sql
 
-_INTEGER_RANGES = {
-    "int": (-(2**31), 2**31 - 1),
-    "bigint": (-(2**63), 2**63 - 1),
-}
-
-
 def strict_sql(source: str, parsed: str, label: str) -> str:
     """``parsed``, or a job failure when ``source`` is present but ``parsed`` is NULL."""
     message = f"concat({quote('cannot parse ' + label + ': ')}, {ref(source)})"
@@ -25,15 +19,13 @@ def strict_sql(source: str, parsed: str, label: str) -> str:
 
 
 def integer_parse_sql(x: str, dtype: str = "int") -> str:
-    """Integer from text: surrounding spaces and a fraction are accepted and rounded half away
-    from zero ('123.0' is 123, '1.5' is 2); NULL when unparseable or out of range. Plain integer
-    text takes the fast integer cast; only other text goes through the decimal parse."""
-    low, high = _INTEGER_RANGES[dtype]
+    """Integer from text: surrounding spaces and a fraction of zeros are accepted ('123.0' is 123);
+    NULL when unparseable, out of range, or with any other fraction. Plain integer text takes the
+    fast cast; only other text meets the pattern."""
     t = trim_sql(x)
-    rounded = f"round(try_cast({t} AS DECIMAL(38,9)), 0)"
     return (
         f"coalesce(try_cast({t} AS {dtype.upper()}), "
-        f"CASE WHEN {rounded} BETWEEN {low} AND {high} THEN CAST({rounded} AS {dtype.upper()}) END)"
+        f"CASE WHEN {t} RLIKE '^[+-]?[0-9]+[.]0*$' THEN try_cast(split_part({t}, '.', 1) AS {dtype.upper()}) END)"
     )
 
 
@@ -81,7 +73,8 @@ def identifier_sql(x: str) -> str:
         f"CASE WHEN {d} IS NULL OR isnan({d}) OR abs({d}) = CAST('Infinity' AS DOUBLE) OR {d} = 0 THEN NULL "
         f"WHEN abs({r}) < 9.2E18D THEN CAST(CAST({r} AS BIGINT) AS STRING) "
         f"WHEN abs({r}) < 9.4208E21D THEN CAST({scaled} AS STRING) "
-        f"ELSE CAST(CAST({r} AS DECIMAL(38,0)) AS STRING) END"
+        f"WHEN abs({r}) < 1E38D THEN CAST(CAST({r} AS DECIMAL(38,0)) AS STRING) "
+        f"ELSE format_string('%.0f', {r}) END"
     )
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F, SparkSession
 
 from starledger.operators.joins import sized_join
 from starledger.session import checkpoint_root
@@ -17,9 +18,12 @@ def upsert(existing: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> Dat
 
     The existing rows whose key is delivered again are removed with an anti join against the
     distinct delivered keys (broadcast while small, otherwise a shuffle with hot keys split off),
-    then the delivery is appended.
+    then the delivery is appended. A key that is delivered more than once keeps one version, that
+    with the greatest values from left to right.
     """
     keys = list(keys)
+    rest = [c for c in existing.columns if c not in keys]
+    delivery = delivery.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_last")).select(*keys, "_last.*")
     kept = sized_join(existing, delivery.select(*keys), keys, "left_anti").select(*existing.columns)
     return kept.unionByName(delivery.select(*existing.columns))
 

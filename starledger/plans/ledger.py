@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.joins import DEFAULT_SIZING, JoinSizing
 from starledger.plans.marts import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, Star, build_star
 from starledger.plans.staging import stg_account, stg_district, stg_trans
 from starledger.sources.layers import LayerStore
-from starledger.stats import planned_size_bytes
 from starledger.sources.raw import LOOKUP_NAMES, RAW_TABLE_NAMES, read_named_tables, read_table
 
 
@@ -35,45 +33,21 @@ def staged_district(spark: SparkSession, source_dir: str) -> DataFrame:
     return stg_district(read_table(spark, source_dir, "raw_district"))
 
 
-_STARS: dict[tuple, Star] = {}
-
-
 def star_from_source(
     spark: SparkSession,
     source_dir: str,
     calendar_start: dt.date | str = CALENDAR_START,
     calendar_end: dt.date | str = CALENDAR_END,
     sizing: JoinSizing = DEFAULT_SIZING,
-    refresh: bool = False,
 ) -> Star:
     """The star schema over the raw tables in ``source_dir`` (one Parquet file per table).
 
-    Within one session the star of a folder is composed once and reused by every report over it.
-    The small derived dimensions stay cached; the parsed transactions are cached too (memory,
-    spilling to disk) while the raw transaction files are at most ``CACHE_STAGED_MAX_BYTES``, so
-    later reports skip re-parsing them. Larger inputs are re-read by each report; for those, build
-    the marts once and report with :func:`star_from_store`. Pass ``refresh=True`` after the files
-    change.
+    Each call reads the files as they are now; nothing is kept for later calls. To build the marts
+    once and report often, write them with the warehouse build and use :func:`star_from_store`.
     """
-    key = (spark.sparkContext.applicationId, id(spark), source_dir.rstrip("/"), str(calendar_start), str(calendar_end), sizing)
-    if not refresh and key in _STARS:
-        return _STARS[key]
-    _STARS[key] = _build(spark, source_dir, calendar_start, calendar_end, sizing)
-    return _STARS[key]
-
-
-# Largest raw transaction input (planned bytes) whose parsed rows a session keeps cached.
-CACHE_STAGED_MAX_BYTES = 8 * 1024**3
-
-
-def _build(spark: SparkSession, source_dir: str, calendar_start, calendar_end, sizing: JoinSizing) -> Star:
-    staged = staged_trans(spark, source_dir)
-    raw_bytes = planned_size_bytes(read_table(spark, source_dir, "raw_trans", balance=False))
-    if raw_bytes is not None and raw_bytes <= CACHE_STAGED_MAX_BYTES:
-        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     return build_star(
         spark,
-        staged,
+        staged_trans(spark, source_dir),
         staged_account(spark, source_dir),
         staged_district(spark, source_dir),
         lookup_tables(spark, source_dir),

@@ -7,13 +7,13 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions import calendar_columns, per_capita_rate, signed_measure, surrogate_key
 from starledger.operators.aggregates import distinct_combinations
 from starledger.operators.joins import DEFAULT_SIZING, JoinSizing, lookup_enrich, sized_join
+from starledger.session import checkpoint_root
 from starledger.sources.calendar import date_spine, day_count
 
 # The calendar of the ledger: 1993-01-01 up to, not including, 1999-01-01 (2,191 days).
@@ -217,10 +217,11 @@ def build_star(
         stg_trans_df, lookups["lookup_transaction_type"], lookups["lookup_operation"], lookups["lookup_purpose"], sizing
     )
     # The profile dimension and the account bridge are small derived tables whose size decides
-    # the join strategy: keep them once, count them, and let the fact reuse the kept copy.
-    d_profile = d_profile.persist(StorageLevel.MEMORY_AND_DISK)
-    bridge = account_bridge(stg_account_df, d_account, d_district).persist(StorageLevel.MEMORY_AND_DISK)
+    # the join strategy: write them once, count them, and let the fact read what was written.
+    checkpoint_root(spark)
+    bridge = account_bridge(stg_account_df, d_account, d_district)
     with ThreadPoolExecutor(max_workers=2) as pool:
+        d_profile, bridge = pool.map(lambda table: table.checkpoint(), (d_profile, bridge))
         profile_count, bridge_count = pool.submit(d_profile.count), pool.submit(bridge.count)
     days, n_profiles, n_bridge = day_count(calendar_start, calendar_end), profile_count.result(), bridge_count.result()
     fact = fact_transaction(

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-table folders and DuckDB over them."""
+"""Shared fixtures: one local Spark session, and the test-table folders."""
 
 from __future__ import annotations
 
@@ -8,11 +8,9 @@ import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from starledger.session import build_session
-from starledger.sources.raw import LOOKUP_NAMES, RAW_TABLE_NAMES
 
 
 @pytest.fixture(scope="session")
@@ -34,14 +32,6 @@ def table_dir(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every delivered table of ``folder`` registered as a view under its name."""
-    con = duckdb.connect()
-    for name in RAW_TABLE_NAMES + LOOKUP_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
-
-
 def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
@@ -56,15 +46,3 @@ def normalized(rows) -> list[tuple]:
     """Rows as sortable tuples with floats rounded, for order-insensitive comparison."""
     out = [tuple(_norm(v) for v in row) for row in rows]
     return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
-
-
-def assert_same_rows(spark_rows, duck_rows) -> None:
-    a, b = normalized(spark_rows), normalized(duck_rows)
-    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from the reference SQL"
-    for x, y in zip(a, b):
-        assert len(x) == len(y)
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6), (x, y)
-            else:
-                assert u == v, (x, y)

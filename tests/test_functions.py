@@ -65,7 +65,7 @@ def test_identifiers_become_canonical_integer_text(spark):
 
 
 def test_integers_accept_spaces_and_zero_fractions(spark):
-    assert _one(spark, [" 12 ", "12.0", "1.5", "-2.5", "1e3"], tolerant_integer("v")) == [12, 12, 2, -3, 1000]
+    assert _one(spark, [" 12 ", "12.0", "-7.", "1.5", "-2.5", "1e3", "9" * 40], tolerant_integer("v")) == [12, 12, -7, None, None, None, None]
     assert _one(spark, ["?", "99999999999"], tolerant_integer("v")) == [None, None]
     with pytest.raises(FAILURES):
         _one(spark, ["?"], strict_integer("v"))
