@@ -122,7 +122,9 @@ def repeated_spans(docs: DataFrame, keep_first: bool) -> DataFrame:
 
     anchors = written(docs.mapInArrow(anchored, "place long, mark int, anchor long, piece long, start int, strings int"), "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("piece").alias("low"), F.max("piece").alias("high"), F.count("*").alias("n")).filter("n > 1")
-    members = written(anchors.join(shared.select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchor"), "shared")
+    # Written, so that the join reads two plain shuffles and Spark can split a common anchor's rows.
+    shared = written(shared.select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchors")
+    members = written(anchors.join(shared, "anchor"), "members")
     at = F.struct("place", "mark", "start", "strings")
     kinds = members.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(at).alias("first"), F.first("mixed").alias("mixed"))
     copied = members.join(kinds.filter("copies > 1").select("piece", "anchor", "first"), ["anchor", "piece"])
