@@ -104,7 +104,7 @@ class SmallWorld:
         return [x for _, x in self._near(0, query, starts, breadth)]
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 20_000, breadth: int = 128, block: int = 2_000) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 10_000, breadth: int = 128, block: int = 2_000) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found for each query, ties to the smaller id.
 
     Both tables have ``vec_id, embedding``. The score is the cosine in double precision. Vectors that
