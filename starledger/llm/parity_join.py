@@ -5,9 +5,10 @@ as the sets differ in shingles. The sketch of a size band is cut into segments.
 the exclusive or of its shingles' hashes; similar sets leave most segments alike. Documents that share
 a segment are candidates; the sketches' distance rules most of them out, and the texts decide the rest.
 
-A segment that many documents share links each of them to two of them only, so no group is ever
-expanded into its pairs. Each document has up to 32 segments in its band, and a link at the threshold
-leaves one unchanged except about once in 10 million times.
+The documents of a segment are first compared with two of them only, which joins most groups of copies.
+Segments whose documents are then still apart are compared in full, sketch against sketch in bounded
+blocks, and every pair that may be similar has its texts compared. Each document has up to 32 segments in
+its band, and a link at the threshold leaves one unchanged except about once in 10 million times.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ THRESHOLD = 75
 SEGMENTS = 32
 SKETCH_BITS = 2048
 NEAREST = 3
+BLOCK = 8000
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -102,10 +104,20 @@ def sketched(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).mapInArrow(described, "doc_id long, n_shingles long, digest binary, sketch binary, keys array<long>")
 
 
-def near_candidates(sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """``a, b``: distinct sets, named by their first documents, that share a segment and whose sketches are near.
+def may_be_similar(apart: np.ndarray, n: np.ndarray, m: np.ndarray, threshold: int) -> np.ndarray:
+    """Whether sets of these sizes can reach the threshold when their sketches differ in ``apart`` bits."""
+    # |A - B| + |B - A| is at most this share of |A| + |B| for similar sets.
+    return (apart * (100 + threshold) <= (n + m) * (100 - threshold)) & (100 * np.minimum(n, m) >= threshold * np.maximum(n, m))
 
-    ``sets`` has one row for each set: ``node, n_shingles, sketch, keys``.
+
+def sketch_array(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
+def first_candidates(sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """``a, b``: each set with the nearest of those that come first or last in one of its segments.
+
+    ``sets`` has one row for each distinct set, named by its first document: ``node, n_shingles, sketch, keys``.
     """
     keyed = sets.select("node", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
@@ -116,11 +128,8 @@ def near_candidates(sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("sketch", "hub_sketch"))
-                apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-                n, m = (batch.column(c).to_numpy() for c in ("n_shingles", "hub_shingles"))
-                # |A - B| + |B - A| is at most this share of |A| + |B| for similar sets.
-                near = (apart * (100 + threshold) <= (n + m) * (100 - threshold)) & (100 * np.minimum(n, m) >= threshold * np.maximum(n, m))
+                apart = np.bitwise_count(sketch_array(batch.column("sketch")) ^ sketch_array(batch.column("hub_sketch"))).sum(axis=1, dtype=np.int64)
+                near = may_be_similar(apart, batch.column("n_shingles").to_numpy(), batch.column("hub_shingles").to_numpy(), threshold)
                 yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("hub"), pa.array(apart)], ["a", "b", "apart"]).filter(pa.array(near))
 
     near = both.select("node", "hub", "n_shingles", "hub_shingles", "sketch", "hub_sketch").mapInArrow(measured, "a long, b long, apart long")
@@ -128,6 +137,60 @@ def near_candidates(sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     return near.withColumn("rank", rank).filter(F.col("rank") <= NEAREST).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Table]:
+    """Rows sorted by the columns ``by``, one table for each of their values."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = np.stack([batch.column(c).to_numpy() for c in by])
+        cuts = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if end > start:
+                if held and any(held[-1].column(c)[0] != batch.column(c)[start] for c in by):
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def remaining_candidates(sets: DataFrame, groups: DataFrame, threshold: int = THRESHOLD, block: int = BLOCK) -> DataFrame:
+    """``a, b, apart``: all sets that share a segment, may be similar and lie in different groups.
+
+    ``groups`` (``id, component``) holds the links known so far. A segment within one group has nothing to
+    add. One with more than ``block`` sets is dealt out, so that each two of its parts meet in one task.
+    """
+    grouped = sets.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    keyed = grouped.select("node", "component", F.explode("keys").alias("key"))
+    open_keys = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / block).cast("int").alias("parts"))
+    shared = keyed.join(open_keys.filter("low < high").select("key", "parts"), "key")
+    dealt = shared.withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.filter("parts = 1 or own != other").select("key", F.least("own", "other").alias("part"), F.greatest("own", "other").alias("with_part"), "node", "component")
+    rows = dealt.join(sets.select("node", "n_shingles", "sketch"), "node")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["key", "part", "with_part"]):
+            node, group, size = (table.column(c).to_numpy() for c in ("node", "component", "n_shingles"))
+            sketches = sketch_array(table.column("sketch"))
+            step = max(1, 100_000 // len(node))
+            for start in range(0, len(node), step):
+                mine = slice(start, start + step)
+                a, b = np.nonzero((group[mine, None] < group) & (100 * np.minimum(size[mine, None], size) >= threshold * np.maximum(size[mine, None], size)))
+                a += start
+                apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+                near = may_be_similar(apart, size[a], size[b], threshold)
+                if near.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(x[near]) for x in (node[a], node[b], apart)], ["a", "b", "apart"])
+
+    by = ["key", "part", "with_part"]
+    return rows.select(*by, "node", "component", "n_shingles", "sketch").repartition(*by).sortWithinPartitions(*by).mapInArrow(compared, "a long, b long, apart long").distinct()
+
+
+def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs`` whose ends lie in different groups, with these as ``group_a`` and ``group_b``."""
+    both = pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+    return both.withColumn("group_a", F.coalesce("group_a", "a")).withColumn("group_b", F.coalesce("group_b", "b")).filter("group_a != group_b")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The pairs whose texts' shingles are similar enough, compared exactly."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -154,7 +217,14 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     named = known.filter("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
     members = known.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id")))
     sets = known.join(named.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node")
-    links = verified(written(near_candidates(sets, threshold), "pairs"), docs, threshold)
+    links = written(verified(written(first_candidates(sets, threshold), "pairs"), docs, threshold), "links")
+    groups = components(links)
+    near = written(remaining_candidates(sets, groups, threshold), "pairs")
+    # The nearest pair of two groups mostly joins them, which leaves few other pairs to compare.
+    nearest = between_groups(near, groups).groupBy("group_a", "group_b").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair")).select("pair.*")
+    links = written(links.union(verified(written(nearest, "pairs"), docs, threshold)), "links")
+    rest = between_groups(near, components(links)).select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    links = links.union(verified(written(rest, "pairs"), docs, threshold))
     joined = components(links).withColumnRenamed("id", "node")
     return members.join(joined, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 

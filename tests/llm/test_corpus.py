@@ -113,6 +113,16 @@ def test_near_copies_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("block", [8000, 3])
+def test_sets_of_a_segment_all_meet(spark, block):
+    sets = [(i, 100, parity_join.parity_sketch(np.arange(i, i + 100, dtype=np.uint64)), [1, 2] if i < 12 else [3]) for i in range(14)]
+    table = spark.createDataFrame(sets, "node long, n_shingles long, sketch binary, keys array<long>")
+    groups = spark.createDataFrame([(1, 0), (2, 0), (13, 12)], "id long, component long")
+    found = parity_join.remaining_candidates(table, groups, block=block).collect()
+    label = [0, 0, 0, *range(3, 12)]
+    assert sorted((r["a"], r["b"], r["apart"]) for r in found) == [(i, j, 2 * (j - i)) for i in range(12) for j in range(i + 1, 12) if label[i] != label[j]]
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(31, 30)], "a long, b long")
     assert {tuple(r) for r in components(chain).collect()} == {(i, 0) for i in range(1, 21)} | {(31, 30)}
