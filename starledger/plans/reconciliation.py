@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.aggregates import MONEY_TOTAL, last_value_by, money_sum, money_sum_where, ordered_result
-from starledger.operators.joins import sized_join
+from starledger.operators.joins import DEFAULT_SIZING, JoinSizing, hot_keys, sized_join
 from starledger.operators.running import running_total
 from starledger.plans.ledger import staged_account, staged_trans, star_from_source
 from starledger.plans.marts import CALENDAR_END, CALENDAR_START, Star
@@ -52,18 +52,25 @@ def balance_reconciliation_total(star: Star) -> DataFrame:
     return total.withColumn("difference_pct", _pct("difference", "signed_total"))
 
 
-def balance_drift_rows(star: Star, block_ids: int = RUNNING_BLOCK_IDS) -> DataFrame:
+def balance_drift_rows(star: Star, block_ids: int = RUNNING_BLOCK_IDS, sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
     """Transactions whose reported balance differs from the account's running total of signed
     amounts (NULL counted as 0) over all its rows up to and including this one, in (booking day,
     transaction id) order.
 
-    The running total is computed in blocks of (booking day, transaction-id range) so that an
-    account holding a large share of all rows is still spread over many tasks.
+    An account with more rows than one task should take is cut into blocks of (booking day,
+    transaction-id range), which are spread over many tasks, and so are rows without an account.
+    Every other account is a single block.
     """
     signed = star.signed_transactions().select(
         "transaction_id", "account_id", "transaction_date", "balance_after", "signed_amount"
     )
-    blocks = [F.col("transaction_date"), F.floor(F.col("transaction_id") / F.lit(block_ids))]
+    busy = hot_keys(signed.select("account_id"), ["account_id"], sizing)
+    if busy is None:
+        signed = signed.withColumn("busy", F.lit(True))
+    else:
+        signed = signed.join(F.broadcast(busy.select("account_id", F.lit(True).alias("busy"))), "account_id", "left")
+    cut = F.col("busy").isNotNull() | F.col("account_id").isNull()
+    blocks = [F.when(cut, F.col("transaction_date")), F.when(cut, F.floor(F.col("transaction_id") / F.lit(block_ids)))]
     running = running_total(
         signed, ["account_id"], ["transaction_date", "transaction_id"], "signed_amount", "running_total", blocks
     )

@@ -64,11 +64,15 @@ def text_schema(columns: tuple[str, ...]) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
     """One table stored as ``<folder>/<name>.parquet``; under-split inputs are spread over the
-    session's cores (see :func:`spread_partitions`). Known tables are read with their text schema,
-    so no file footer has to be inspected to plan the scan."""
+    session's cores (see :func:`spread_partitions`). Known tables are read as text; one that lacks
+    an expected column fails at once instead of reading as NULL."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    reader = spark.read.schema(text_schema(TABLE_COLUMNS[name])) if name in TABLE_COLUMNS else spark.read
-    df = reader.parquet(path)
+    df = spark.read.parquet(path)
+    if name in TABLE_COLUMNS:
+        missing = [c for c in TABLE_COLUMNS[name] if c not in df.columns]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        df = spark.read.schema(text_schema(TABLE_COLUMNS[name])).parquet(path)
     return spread_partitions(spark, df) if balance else df
 
 

@@ -174,3 +174,9 @@ def test_month_partitioned_fact_gives_the_same_reports(spark, data_root, tmp_pat
     stored = star_from_store(store)
     assert stored.fact_transaction.count() == counts["fact_transaction"]
     assert normalized(net_flow_by_month(stored).collect()) == normalized(net_flow_by_month(star_from_source(spark, folder)).collect())
+
+
+def test_a_missing_column_fails(spark, tmp_path):
+    spark.createDataFrame([("1", "2", "M")], "account_id string, district_id string, frequency string").write.parquet(f"{tmp_path}/raw_account.parquet")
+    with pytest.raises(ValueError, match="lacks the columns date"):
+        read_table(spark, str(tmp_path), "raw_account")
