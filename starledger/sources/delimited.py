@@ -10,20 +10,20 @@ from pyspark.sql import types as T
 _MALFORMED = "_malformed_line"
 
 
-def _text_reader(spark: SparkSession, sep: str, quote: str):
+def _text_reader(spark: SparkSession, sep: str, quote: str, line_breaks: bool):
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("sep", sep)
         .option("quote", quote)
         .option("escape", quote)
-        .option("multiLine", False)
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
 
 
-def csv_text_ingest(spark: SparkSession, path: str, sep: str = ";", quote: str = '"') -> DataFrame:
+def csv_text_ingest(spark: SparkSession, path: str, sep: str = ";", quote: str = '"', line_breaks: bool = False) -> DataFrame:
     """Read a delimited file with a header line into a table of text columns.
 
     Column names come from the header, in file order; no type is inferred and no value is trimmed.
@@ -32,11 +32,14 @@ def csv_text_ingest(spark: SparkSession, path: str, sep: str = ";", quote: str =
     too few fields fails the job whenever rows are read, whatever columns a later step selects:
     every row passes a check that refers to all fields and to the parser's malformed-line column,
     which keeps the parser from skipping fields.
+
+    ``line_breaks`` allows quoted values that contain line breaks. Each file is then read by one
+    task, so leave it off for large files without such values.
     """
-    header = _text_reader(spark, sep, quote).csv(path).columns
+    header = _text_reader(spark, sep, quote, line_breaks).csv(path).columns
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header] + [T.StructField(_MALFORMED, T.StringType(), True)])
     rows = (
-        _text_reader(spark, sep, quote)
+        _text_reader(spark, sep, quote, line_breaks)
         .schema(schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _MALFORMED)

@@ -180,3 +180,9 @@ def test_a_missing_column_fails(spark, tmp_path):
     spark.createDataFrame([("1", "2", "M")], "account_id string, district_id string, frequency string").write.parquet(f"{tmp_path}/raw_account.parquet")
     with pytest.raises(ValueError, match="lacks the columns date"):
         read_table(spark, str(tmp_path), "raw_account")
+
+
+def test_quoted_line_breaks_are_kept_when_allowed(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id;note\n1;"two\nlines"\n2;plain\n')
+    rows = csv_text_ingest(spark, str(tmp_path / "notes.csv"), line_breaks=True).collect()
+    assert sorted(map(tuple, rows)) == [("1", "two\nlines"), ("2", "plain")]
