@@ -153,36 +153,56 @@ def whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[p
         yield pa.Table.from_batches(held)
 
 
+def dealt_segments(shared: DataFrame, block: int) -> DataFrame:
+    """``shared`` (``key, node, component``) dealt into the cells ``key, part, with_part``.
+
+    The largest group of a segment needs no comparison within itself. The sets outside it are dealt into
+    parts of about ``block``; each meets every other part, and every part of the largest group. These have
+    a negative ``with_part``. A large group with few others in its segment thus costs few copied rows.
+    """
+    sizes = shared.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("inside"), F.sum("n").alias("all"))
+    parts = sizes.select("key", "largest", F.ceil((F.col("all") - F.col("inside")) / block).cast("int").alias("parts"), F.ceil(F.col("inside") / block).cast("int").alias("largest_parts"))
+    rows = shared.join(parts, "key").withColumn("inside", F.col("component") == F.col("largest"))
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("inside"), F.col("largest_parts")).otherwise(F.col("parts"))).cast("int")
+    cells = F.expr("""
+        IF(inside,
+           TRANSFORM(SEQUENCE(0, parts - 1), p -> STRUCT(p AS part, -1 - own AS with_part)),
+           CONCAT(TRANSFORM(SEQUENCE(0, largest_parts - 1), q -> STRUCT(own AS part, -1 - q AS with_part)),
+                  TRANSFORM(FILTER(SEQUENCE(0, parts - 1), p -> p != own), p -> STRUCT(LEAST(own, p) AS part, GREATEST(own, p) AS with_part))))""")
+    return rows.withColumn("own", own).select("key", "node", "component", "inside", F.explode(cells).alias("cell")).select("key", "cell.*", "node", "component", "inside")
+
+
 def remaining_candidates(sets: DataFrame, groups: DataFrame, threshold: int = THRESHOLD, block: int = BLOCK) -> DataFrame:
     """``a, b, apart``: all sets that share a segment, may be similar and lie in different groups.
 
-    ``groups`` (``id, component``) holds the links known so far. A segment within one group has nothing to
-    add. One with more than ``block`` sets is dealt out, so that each two of its parts meet in one task.
+    ``groups`` (``id, component``) holds the links known so far. A segment within one group has nothing to add.
     """
     grouped = sets.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     keyed = grouped.select("node", "component", F.explode("keys").alias("key"))
-    open_keys = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / block).cast("int").alias("parts"))
-    shared = keyed.join(open_keys.filter("low < high").select("key", "parts"), "key")
-    dealt = shared.withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.filter("parts = 1 or own != other").select("key", F.least("own", "other").alias("part"), F.greatest("own", "other").alias("with_part"), "node", "component")
-    rows = dealt.join(sets.select("node", "n_shingles", "sketch"), "node")
+    open_keys = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    shared = written(keyed.join(open_keys, "key"), "segments")
+    rows = dealt_segments(shared, block).join(sets.select("node", "n_shingles", "sketch"), "node")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["key", "part", "with_part"]):
-            node, group, size = (table.column(c).to_numpy() for c in ("node", "component", "n_shingles"))
-            sketches = sketch_array(table.column("sketch"))
+            node, group, size, inside = (table.column(c).to_numpy() for c in ("node", "component", "n_shingles", "inside"))
+            sketches, outside = sketch_array(table.column("sketch")), np.flatnonzero(~inside)
+            # Those outside the largest group meet each other beside its first part, or where two of their parts meet.
+            meet = table.column("with_part")[0].as_py() >= -1
             step = max(1, 100_000 // len(node))
-            for start in range(0, len(node), step):
-                mine = slice(start, start + step)
-                a, b = np.nonzero((group[mine, None] < group) & (100 * np.minimum(size[mine, None], size) >= threshold * np.maximum(size[mine, None], size)))
-                a += start
+            for start in range(0, len(outside), step):
+                mine = outside[start : start + step, None]
+                paired = inside | (meet & (group[mine] < group))
+                a, b = np.nonzero(paired & (100 * np.minimum(size[mine], size) >= threshold * np.maximum(size[mine], size)))
+                a = mine[a, 0]
                 apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
                 near = may_be_similar(apart, size[a], size[b], threshold)
                 if near.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(x[near]) for x in (node[a], node[b], apart)], ["a", "b", "apart"])
+                    a, b = a[near], b[near]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(node[a], node[b]), np.maximum(node[a], node[b]), apart[near])], ["a", "b", "apart"])
 
     by = ["key", "part", "with_part"]
-    return rows.select(*by, "node", "component", "n_shingles", "sketch").repartition(*by).sortWithinPartitions(*by).mapInArrow(compared, "a long, b long, apart long").distinct()
+    return rows.select(*by, "node", "component", "inside", "n_shingles", "sketch").repartition(*by).sortWithinPartitions(*by).mapInArrow(compared, "a long, b long, apart long").distinct()
 
 
 def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
