@@ -31,34 +31,41 @@ SEGMENTS = 32
 SKETCH_BITS = 2048
 NEAREST = 3
 BLOCK = 8000
-UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str, hashes: WordHashes, size: int = SHINGLE) -> np.ndarray:
+#: White space is the six ASCII characters; it adds nothing to a word's hash.
+BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BYTE_VALUES = np.where(BLANK, np.uint64(0), mixed(mixed(np.arange(1, 257, dtype=np.uint64) * ODD[1])))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A hash of each word of ``text``: the sum of its bytes' values, each times an odd number for its place."""
+    letters = np.frombuffer(text.encode().lower(), dtype=np.uint8)  # lowers A to Z alone
+    blank = BLANK[letters]
+    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])) if len(letters) else np.zeros(0, dtype=int)
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64)
+    place = np.arange(starts[0], len(letters)) - np.repeat(starts, np.diff(starts, append=len(letters)))
+    return np.add.reduceat(BYTE_VALUES[letters[starts[0] :]] * (mixed(place.astype(np.uint64) + ODD[0]) | np.uint64(1)), starts - starts[0])
+
+
+def shingles(text: str, size: int = SHINGLE) -> np.ndarray:
     """The sorted distinct hashes of a text's runs of ``size`` words; of fewer words, of all of them."""
-    # Splitting bytes parts words at the ASCII white space alone.
-    words = np.array([hashes[w] for w in text.translate(UPPER).encode().split()], dtype=np.uint64)
+    words = word_hashes(text)
     if not len(words):
         return words
     size, last = min(size, len(words)), len(words) - min(size, len(words)) + 1
     total = np.full(last, size, dtype=np.uint64)
     for k in range(size):
         total = mixed(total + words[k : k + last] * ODD[k % len(ODD)])
-    return np.unique(total)
+    total.sort()
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def level(size: int) -> int:
@@ -93,9 +100,8 @@ def sketched(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, digest, sketch, keys`` for every document; ``digest`` names the set of shingles."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in small_blocks(batches, "text"):
-            sets = [shingles(text, hashes) for text in batch.column("text").to_pylist()]
+            sets = [shingles(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array([parity_sketch(s) for s in sets], pa.binary()), pa.array([segment_keys(s) for s in sets], pa.list_(pa.int64())),
@@ -218,9 +224,8 @@ def verified(pairs: DataFrame, docs: DataFrame, threshold: int = THRESHOLD) -> D
     both = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in small_blocks(batches, "a_text"):
-            same = [similar(shingles(a, hashes), shingles(b, hashes), threshold) for a, b in zip(batch.column("a_text").to_pylist(), batch.column("b_text").to_pylist(), strict=True)]
+            same = [similar(shingles(a), shingles(b), threshold) for a, b in zip(batch.column("a_text").to_pylist(), batch.column("b_text").to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     return both.select("a", "b", "a_text", "b_text").mapInArrow(compared, "a long, b long")
