@@ -173,17 +173,18 @@ def gated_warehouse_build(
     test marts, stopping at the first layer whose tests fail.
 
     Later layers of a stopped run are neither built nor written. A manifest mismatch stops the job
-    after loading and returns no rows. The result is the union of the test rows of every layer
+    after loading and returns no rows; without a manifest there are no counts to compare. The result is the union of the test rows of every layer
     tested (6, 17 or 45 rows). Each table is replaced in full, so a rerun after a stop or crash
     yields the same tables and report.
     """
     empty = spark.createDataFrame([], "layer string, table_name string, column_name string, test string, failures bigint, status string")
     if manifest is None:
-        manifest = {t: csv_text_ingest_count(spark, files[t]) for t in RAW_TABLE_NAMES if t in files}
-    try:
-        manifest_load(spark, files, manifest, store)
-    except ManifestMismatch:
-        return empty
+        manifest = store.write_all({t: csv_text_ingest(spark, files[t]) for t in RAW_TABLE_NAMES if t in files}, "raw")
+    else:
+        try:
+            manifest_load(spark, files, manifest, store)
+        except ManifestMismatch:
+            return empty
     raw = read_layer(store, "raw", manifest)
     reports = [raw_layer_tests(spark, raw).cache()]
     if any_failed(reports[-1]):
@@ -204,10 +205,6 @@ def gated_warehouse_build(
     return _union(reports)
 
 
-def csv_text_ingest_count(spark: SparkSession, path: str) -> int:
-    return csv_text_ingest(spark, path).count()
-
-
 def _union(reports: list[DataFrame]) -> DataFrame:
     result = reports[0]
     for r in reports[1:]:

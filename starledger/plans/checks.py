@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,19 +221,12 @@ FACT_REFERENCES = (
 def fact_orphan_keys(marts: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-NULL foreign key has no row in its dimension (catches dimensions
     changed after the fact was built)."""
-    fact = marts["fact_transaction"]
-    parts = []
-    for column, dim, field in FACT_REFERENCES:
-        orphans = sized_join(
-            fact.where(F.col(column).isNotNull()).select("transaction_id", column),
-            marts[dim].select(F.col(field).alias(column)), column, "left_anti",
-        )
-        parts.append(orphans.select("transaction_id", F.lit(column).alias("column_name"),
-                                    F.col(column).cast("string").alias("key_value")))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return ordered_result(result, ["transaction_id", "column_name"])
+    # All keys of a row are looked up in one join, so the fact is built once.
+    references = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key_value")) for c, _, _ in FACT_REFERENCES])
+    used = marts["fact_transaction"].select("transaction_id", F.explode(references).alias("key")).select("transaction_id", "key.*").where("key_value IS NOT NULL")
+    known = [marts[dim].select(F.lit(c).alias("column_name"), F.col(field).cast("string").alias("key_value")) for c, dim, field in FACT_REFERENCES]
+    orphans = sized_join(used, reduce(DataFrame.unionByName, known), ["column_name", "key_value"], "left_anti")
+    return ordered_result(orphans.select("transaction_id", "column_name", "key_value"), ["transaction_id", "column_name"])
 
 
 def district_unknown_statistics(stg_district: DataFrame, allowed_districts=ALLOWED_UNKNOWN_1995_DISTRICTS) -> DataFrame:
