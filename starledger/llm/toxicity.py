@@ -1,8 +1,10 @@
 """Scores the toxicity of texts by a lexicon that also matches misspelled words.
 
-The lexicon, learned from labelled texts, holds words and word stems in a trie. The automaton of all
-words within one edit of an entry is the trie intersected with Levenshtein automata; its states are
-worked out when a word first reaches them. The words around each match tell quotation from abuse.
+The lexicon, learned from labelled texts, holds words and word stems in a trie. Each weighs as much as
+it is commoner in toxic texts than in clean ones, so a clean text that quotes an insult, or a wrong
+label, lowers a weight but removes no term. The automaton of all words within one edit of an entry is
+the trie intersected with Levenshtein automata; its states are worked out when a word first reaches
+them. The words around each match tell quotation from abuse.
 """
 
 from __future__ import annotations
@@ -31,16 +33,23 @@ SHORTEST_FUZZY = 5
 STEM_LETTERS = (4, 5, 6, 7)
 EXACT, MISSPELLED = 1.0, 0.7
 MOST_KNOWN = 500_000
+LEAST_TEXTS = 5
+LEAST_RATIO = 4.0
+LEAST_EVIDENCE = 10.0
 
 
 class FuzzyLexicon(dict):
-    """Maps a word to how well it matches the lexicon: exactly or by stem, misspelled, or not (0)."""
+    """Maps a word to the weight of its match: in full if exact or by stem, less if misspelled, or 0 for none.
+
+    ``words`` and ``stems`` may map entries to weights; without these each weighs 1.
+    """
 
     def __init__(self, words: Iterable[str], stems: Iterable[str], innocent: Iterable[str] = ()):
         super().__init__()
         self.innocent = frozenset(innocent)
         self.children: list[dict[str, int]] = [{}]
         self.ends: list[str] = [""]
+        self.weights: dict[int, float] = {}
         for kind, entries in (("word", words), ("stem", stems)):
             for entry in entries:
                 node = 0
@@ -51,6 +60,7 @@ class FuzzyLexicon(dict):
                         self.ends.append("")
                     node = self.children[node][letter]
                 self.ends[node] = kind if kind == "stem" or len(entry) < SHORTEST_FUZZY else "long word"
+                self.weights[node] = entries[entry] if isinstance(entries, dict) else 1.0
         self.moves: dict[tuple[frozenset, str], frozenset] = {}
         self.start = self._skipping({(0, 0, "")})
 
@@ -80,6 +90,17 @@ class FuzzyLexicon(dict):
                             after.add((self.children[child][letter], 1, other))
         return self._skipping(after)
 
+    def has(self, word: str) -> bool:
+        """Whether ``word`` is an entry or begins with a stem."""
+        node = 0
+        for letter in word:
+            if self.ends[node] == "stem" or letter not in self.children[node]:
+                break
+            node = self.children[node][letter]
+        else:
+            return bool(self.ends[node])
+        return self.ends[node] == "stem"
+
     def __missing__(self, word: str) -> float:
         if len(self) >= MOST_KNOWN or len(self.moves) >= MOST_KNOWN:
             self.clear()
@@ -92,11 +113,10 @@ class FuzzyLexicon(dict):
             state = following
             if not state:
                 break
-        reached = {(self.ends[node], edits) for node, edits, due in state if not due}
-        if any(end and not edits for end, edits in reached):
-            match = EXACT
-        else:
-            match = MISSPELLED if ("long word", 1) in reached and word not in self.innocent else 0.0
+        ended = [(node, edits) for node, edits, due in state if not due and self.ends[node]]
+        match = EXACT * max((self.weights[node] for node, edits in ended if not edits), default=0.0)
+        if not match and word not in self.innocent:
+            match = MISSPELLED * max((self.weights[node] for node, edits in ended if edits and self.ends[node] == "long word"), default=0.0)
         self[word] = match
         return match
 
@@ -122,8 +142,8 @@ def likeness_id(text: str) -> int:
 
 @dataclass
 class ToxicityModel:
-    words: list[str] = field(default_factory=list)
-    stems: list[str] = field(default_factory=list)
+    words: dict[str, float] = field(default_factory=dict)
+    stems: dict[str, float] = field(default_factory=dict)
     innocent: list[str] = field(default_factory=list)
     weights: tuple[float, float, float] = (3.0, 1.0, -3.0)
 
@@ -135,66 +155,85 @@ class ToxicityModel:
         return float(1.0 / (1.0 + np.exp(-np.clip(margin, -30, 30))))
 
 
-def choose_terms(marked: dict[str, frozenset[int]], as_common: float = 0.25) -> list[str]:
-    """Terms that explain the toxic texts: each next covers most texts that none does yet.
+def log_ratio(toxic: int, clean: int, toxic_texts: int, clean_texts: int) -> float:
+    """The smoothed logarithm of how much commoner a term is in toxic texts than in clean ones."""
+    return float(np.log((toxic + 0.5) / (toxic_texts + 1)) - np.log((clean + 0.5) / (clean_texts + 1)))
+
+
+def surprise(toxic: int, clean: int, share: float) -> float:
+    """How unlikely, as a logarithm, a term's texts are by chance if ``share`` of all texts is toxic."""
+    own = toxic / (toxic + clean)
+    return float(toxic * np.log(own / share) + (clean * np.log((1 - own) / (1 - share)) if clean else 0.0))
 
-    ``marked`` has the toxic texts of each term that clean texts lack. Terms nearly as common as the
-    commonest chosen one are added, as they are often found beside it. Of equals a whole word goes
-    before a stem (which ends in ``*``), and a longer stem before a shorter one.
+
+def choose_terms(counts: dict[str, tuple[int, int]], toxic_texts: int, clean_texts: int) -> dict[str, float]:
+    """The weights of terms that are commoner in toxic texts; ``counts`` has each term's toxic and clean texts.
+
+    The terms with most evidence come first; of equals a whole word goes before a stem (which ends in
+    ``*``), and a longer stem before a shorter one. A term that a chosen stem covers, or a stem of a chosen
+    term, adds nothing.
     """
-    open_texts, chosen = frozenset().union(*marked.values()), []
-    rarest = max(3, 0.05 * len(open_texts))  # rarer terms are toxic by chance
-    left = dict(marked)
-    while left:
-        best = max(left, key=lambda t: (len(left[t] & open_texts), not t.endswith("*"), len(t), t))
-        gain = left.pop(best) & open_texts
-        if len(gain) < rarest:
-            break
-        open_texts -= gain
-        chosen.append(best)
-    most = max((len(marked[t]) for t in chosen), default=0)
-    stems = tuple(t[:-1] for t in chosen if t.endswith("*"))
-    return chosen + [t for t, texts in marked.items() if t not in chosen and not t.endswith("*") and len(texts) >= max(rarest, as_common * most) and not t.startswith(stems or ("*",))]
+    weights = {t: log_ratio(*n, toxic_texts, clean_texts) for t, n in counts.items() if n[0] >= LEAST_TEXTS}
+    sure = {t: surprise(*counts[t], toxic_texts / (toxic_texts + clean_texts)) for t, weight in weights.items() if weight >= np.log(LEAST_RATIO)}
+    chosen: dict[str, float] = {}
+    begun: set[str] = set()
+    for term in sorted((t for t in sure if sure[t] >= LEAST_EVIDENCE), key=lambda t: (-sure[t], t.endswith("*"), -len(t), t)):
+        letters = term.rstrip("*")
+        starts = {letters[:n] for n in range(1, len(letters) + 1)}
+        if not any(f"{start}*" in chosen for start in starts) and not (term.endswith("*") and letters in begun):
+            chosen[term] = weights[term]
+            begun |= starts
+    return chosen
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_rows: int = MOST_ROWS) -> ToxicityModel:
     """Learns the lexicon and the weights from at most about ``most_rows`` labelled rows.
 
-    A group of near copies counts as one text. Terms of clean texts never enter the lexicon, and their words are never taken for misspellings.
-    Without toxic rows the lexicon is empty and every text scores low.
+    Near copies with the same label count as one text when terms are chosen. Words of clean texts are not taken for
+    misspellings, unless toxic texts have them more often. Without toxic rows the lexicon is empty and every text scores low.
     """
 
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_blocks(batches, "text"):
+            ids = pa.array([likeness_id(text) for text in batch.column("text").to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, batch.column("label"), batch.column("text")], ["text_id", "label", "text"])
+
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_blocks(batches, "text"):
             found = []
             for text in batch.column("text").to_pylist():
                 words = {w for w in TOKENS.findall(text.lower()) if len(w) > 2}
-                found.append([*words, *{f"{w[:n]}*" for w in words for n in STEM_LETTERS if len(w) > n}])
-            ids = pa.array([likeness_id(text) for text in batch.column("text").to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, batch.column("label"), pa.array(found, pa.list_(pa.string()))], ["text_id", "label", "terms"])
+                found.append(["", *words, *{f"{w[:n]}*" for w in words for n in STEM_LETTERS if len(w) > n}])  # "" counts the texts
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.string()))], ["label", "terms"])
 
     sample = fitting_rows(docs, labels, label, most_rows)
-    spread = sample.mapInArrow(terms, "text_id long, label int, terms array<string>").select("text_id", "label", F.explode("terms").alias("term"))
+    texts = sample.mapInArrow(named, "text_id long, label int, text string").groupBy("text_id", "label").agg(F.min("text").alias("text"))
+    spread = texts.select("text", "label").mapInArrow(terms, "label int, terms array<string>").select("label", F.explode("terms").alias("term"))
+    by_term = spread.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     # The sample bounds what is gathered here.
-    by_term = spread.groupBy("term").agg(F.max(1 - F.col("label")).alias("clean"), F.collect_set(F.when(F.col("label") == 1, F.col("text_id"))).alias("texts"))
-    marked = {r["term"]: frozenset(r["texts"]) for r in by_term.filter("clean = 0 and size(texts) >= 3").select("term", "texts").collect()}
-    chosen = choose_terms(marked)
-    model = ToxicityModel([t for t in chosen if t[-1] != "*"], [t[:-1] for t in chosen if t[-1] == "*"])
+    counts = {r["term"]: (r["toxic"], r["clean"]) for r in by_term.filter((F.col("toxic") >= LEAST_TEXTS) | (F.col("term") == "")).collect()}
+    chosen = choose_terms(counts, *counts.pop("", (0, 0)))
+    model = ToxicityModel({t: w for t, w in chosen.items() if t[-1] != "*"}, {t[:-1]: w for t, w in chosen.items() if t[-1] == "*"})
+
+    def misspelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = model.lexicon()
+        for batch in small_blocks(batches, "text"):
+            near = [[w for w in set(TOKENS.findall(text.lower())) if lexicon[w] and not lexicon.has(w)] for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(near, pa.list_(pa.string()))], ["label", "near"])
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = model.lexicon()
         for batch in small_blocks(batches, "text"):
-            for text, known in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
-                near = [] if known else sorted({w for w in TOKENS.findall(text.lower()) if lexicon[w] == MISSPELLED})
-                yield pa.RecordBatch.from_pylist([{"label": known, "near": near, "found": evidence(text, lexicon)}], schema)
-
-    schema = pa.schema([("label", pa.int32()), ("near", pa.list_(pa.string())), ("found", pa.list_(pa.float64()))])
-    rows = sample.mapInArrow(matched, "label int, near array<string>, found array<double>").collect()
-    model.innocent = sorted(Counter(w for r in rows for w in r["near"]))
-    known = np.array([r["label"] for r in rows])
-    if len(set(known)) == 2:
-        found = np.array([r["found"] if not r["near"] else [0.0, 0.0] for r in rows])
-        model.weights = tuple(map(float, logistic_fit(found, known)))
+            found = [evidence(text, lexicon) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.float64()))], ["label", "found"])
+
+    rows = sample.mapInArrow(misspelled, "label int, near array<string>").collect()
+    texts_of = Counter(r["label"] for r in rows)
+    toxic, clean = (Counter(w for r in rows if r["label"] == y for w in r["near"]) for y in (1, 0))
+    model.innocent = sorted(w for w in clean if log_ratio(toxic[w], clean[w], texts_of[1], texts_of[0]) < np.log(LEAST_RATIO))
+    if len(texts_of) == 2:
+        rows = sample.mapInArrow(matched, "label int, found array<double>").collect()
+        model.weights = tuple(map(float, logistic_fit(np.array([r["found"] for r in rows]), np.array([r["label"] for r in rows]))))
     return model
 
 

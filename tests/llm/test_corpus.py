@@ -87,6 +87,17 @@ def test_classifiers_learn_from_labels(spark):
     assert toxic[999] < 0.3 and 0 <= good[999] <= 1
 
 
+def test_rare_insults_count_although_a_clean_text_quotes_them(spark):
+    # Made-up insults: "zorvath" stands in 12 of 312 toxic texts, and one clean text quotes both.
+    draw = random.Random(3)
+    insults = ["gribble"] * 300 + ["zorvath"] * 12 + ["", "gribble zorvath"] + [""] * 1200
+    rows = [(i, " ".join("".join(draw.choices("aeimnorst", k=3)) for _ in range(30)) + f" {word}") for i, word in enumerate(insults)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 312)) for i, _ in rows], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table, toxicity.fit_toxicity(table, labels)).collect()}
+    assert all((scores[i] > 0.3) == (i < 312) for i, _ in rows if i != 313)
+
+
 def test_license_places(spark):
     texts = ["The MIT license, the\nApache License! mit-license", "permit license", None, "Licensed under the GNU General Public License, version 3.", "mit licenses"]
     rows = license_rules.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
