@@ -1,7 +1,7 @@
 """Finds licence notices with ordered signature rules.
 
 A text is first reduced to its words in lower case. A rule is a regular expression over words, tried
-only where its keyword occurs. Rules come in order of precision: identifiers, then grants, then plain
+only where its keyword and words of its form occur, which every match holds. Rules come in order of precision: identifiers, then grants, then plain
 names. A finding that lies within one of a longer or, at equal length, an earlier rule is dropped.
 """
 
@@ -14,7 +14,8 @@ from starledger.llm.tables import id_and_text, read_table
 
 # Label, keyword, and the licence's name as a regular expression over words.
 NAMES = """
-mit | mit | (?:the )?(?:mit|expat)(?: x11)?
+mit | mit | (?:the )?mit(?: x11)?
+mit | expat | (?:the )?expat(?: x11)?
 mit-0 | mit | mit (?:0|no attribution)
 apache-1.1 | apache | apache(?: software)?(?: license)?(?: version)? v?1 1
 apache-2.0 | apache | apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?
@@ -23,7 +24,7 @@ gpl-2.0 | general | (?:gnu )?general public license(?: version)? v?2(?: 0)?
 gpl-3.0 | general | (?:gnu )?general public license(?: version)? v?3(?: 0)?
 gpl-2.0 | gpl | (?:gnu )?gpl(?: version)? ?v?2(?: 0)?
 gpl-3.0 | gpl | (?:gnu )?gpl(?: version)? ?v?3(?: 0)?
-lgpl-2.0 | lesser | (?:gnu )?(?:lesser|library) general public license(?: version)? v?2(?: 0)?
+lgpl-2.0 | general | (?:gnu )?(?:lesser|library) general public license(?: version)? v?2(?: 0)?
 lgpl-2.1 | lesser | (?:gnu )?lesser general public license(?: version)? v?2 1
 lgpl-3.0 | lesser | (?:gnu )?lesser general public license(?: version)? v?3(?: 0)?
 lgpl-2.1 | lgpl | (?:gnu )?lgpl(?: version)? ?v?2 1
@@ -35,7 +36,7 @@ bsd-1-clause | bsd | bsd(?: 1| one) clause
 bsd-2-clause | bsd | (?:simplified bsd|freebsd|bsd(?: 2| two) clause|(?:2|two) clause bsd)
 bsd-3-clause | bsd | (?:new bsd|modified bsd|revised bsd|bsd(?: 3| three) clause|(?:3|three) clause bsd)
 bsd-4-clause | bsd | (?:original bsd|bsd(?: 4| four) clause|(?:4|four) clause bsd)
-bsd-0-clause | 0bsd | (?:0bsd|zero clause bsd)
+bsd-0-clause | bsd | (?:0bsd|zero clause bsd)
 mpl-1.1 | mozilla | mozilla public license(?: version)? v?1 1
 mpl-2.0 | mozilla | mozilla public license(?: version)?(?: v?2)?(?: 0)?
 mpl-2.0 | mpl | mpl(?: version)? v?2(?: 0)?
@@ -85,12 +86,12 @@ cc-by-nd-4.0 | creative | creative commons attribution no ?deriv(?:ative)?s(?: 4
 proprietary | proprietary | proprietary(?: and confidential)?
 """
 
-# Precision, and the words around a name; rules are tried in this order.
+# Precision, words of which every match holds one, and the words around a name; rules are tried in this order.
 FORMS = [
-    (1.0, "spdx license identifier {name}(?: only| or later)?"),
-    (0.95, "(?:dual |re)?(?:licen[cs]ed|released|distributed|available|provided|published) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
-    (0.9, "(?:subject to|governed by|covered by|according to) (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
-    (0.7, "{name} licen[cs]e"),
+    (1.0, ["identifier"], "spdx license identifier {name}(?: only| or later)?"),
+    (0.95, [" under "], "(?:dual |re)?(?:licen[cs]ed|released|distributed|available|provided|published) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
+    (0.9, ["subject to", "governed by", "covered by", "according to"], "(?:subject to|governed by|covered by|according to) (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
+    (0.7, ["licen"], "{name} licen[cs]e"),
 ]
 
 # Notices without a name of their own: label, keyword, precision, words.
@@ -105,14 +106,12 @@ licence-notice | licensed | 0.3 | licensed under
 # Phrases that are reported wherever they stand, whatever other rules find.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-HINTS = ["licen", "copyright", "public domain", "rights reserved", "hereby granted", "warranty", "released under"]
 
-
-def signature_rules() -> list[tuple[str, str, float, str]]:
-    """Label, keyword, precision and expression of every rule, in order."""
+def signature_rules() -> list[tuple[str, str, list[str], float, str]]:
+    """Label, keyword, words of the form, precision and expression of every rule, in order."""
     split = lambda table: [[x.strip() for x in line.split(" | ")] for line in table.strip().splitlines()]
-    named = [(label, keyword, precision, form.format(name=f"(?:{name})")) for precision, form in FORMS for label, keyword, name in split(NAMES)]
-    return named + [(label, keyword, float(precision), words) for label, keyword, precision, words in split(NOTICES)]
+    named = [(label, keyword, around, precision, form.format(name=f"(?:{name})")) for precision, around, form in FORMS for label, keyword, name in split(NAMES)]
+    return named + [(label, keyword, [keyword], float(precision), words) for label, keyword, precision, words in split(NOTICES)]
 
 
 def _quoted(text: str) -> str:
@@ -143,21 +142,20 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     words, an empty or a null one has no places. Repeated rows are scanned each.
     """
     rules = ", ".join(
-        f"struct({_quoted(keyword)} as keyword, {_quoted(f' {words}(?= )')} as words, {_quoted(label)} as label, {precision}D as precision, {i} as rule)"
-        for i, (label, keyword, precision, words) in enumerate(signature_rules())
+        f"struct({_quoted(keyword)} as keyword, array({', '.join(map(_quoted, around))}) as around, {_quoted(f' {words}(?= )')} as words, {_quoted(label)} as label, {precision}D as precision, {i} as rule)"
+        for i, (label, keyword, around, precision, words) in enumerate(signature_rules())
     )
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     words = F.trim(F.regexp_replace(F.translate("text", upper, lower), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
     docs = id_and_text(docs).select("doc_id", F.when(words == "", "").otherwise(F.concat(F.lit(" "), words, F.lit(" "))).alias("_words"))
     phrases = [_places(_quoted(f" {phrase}(?= )"), f"'{label}' as label, 1D as precision, -1 as rule") for phrase, label in PHRASES.items()]
     found = _places("r.words", "r.label as label, r.precision as precision, r.rule as rule")
-    hinted = " or ".join(f"contains(_words, '{hint}')" for hint in HINTS)
     none = "cast(array() as array<struct<first: int, last: int, label: string, precision: double, rule: int>>)"
     docs = docs.select(
         "doc_id",
         F.expr(f"cast(greatest({_word_count('_words')} - 1, 0) as long)").alias("n_words"),
         F.expr(f"if(contains(_words, ' license '), concat({', '.join(phrases)}), {none})").alias("base"),
-        F.expr(f"if({hinted}, flatten(transform(filter(array({rules}), r -> contains(_words, r.keyword)), r -> {found})), {none})").alias("_found"),
+        F.expr(f"flatten(transform(filter(array({rules}), r -> contains(_words, r.keyword) and exists(r.around, x -> contains(_words, x))), r -> {found}))").alias("_found"),
     )
     # From the left, longest first: a finding lies within an earlier one if that reached as far.
     outermost = f"""aggregate(

@@ -106,6 +106,15 @@ def test_license_places(spark):
     assert [p["label"] for p in rows[3]["findings"]] == ["gpl-3.0"]
 
 
+def test_license_notices_without_the_word_license(spark):
+    notices = {
+        "This work is available under CC BY 4.0": "cc-by-4.0", "distributed under the terms of the GPL v2": "gpl-2.0", "governed by the GPL v3": "gpl-3.0",
+        "provided under the Expat terms": "mit", "covered by the zero clause BSD": "bsd-0-clause", "subject to the GNU Library General Public License v2": "lgpl-2.0",
+    }
+    rows = license_rules.scan_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[p["label"] for p in r["findings"]] for r in rows] == [[label] for label in notices.values()]
+
+
 def test_near_copies_equal_brute_force(spark):
     draw = random.Random(6)
     texts = [LONG.split() for _ in range(40)]
