@@ -1,11 +1,8 @@
 """Fingerprints of documents that follow their edit distance: order MinHash.
 
 Words are grouped into overlapping runs, and repeated runs are numbered, so that each is distinct.
-For each of several hash functions the least few runs are chosen, put back into text order, and
+For each of several hash functions the least few of all runs are chosen, put back into text order, and
 hashed together. Two texts agree on such a value if they share the chosen runs in the same order.
-
-A fixed number of distinct runs with the least hashes stands for the whole text in all functions, so
-that the work of each is bounded however long a text is; all of their repetitions are numbered.
 """
 
 from __future__ import annotations
@@ -16,7 +13,6 @@ from pyspark.sql import functions as F
 from starledger.llm.tables import id_and_text, read_table
 
 RUN = 2
-KEPT = 48
 FUNCTIONS = 32
 CHOSEN = 2
 
@@ -28,7 +24,7 @@ def _bound(steps: dict[str, str], result: str) -> str:
     return result
 
 
-def fingerprint(text: str, run: int = RUN, kept: int = KEPT, functions: int = FUNCTIONS, chosen: int = CHOSEN) -> Column:
+def fingerprint(text: str, run: int = RUN, functions: int = FUNCTIONS, chosen: int = CHOSEN) -> Column:
     """The fingerprint of the column ``text``: an array of ``functions`` integers.
 
     Texts with fewer than ``run`` words have one run, the whole text; equal texts have equal
@@ -38,18 +34,22 @@ def fingerprint(text: str, run: int = RUN, kept: int = KEPT, functions: int = FU
     steps = {
         "words": f"split(coalesce({text}, ''), '[\\\\s]+')",
         "runs": f"if(size(words) < {run}, array(xxhash64(words)), transform(sequence(0, size(words) - {run}), i -> xxhash64({next_words})))",
-        "most": f"element_at(slice(sort_array(array_distinct(runs)), 1, {kept}), -1)",
-        "least": "sort_array(filter(transform(runs, (x, i) -> struct(x as run, i as at)), r -> r.run <= most))",
-        "starts": "filter(sequence(0, size(least) - 1), i -> i = 0 or least[i].run != least[greatest(i - 1, 0)].run)",
+        "sorted": "sort_array(transform(runs, (x, i) -> struct(x as run, i as at)))",
+        "starts": "filter(sequence(0, size(sorted) - 1), i -> i = 0 or sorted[i].run != sorted[greatest(i - 1, 0)].run)",
         "numbered": """flatten(transform(starts, (start, k) -> transform(
-            slice(least, start + 1, coalesce(get(starts, k + 1), size(least)) - start),
+            slice(sorted, start + 1, coalesce(get(starts, k + 1), size(sorted)) - start),
             (r, nth) -> struct(r.at as at, xxhash64(r.run, nth) as name))))""",
         "names": "sort_array(numbered).name",  # in text order
     }
-    # A name's place is the low half of the number that ranks it, so that plain numbers are sorted.
-    ranked = f"slice(sort_array(transform(names, (x, i) -> hash(x, f) * 4294967296L + i)), 1, {chosen})"
-    in_order = f"sort_array(transform({ranked}, x -> x & 4294967295L))"
-    return F.expr(_bound(steps, f"transform(sequence(1, {functions}), f -> hash(transform({in_order}, i -> names[int(i)])))"))
+    # Hashes are spread evenly, so about 16 of any number of runs lie below the bound; where too few do, all are ranked.
+    steps["bound"] = "if(size(names) <= 32, 9223372036854775807L, -9223372036854775808L + bigint(16 * 18446744073709551616D / size(names)))"
+    picks = {
+        "low": "filter(names, x -> xxhash64(x, f) < bound)",
+        "ranked": f"if(size(low) < {chosen}, names, low)",
+        "last": f"element_at(slice(sort_array(transform(ranked, x -> xxhash64(x, f))), 1, {chosen}), -1)",
+    }
+    picked = _bound(picks, "hash(filter(ranked, x -> xxhash64(x, f) <= last))")  # in text order
+    return F.expr(_bound(steps, f"transform(sequence(1, {functions}), f -> {picked})"))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -158,6 +158,14 @@ def test_fingerprints_follow_order_and_repetition(spark):
     assert prints[5] != prints[6]
 
 
+def test_repeated_lines_weigh_as_much_as_their_share(spark):
+    # Made-up text: half of it is one line that repeats, which the second text replaces by another.
+    single = " ".join(f"word{i}" for i in range(3000))
+    texts = [f"{single} {line * 1500}" for line in ("same again ", "other line ")]
+    prints = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(order_minhash.fingerprint("text", functions=64)).collect()]
+    assert sum(a == b for a, b in zip(*prints, strict=True)) < 32
+
+
 def test_each_document_meets_the_next(spark):
     rows = [(5000, "c"), (1, "a"), (2, "b"), (None, "n")]
     found = order_minhash.with_next_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
