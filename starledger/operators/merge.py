@@ -19,13 +19,15 @@ def upsert(existing: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> Dat
     The existing rows whose key is delivered again are removed with an anti join against the
     distinct delivered keys (broadcast while small, otherwise a shuffle with hot keys split off),
     then the delivery is appended. A key that is delivered more than once keeps one version, that
-    with the greatest values from left to right.
+    with the greatest values from left to right. Delivered rows with a null in their key match nothing
+    and are all appended.
     """
     keys = list(keys)
     rest = [c for c in existing.columns if c not in keys]
-    delivery = delivery.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_last")).select(*keys, "_last.*")
-    kept = sized_join(existing, delivery.select(*keys), keys, "left_anti").select(*existing.columns)
-    return kept.unionByName(delivery.select(*existing.columns))
+    known = F.expr(" and ".join(f"`{k}` is not null" for k in keys))
+    settled = delivery.where(known).groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_last")).select(*keys, "_last.*")
+    kept = sized_join(existing, settled.select(*keys), keys, "left_anti").select(*existing.columns)
+    return kept.unionByName(settled.select(*existing.columns)).unionByName(delivery.where(~known).select(*existing.columns))
 
 
 def replace_table_with(spark: SparkSession, df: DataFrame, path: str) -> int:

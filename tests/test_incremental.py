@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from starledger.operators.merge import upsert
 from starledger.plans.analyses import net_flow_by_year
 from starledger.plans.ledger import star_from_source
 from starledger.plans.marts import dim_account
@@ -71,3 +72,10 @@ def test_streamed_fact_and_yearly_flow_equal_batch_and_survive_restart(spark, da
     yearly, yearly_ckpt = str(tmp_path / "yearly"), str(tmp_path / "yearly_ckpt")
     start_yearly_flow(raw_trans_stream(spark, landing, 2), star, yearly, yearly_ckpt).awaitTermination()
     assert normalized(spark.read.parquet(yearly).collect()) == normalized(net_flow_by_year(star).collect())
+
+
+def test_delivered_rows_without_a_key_all_stay(spark):
+    existing = spark.createDataFrame([(1, "old"), (None, "first")], "id long, value string")
+    delivery = spark.createDataFrame([(1, "new"), (None, "second"), (None, "third")], "id long, value string")
+    found = sorted(r["value"] for r in upsert(existing, delivery, ["id"]).collect())
+    assert found == ["first", "new", "second", "third"]
