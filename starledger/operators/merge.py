@@ -1,15 +1,13 @@
-"""Upserts by key without history (type-1), and replacing a table with a frame derived from it."""
+"""Upserts by key without history (type-1)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.operators.joins import sized_join
-from starledger.session import checkpoint_root
-from starledger.sources.layers import overwrite_table
 
 
 def upsert(existing: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,14 +27,3 @@ def upsert(existing: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> Dat
     kept = sized_join(existing, settled.select(*keys), keys, "left_anti").select(*existing.columns)
     return kept.unionByName(settled.select(*existing.columns)).unionByName(delivery.where(~known).select(*existing.columns))
 
-
-def replace_table_with(spark: SparkSession, df: DataFrame, path: str) -> int:
-    """Overwrite the table at ``path`` with ``df`` even when ``df`` reads that same table.
-
-    The result is first checkpointed to the shared checkpoint folder (``spark.checkpoint.dir``),
-    which cuts its lineage to ``path``; then the table is replaced from the checkpoint. Returns the
-    rows written.
-    """
-    checkpoint_root(spark)
-    frozen = df.checkpoint(eager=True)
-    return overwrite_table(frozen, path)

@@ -21,10 +21,11 @@ def _debit() -> Column:
     return F.col("signed_amount") < 0
 
 
-def calendar_facts(star: Star, columns: list[str]) -> DataFrame:
-    """Fact rows with a calendar match, carrying the requested calendar columns; rows dated
-    outside the calendar (NULL date key) drop out."""
-    return star_join(star.fact_transaction, star.dim_date, "transaction_date_key", "date_key", columns, star.calendar_days)
+def calendar_facts(star: Star, columns: list[str], accounts: bool = False) -> DataFrame:
+    """Fact rows with a calendar match, carrying the requested calendar columns, and the account and
+    district keys if asked for; rows dated outside the calendar (NULL date key) drop out."""
+    facts = star.fact_transaction if accounts else star.flows
+    return star_join(facts, star.dim_date, "transaction_date_key", "date_key", columns, star.calendar_days)
 
 
 def _with_district(facts: DataFrame, star: Star, columns: list[str]) -> DataFrame:
@@ -62,7 +63,7 @@ def weekend_flow_by_year(star: Star) -> DataFrame:
 def net_flow_by_region_year(star: Star) -> DataFrame:
     """Net flow per region of the account's branch district and year; rows without a calendar
     date or without a branch district drop out."""
-    facts = _with_district(calendar_facts(star, ["year"]), star, ["region"])
+    facts = _with_district(calendar_facts(star, ["year"], accounts=True), star, ["region"])
     flows = grouped_flow(facts, ["region", "year"])
     return ordered_result(flows.select("region", "year", "transactions", "net_flow"), ["region", "year"])
 
@@ -86,7 +87,7 @@ def flow_by_transaction_profile(star: Star) -> DataFrame:
         "k_symbol_code", "k_symbol_name", "direction",
     ]
     # Aggregate the fact by its profile key first (a few hundred groups), then label the result.
-    by_key = star.fact_transaction.groupBy("transaction_profile_key").agg(
+    by_key = star.flows.groupBy("transaction_profile_key").agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
         money_sum("amount").alias("amount_total"),
         money_sum("signed_amount").alias("net_flow"),
@@ -103,7 +104,7 @@ def flow_by_transaction_profile(star: Star) -> DataFrame:
 
 def open_year_cohort_flow(star: Star) -> DataFrame:
     """Net flow per account-opening-year cohort and calendar year, with the number of accounts."""
-    facts = _with_account(calendar_facts(star, ["year"]), star, ["account_open_year"])
+    facts = _with_account(calendar_facts(star, ["year"], accounts=True), star, ["account_open_year"])
     flows = facts.groupBy("account_open_year", "year").agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
         money_sum("signed_amount").alias("net_flow"),
@@ -115,7 +116,7 @@ def open_year_cohort_flow(star: Star) -> DataFrame:
 def statement_frequency_flow(star: Star) -> DataFrame:
     """Net flow per statement-frequency label of the account and calendar year ('Unknown' is a
     label like the others)."""
-    facts = _with_account(calendar_facts(star, ["year"]), star, ["statement_frequency_name"])
+    facts = _with_account(calendar_facts(star, ["year"], accounts=True), star, ["statement_frequency_name"])
     flows = grouped_flow(facts, ["statement_frequency_name", "year"])
     return ordered_result(flows, ["statement_frequency_name", "year"])
 
@@ -123,7 +124,7 @@ def statement_frequency_flow(star: Star) -> DataFrame:
 def partner_bank_flow(star: Star) -> DataFrame:
     """Count, gross amount, net flow and distinct partner accounts per partner bank code; rows
     without a partner bank form one group."""
-    flows = star.fact_transaction.groupBy("partner_bank_code").agg(
+    flows = star.flows.groupBy("partner_bank_code").agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
         money_sum("amount").alias("amount_total"),
         money_sum("signed_amount").alias("net_flow"),
@@ -164,7 +165,7 @@ def credit_debit_by_year(star: Star) -> DataFrame:
 
 def total_net_flow(star: Star) -> DataFrame:
     """One row: all fact rows, the total signed amount, and gross money in and out."""
-    return star.fact_transaction.agg(
+    return star.flows.agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
         money_sum("signed_amount").alias("total_signed_amount"),
         money_sum(F.when(_credit(), F.col("amount"))).alias("credit_total"),

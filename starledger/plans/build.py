@@ -8,14 +8,16 @@ observed while writing; only counts and test results reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starledger.operators.joins import DEFAULT_SIZING, JoinSizing
-from starledger.operators.quality import any_failed
+from starledger.operators.quality import DataTest, any_failed, run_tests
 from starledger.plans.checks import (
     ALLOWED_UNKNOWN_1995_DISTRICTS,
     raw_layer_tests,
@@ -33,8 +35,8 @@ from starledger.plans.marts import (
     fact_transaction,
 )
 from starledger.plans.ledger import lookup_tables
-from starledger.plans.staging import stg_account, stg_district, stg_trans
-from starledger.session import new_work_folder
+from starledger.plans.staging import STAGING_VIEWS, stg_account, stg_district, stg_trans
+from starledger.session import checkpoint_root
 from starledger.sources.delimited import csv_text_ingest
 from starledger.sources.layers import LayerStore
 from starledger.sources.lookups import lookup_union
@@ -107,10 +109,25 @@ def staging_build(raw: dict[str, DataFrame], store: LayerStore, layer: str = "st
     return store.spark.createDataFrame([(name, written[name]) for name in models], "model string, rows bigint")
 
 
+STAGED = ("stg_trans", "stg_account", "stg_district")
+
+
+def define_staging(store: LayerStore, layer: str = "staging", raw_layer: str = "raw") -> None:
+    """Define the staging models as views over the raw layer. They store no rows: every job that reads
+    them sees the raw tables as last loaded, and bad text fails that job."""
+    for name, table, query in STAGING_VIEWS:
+        store.define_view(layer, name, query, {table: raw_layer})
+
+
 def read_layer(store: LayerStore, layer: str, names) -> dict[str, DataFrame]:
     return {name: store.read(layer, name) for name in names}
 
 
+def rebuild_marts(store: LayerStore) -> dict[str, int]:
+    """Build the star schema from the store's own staging and seed layers; returns rows by table."""
+    return warehouse_build(read_layer(store, "staging", STAGED), read_layer(store, "seed", LOOKUP_NAMES), store)[1]
+
+
 def warehouse_build(
     staged: dict[str, DataFrame],
     lookups: dict[str, DataFrame],
@@ -157,9 +174,56 @@ def warehouse_build(
     return report, counts
 
 
+def written_and_tested(store: LayerStore, name: str, table: DataFrame, dims: dict[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """Write a table to the marts layer, test it against its dimensions and return it as stored. Failed
+    tests are logged; the table stays written."""
+    store.write(table, "marts", name)
+    stored = store.read("marts", name)
+    for failed in run_tests(store.spark, "marts", {name: stored, **dims}, tests).where("status != 'PASS'").collect():
+        LOG.warning("%s.%s: test %s failed %d times", name, failed["column_name"], failed["test"], failed["failures"])
+    return stored
+
+
 MARTS = ("dim_date", "dim_account", "dim_district", "dim_transaction_profile", "fact_transaction")
 
 
+BUILD_STEPS = (
+    "raw_ingest_manifest", "raw_layer_tests", "lookup_seed_load", "staging_build", "staging_layer_tests", "warehouse_build",
+    "warehouse_layer_tests",
+)
+
+
+def build_steps(
+    spark: SparkSession,
+    files: dict[str, str],
+    lookups: dict[str, DataFrame],
+    store: LayerStore,
+    manifest: dict[str, int] | None = None,
+    allowed_districts=ALLOWED_UNKNOWN_1995_DISTRICTS,
+    sizing: JoinSizing = DEFAULT_SIZING,
+) -> Iterator[tuple[int, DataFrame | None]]:
+    """Take the ``BUILD_STEPS`` one by one; after each, give the rows written and the report of its tests, if any.
+
+    A step begins when the next result is asked for, so whoever stops asking stops the build.
+    """
+    if manifest is None:
+        loaded = store.write_all({t: csv_text_ingest(spark, files[t]) for t in RAW_TABLE_NAMES if t in files}, "raw")
+    else:
+        report = manifest_load(spark, files, manifest, store)
+        loaded = {r["table_name"]: r["actual_rows"] for r in report.collect()}
+    yield sum(loaded.values()), None
+    raw = read_layer(store, "raw", loaded)
+    yield 0, raw_layer_tests(spark, raw).cache()
+    yield sum(store.write_all(dict(lookups), "seed").values()), None
+    yield staging_build(raw, store).agg(F.sum("rows")).first()[0], None
+    staged = read_layer(store, "staging", STAGED)
+    yield 0, staging_layer_tests(spark, staged, allowed_districts).cache()
+    counts = warehouse_build(staged, read_layer(store, "seed", LOOKUP_NAMES), store, sizing=sizing)[1]
+    yield sum(counts.values()), None
+    row_counts = counts | {t: n for t, n in loaded.items() if t == "raw_trans"}
+    yield 0, warehouse_layer_tests(spark, read_layer(store, "marts", MARTS), raw["raw_trans"], row_counts).cache()
+
+
 def gated_warehouse_build(
     spark: SparkSession,
     files: dict[str, str],
@@ -173,35 +237,19 @@ def gated_warehouse_build(
     test marts, stopping at the first layer whose tests fail.
 
     Later layers of a stopped run are neither built nor written. A manifest mismatch stops the job
-    after loading and returns no rows; without a manifest there are no counts to compare. The result is the union of the test rows of every layer
-    tested (6, 17 or 45 rows). Each table is replaced in full, so a rerun after a stop or crash
-    yields the same tables and report.
+    after loading and returns no rows; without a manifest there are no counts to compare. The result
+    is the union of the test rows of every layer tested (6, 17 or 45 rows). Each table is replaced in
+    full, so a rerun after a stop or crash yields the same tables and report.
     """
-    empty = spark.createDataFrame([], "layer string, table_name string, column_name string, test string, failures bigint, status string")
-    if manifest is None:
-        manifest = store.write_all({t: csv_text_ingest(spark, files[t]) for t in RAW_TABLE_NAMES if t in files}, "raw")
-    else:
-        try:
-            manifest_load(spark, files, manifest, store)
-        except ManifestMismatch:
-            return empty
-    raw = read_layer(store, "raw", manifest)
-    reports = [raw_layer_tests(spark, raw).cache()]
-    if any_failed(reports[-1]):
-        return _union(reports)
-    load_seeds(lookups, store)
-    seeds = read_layer(store, "seed", LOOKUP_NAMES)
-    staging_build(raw, store)
-    staged = read_layer(store, "staging", ("stg_trans", "stg_account", "stg_district"))
-    reports.append(staging_layer_tests(spark, staged, allowed_districts).cache())
-    if any_failed(reports[-1]):
-        return _union(reports)
-    _, counts = warehouse_build(staged, seeds, store, sizing=sizing)
-    marts = read_layer(store, "marts", MARTS)
-    row_counts = dict(counts)
-    if "raw_trans" in manifest:
-        row_counts["raw_trans"] = manifest["raw_trans"]
-    reports.append(warehouse_layer_tests(spark, marts, raw["raw_trans"], row_counts).cache())
+    reports = [spark.createDataFrame([], "layer string, table_name string, column_name string, test string, failures bigint, status string")]
+    try:
+        for _, report in build_steps(spark, files, lookups, store, manifest, allowed_districts, sizing):
+            if report is not None:
+                reports.append(report)
+                if any_failed(report):
+                    break
+    except ManifestMismatch as mismatch:
+        LOG.error("stopped after loading: %s", mismatch)
     return _union(reports)
 
 
@@ -214,26 +262,25 @@ def _union(reports: list[DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a source folder
 
-def _store(spark: SparkSession, purpose: str) -> LayerStore:
-    return LayerStore(spark, new_work_folder(spark, purpose))
+def warehouse_store(spark: SparkSession, source_dir: str) -> LayerStore:
+    """The lasting store that belongs to a source folder, under the shared folder of the session."""
+    return LayerStore(spark, f"{checkpoint_root(spark)}/warehouse-{hashlib.md5(source_dir.rstrip('/').encode()).hexdigest()[:12]}")
 
 
 def lookup_seed_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the four lookups of ``source_dir`` to a fresh seed layer and return them unioned."""
-    return load_seeds(lookup_tables(spark, source_dir), _store(spark, "seed-load"))
+    """Write the four lookups of ``source_dir`` to its store's seed layer and return them unioned."""
+    return load_seeds(lookup_tables(spark, source_dir), warehouse_store(spark, source_dir))
 
 
 def staging_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the staging layer from the raw tables of ``source_dir``."""
     raw = {name: read_table(spark, source_dir, name) for name in ("raw_trans", "raw_account", "raw_district")}
-    return staging_build(raw, _store(spark, "staging-build"))
+    return staging_build(raw, warehouse_store(spark, source_dir))
 
 
 def warehouse_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the staging layer and the star schema from ``source_dir`` and write the marts."""
-    store = _store(spark, "warehouse-build")
-    raw = {name: read_table(spark, source_dir, name) for name in ("raw_trans", "raw_account", "raw_district")}
-    staging_build(raw, store)
-    staged = read_layer(store, "staging", ("stg_trans", "stg_account", "stg_district"))
-    report, _ = warehouse_build(staged, lookup_tables(spark, source_dir), store)
+    store = warehouse_store(spark, source_dir)
+    staging_build_job(spark, source_dir)
+    report, _ = warehouse_build(read_layer(store, "staging", STAGED), lookup_tables(spark, source_dir), store)
     return report

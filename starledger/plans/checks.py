@@ -20,8 +20,8 @@ from starledger.operators.quality import (
     run_tests,
     scalar_checks,
 )
-from starledger.plans.ledger import raw_tables, staged_district, star_from_source
-from starledger.plans.marts import Star
+from starledger.plans.ledger import lookup_tables, raw_tables, staged_account, staged_district, staged_trans, star_from_source
+from starledger.plans.marts import dim_account, dim_transaction_profile
 
 # Transaction types the staging layer accepts, account frequency labels, money directions.
 ACCEPTED_TRANSACTION_TYPES = ("CRED", "DEBI", "CASH")
@@ -171,13 +171,13 @@ def fact_null_keys(fact: DataFrame, columns=FACT_NOT_NULL_COLUMNS) -> DataFrame:
     )
 
 
-def unaccepted_code_values(star: Star) -> DataFrame:
+def unaccepted_code_values(stg_trans: DataFrame, dim_account: DataFrame, dim_profile: DataFrame) -> DataFrame:
     """Accepted-values tests: staged types, account frequency labels and profile directions
     outside their lists, one row per offending value with its row count."""
     specs = (
-        ("stg_trans", "transaction_type_code", star.stg_trans, ACCEPTED_TRANSACTION_TYPES),
-        ("dim_account", "statement_frequency_name", star.dim_account, ACCEPTED_FREQUENCY_NAMES),
-        ("dim_transaction_profile", "direction", star.dim_transaction_profile, ACCEPTED_DIRECTIONS),
+        ("stg_trans", "transaction_type_code", stg_trans, ACCEPTED_TRANSACTION_TYPES),
+        ("dim_account", "statement_frequency_name", dim_account, ACCEPTED_FREQUENCY_NAMES),
+        ("dim_transaction_profile", "direction", dim_profile, ACCEPTED_DIRECTIONS),
     )
     parts = [
         check_accepted_values(df, column, values).select(
@@ -290,8 +290,8 @@ def verify_warehouse_checks(spark: SparkSession, marts: dict[str, DataFrame], st
 
 # ---------------------------------------------------------------- jobs over a source folder
 
-def _staged(star: Star) -> dict[str, DataFrame]:
-    return {"stg_trans": star.stg_trans, "stg_account": star.stg_account, "stg_district": star.stg_district}
+def _staged(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {"stg_trans": staged_trans(spark, source_dir), "stg_account": staged_account(spark, source_dir), "stg_district": staged_district(spark, source_dir)}
 
 
 def duplicate_key_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,8 +305,11 @@ def fact_null_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unaccepted_code_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted-values violations over the star built from ``source_dir``."""
-    return unaccepted_code_values(star_from_source(spark, source_dir))
+    """Accepted-values violations in the staged transactions, accounts and profiles of ``source_dir``."""
+    lookups, trans = lookup_tables(spark, source_dir), staged_trans(spark, source_dir)
+    accounts = dim_account(staged_account(spark, source_dir), lookups["lookup_statement_frequency"])
+    codes = (lookups[f"lookup_{name}"] for name in ("transaction_type", "operation", "purpose"))
+    return unaccepted_code_values(trans, accounts, dim_transaction_profile(trans, *codes))
 
 
 def orphan_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,7 +340,7 @@ def raw_layer_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staging_layer_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eleven staging tests over the staging models built from ``source_dir``."""
-    return staging_layer_tests(spark, _staged(star_from_source(spark, source_dir)))
+    return staging_layer_tests(spark, _staged(spark, source_dir))
 
 
 def warehouse_layer_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -353,11 +356,10 @@ def verify_raw_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def verify_staging_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging checks over the models built from ``source_dir``."""
-    star = star_from_source(spark, source_dir)
-    return verify_staging_checks(spark, raw_tables(spark, source_dir), _staged(star))
+    return verify_staging_checks(spark, raw_tables(spark, source_dir), _staged(spark, source_dir))
 
 
 def verify_warehouse_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warehouse checks over the star built from ``source_dir``."""
     star = star_from_source(spark, source_dir)
-    return verify_warehouse_checks(spark, star.tables(), _staged(star), raw_tables(spark, source_dir)["raw_trans"])
+    return verify_warehouse_checks(spark, star.tables(), _staged(spark, source_dir), raw_tables(spark, source_dir)["raw_trans"])

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.joins import DEFAULT_SIZING, JoinSizing
-from starledger.plans.marts import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, Star, build_star
+from starledger.plans.marts import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, Star, build_star, dim_account, dim_date, dim_district
 from starledger.plans.staging import stg_account, stg_district, stg_trans
 from starledger.sources.layers import LayerStore
 from starledger.sources.raw import LOOKUP_NAMES, RAW_TABLE_NAMES, read_named_tables, read_table
@@ -33,6 +33,13 @@ def staged_district(spark: SparkSession, source_dir: str) -> DataFrame:
     return stg_district(read_table(spark, source_dir, "raw_district"))
 
 
+def star_dimensions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The staged accounts and the dimensions that all stars share; reads no transactions."""
+    accounts = staged_account(spark, source_dir)
+    frequency = read_table(spark, source_dir, "lookup_statement_frequency", balance=False)
+    return accounts, {"dim_date": dim_date(spark), "dim_account": dim_account(accounts, frequency), "dim_district": dim_district(staged_district(spark, source_dir))}
+
+
 def star_from_source(
     spark: SparkSession,
     source_dir: str,
@@ -68,9 +75,8 @@ def star_from_store(store: LayerStore, staging_layer: str = "staging", marts_lay
              ("dim_date", "dim_account", "dim_district", "dim_transaction_profile", "fact_transaction")}
     return Star(
         staged["stg_trans"], staged["stg_account"], staged["stg_district"],
-        marts["dim_date"], marts["dim_account"], marts["dim_district"], marts["dim_transaction_profile"],
-        marts["fact_transaction"].select(*FACT_COLUMNS),
+        marts["dim_date"], marts["dim_account"], marts["dim_district"],
+        stored_profiles=marts["dim_transaction_profile"],
+        stored_fact=marts["fact_transaction"].select(*FACT_COLUMNS),
         calendar_days=marts["dim_date"].count(),
-        profile_rows=marts["dim_transaction_profile"].count(),
-        bridge_rows=marts["dim_account"].count(),
     )

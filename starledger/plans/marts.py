@@ -4,8 +4,8 @@ transaction fact with exact signed amounts."""
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,18 +161,27 @@ def fact_transaction(
     )
 
 
-def signed_transactions(stg_trans: DataFrame, dim_profile: DataFrame, profile_rows: int | None = None,
-                        sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
-    """Staged transactions with ``direction`` and ``signed_amount`` exactly as the fact derives
-    them (through the profile of the three codes), one row per staged row."""
-    profiles = dim_profile.select(*PROFILE_CODES, "direction")
-    joined = sized_join(stg_trans, profiles, list(PROFILE_CODES), "left", profile_rows, sizing)
-    return joined.withColumn("signed_amount", signed_measure("amount", "direction"))
+def signed_transactions(stg_trans: DataFrame, type_lookup: DataFrame, sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
+    """Staged transactions with ``direction``, which comes from the type alone, and ``signed_amount``
+    exactly as the fact has them; one row per staged row, read once."""
+    typed = lookup_enrich(stg_trans, type_lookup, "transaction_type_code", {"direction": ("direction", "UNKNOWN")}, sizing=sizing)
+    return typed.withColumn("signed_amount", signed_measure("amount", "direction"))
+
+
+def repeated_ids(stg_account: DataFrame, stg_district: DataFrame) -> bool:
+    """Whether an account or district id occurs twice, so that looking it up would repeat bookings."""
+    ids = stg_account.select(F.lit("account").alias("kind"), F.col("account_id").alias("id")).unionByName(
+        stg_district.select(F.lit("district").alias("kind"), F.col("district_id").alias("id")))
+    return not ids.where("id IS NOT NULL").groupBy("kind", "id").count().where("count > 1").isEmpty()
 
 
 @dataclass
 class Star:
-    """The staged inputs and the star schema built from them."""
+    """The staged inputs and the star schema over them. What a report doesn't ask for isn't built.
+
+    ``stored_fact`` and ``stored_profiles`` are set if the marts have been written before; else both are
+    built from the staged inputs and ``lookups``.
+    """
 
     stg_trans: DataFrame
     stg_account: DataFrame
@@ -180,14 +189,61 @@ class Star:
     dim_date: DataFrame
     dim_account: DataFrame
     dim_district: DataFrame
-    dim_transaction_profile: DataFrame
-    fact_transaction: DataFrame
+    lookups: dict[str, DataFrame] | None = None
+    stored_profiles: DataFrame | None = None
+    stored_fact: DataFrame | None = None
     calendar_days: int | None = None
-    profile_rows: int | None = None
-    bridge_rows: int | None = None
+    sizing: JoinSizing = DEFAULT_SIZING
+
+    @cached_property
+    def dim_transaction_profile(self) -> DataFrame:
+        if self.stored_profiles is not None:
+            return self.stored_profiles
+        checkpoint_root(self.stg_trans.sparkSession)
+        names = ("lookup_transaction_type", "lookup_operation", "lookup_purpose")
+        return dim_transaction_profile(self.stg_trans, *[self.lookups[n] for n in names], self.sizing).checkpoint()
+
+    @cached_property
+    def profile_rows(self) -> int:
+        return self.dim_transaction_profile.count()
+
+    @cached_property
+    def bridge(self) -> DataFrame:
+        """Per account id, the keys of its account and branch district; written once, since its size decides how it is joined."""
+        checkpoint_root(self.stg_trans.sparkSession)
+        return account_bridge(self.stg_account, self.dim_account, self.dim_district).checkpoint()
+
+    @cached_property
+    def bridge_rows(self) -> int:
+        return self.bridge.count()
+
+    @cached_property
+    def fact_transaction(self) -> DataFrame:
+        if self.stored_fact is not None:
+            return self.stored_fact
+        return sized_join(self._dated_flows(), self.bridge, "account_id", "left", self.bridge_rows, self.sizing).select(*FACT_COLUMNS)
+
+    @cached_property
+    def flows(self) -> DataFrame:
+        """The fact without account and district keys, for reports that need neither. It spares the join
+        with the accounts, unless repeated ids make that join repeat bookings."""
+        if self.stored_fact is not None or repeated_ids(self.stg_account, self.stg_district):
+            return self.fact_transaction.drop("account_key", "branch_district_key")
+        return self._dated_flows().drop("account_id")
+
+    def _dated_flows(self) -> DataFrame:
+        """Bookings with the keys that follow from their own columns. The profile dimension holds every
+        combination of codes that occurs, so its key needs no join."""
+        dates = self.dim_date.select(F.col("full_date").alias("transaction_date"), F.col("date_key").alias("transaction_date_key"))
+        dated = sized_join(self.signed_transactions(), dates, "transaction_date", "left", self.calendar_days, self.sizing)
+        keyed = dated.withColumn("transaction_profile_key", surrogate_key(*PROFILE_CODES))
+        return keyed.select("account_id", *[c for c in FACT_COLUMNS if c not in ("account_key", "branch_district_key")])
 
     def signed_transactions(self) -> DataFrame:
-        return signed_transactions(self.stg_trans, self.dim_transaction_profile, self.profile_rows)
+        if self.lookups is not None:
+            return signed_transactions(self.stg_trans, self.lookups["lookup_transaction_type"], self.sizing)
+        types = self.dim_transaction_profile.select(F.col("transaction_type_code").alias("code"), "direction").distinct()
+        return signed_transactions(self.stg_trans, types, self.sizing)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -210,25 +266,12 @@ def build_star(
     sizing: JoinSizing = DEFAULT_SIZING,
 ) -> Star:
     """Lazily compose the dimensions and the fact from staged frames and the four lookups."""
-    d_date = dim_date(spark, calendar_start, calendar_end)
-    d_account = dim_account(stg_account_df, lookups["lookup_statement_frequency"], sizing)
-    d_district = dim_district(stg_district_df)
-    d_profile = dim_transaction_profile(
-        stg_trans_df, lookups["lookup_transaction_type"], lookups["lookup_operation"], lookups["lookup_purpose"], sizing
-    )
-    # The profile dimension and the account bridge are small derived tables whose size decides
-    # the join strategy: write them once, count them, and let the fact read what was written.
-    checkpoint_root(spark)
-    bridge = account_bridge(stg_account_df, d_account, d_district)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        d_profile, bridge = pool.map(lambda table: table.checkpoint(), (d_profile, bridge))
-        profile_count, bridge_count = pool.submit(d_profile.count), pool.submit(bridge.count)
-    days, n_profiles, n_bridge = day_count(calendar_start, calendar_end), profile_count.result(), bridge_count.result()
-    fact = fact_transaction(
-        stg_trans_df, d_date, bridge, d_profile,
-        calendar_rows=days, bridge_rows=n_bridge, profile_rows=n_profiles, sizing=sizing,
-    )
     return Star(
-        stg_trans_df, stg_account_df, stg_district_df, d_date, d_account, d_district, d_profile, fact,
-        calendar_days=days, profile_rows=n_profiles, bridge_rows=n_bridge,
+        stg_trans_df, stg_account_df, stg_district_df,
+        dim_date(spark, calendar_start, calendar_end),
+        dim_account(stg_account_df, lookups["lookup_statement_frequency"], sizing),
+        dim_district(stg_district_df),
+        lookups=lookups,
+        calendar_days=day_count(calendar_start, calendar_end),
+        sizing=sizing,
     )

@@ -1,38 +1,35 @@
 """Incremental loads: merging a later delivery of transactions into the fact, and type-1 updates
-of the account dimension. Both overwrite the stored table in place and equal a full rebuild."""
+of the account dimension. Both replace the stored table and equal a full rebuild."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from starledger.operators.merge import replace_table_with, upsert
-from starledger.plans.marts import FACT_COLUMNS, Star, account_bridge, fact_transaction
+from starledger.operators.merge import upsert
+from starledger.plans.marts import FACT_COLUMNS, Star, fact_transaction
 from starledger.plans.staging import stg_trans
+from starledger.sources.layers import LayerStore
 
 
 def fact_rows(raw_trans: DataFrame, star: Star) -> DataFrame:
     """Fact rows for raw transaction rows, keyed against the star's (fixed) dimensions."""
-    bridge_rows = star.bridge_rows
-    bridge = account_bridge(star.stg_account, star.dim_account, star.dim_district)
     fact = fact_transaction(
-        stg_trans(raw_trans), star.dim_date, bridge, star.dim_transaction_profile,
-        calendar_rows=star.calendar_days, bridge_rows=bridge_rows, profile_rows=star.profile_rows,
+        stg_trans(raw_trans), star.dim_date, star.bridge, star.dim_transaction_profile,
+        calendar_rows=star.calendar_days, bridge_rows=star.bridge_rows, profile_rows=star.profile_rows,
     )
     return fact.select(*FACT_COLUMNS)
 
 
-def merge_fact_delivery(spark: SparkSession, fact_path: str, delivery: DataFrame) -> DataFrame:
+def merge_fact_delivery(store: LayerStore, delivery: DataFrame, layer: str = "marts") -> DataFrame:
     """Merge delivered fact rows into the stored fact by transaction id (an id already present is
     replaced, a new id inserted, nothing deleted), write the result in place of the old table and
     return it as stored."""
-    existing = spark.read.parquet(fact_path)
-    replace_table_with(spark, upsert(existing, delivery, ["transaction_id"]), fact_path)
-    return spark.read.parquet(fact_path)
+    store.write(upsert(store.read(layer, "fact_transaction"), delivery, ["transaction_id"]), layer, "fact_transaction")
+    return store.read(layer, "fact_transaction")
 
 
-def merge_dimension_type1(spark: SparkSession, dim_path: str, changes: DataFrame, key: str) -> DataFrame:
+def merge_dimension_type1(store: LayerStore, name: str, changes: DataFrame, key: str, layer: str = "marts") -> DataFrame:
     """Type-1 merge: changed rows overwrite every attribute of their key, new keys are inserted,
     no row is deleted and no history is kept. Written in place; returns the stored dimension."""
-    existing = spark.read.parquet(dim_path)
-    replace_table_with(spark, upsert(existing, changes, [key]), dim_path)
-    return spark.read.parquet(dim_path)
+    store.write(upsert(store.read(layer, name), changes, [key]), layer, name)
+    return store.read(layer, name)

@@ -2,7 +2,7 @@
 
 from starledger.sources.calendar import date_spine
 from starledger.sources.delimited import csv_text_ingest, write_delimited_text
-from starledger.sources.layers import LayerStore, layer_view, overwrite_table
+from starledger.sources.layers import LayerStore, write_table
 from starledger.sources.lookups import LOOKUP_TABLES, lookup_load, lookup_union
 from starledger.sources.raw import LOOKUP_NAMES, RAW_TABLE_NAMES, read_named_tables, read_table
 
@@ -13,11 +13,10 @@ __all__ = [
     "RAW_TABLE_NAMES",
     "csv_text_ingest",
     "date_spine",
-    "layer_view",
     "lookup_load",
     "lookup_union",
-    "overwrite_table",
     "read_named_tables",
     "read_table",
     "write_delimited_text",
+    "write_table",
 ]

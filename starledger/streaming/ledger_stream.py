@@ -9,11 +9,11 @@ left off and neither loses nor repeats rows. No watermark is set: late bookings
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.operators.aggregates import grouped_flow
-from starledger.plans.marts import FACT_COLUMNS, Star, account_bridge, fact_transaction
+from starledger.operators.joins import star_join
+from starledger.plans.marts import FACT_COLUMNS, Star, fact_transaction
 from starledger.plans.staging import stg_trans
 from starledger.sources.raw import TABLE_COLUMNS, text_schema
 
@@ -29,9 +29,8 @@ def raw_trans_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 def keyed_fact_stream(raw_stream: DataFrame, star: Star) -> DataFrame:
     """Fact rows for a stream of raw transactions; the dimensions are static and broadcast when
     their recorded size allows (stream-static joins)."""
-    bridge = account_bridge(star.stg_account, star.dim_account, star.dim_district)
     fact = fact_transaction(
-        stg_trans(raw_stream), star.dim_date, bridge, star.dim_transaction_profile,
+        stg_trans(raw_stream), star.dim_date, star.bridge, star.dim_transaction_profile,
         calendar_rows=star.calendar_days, bridge_rows=star.bridge_rows, profile_rows=star.profile_rows,
     )
     return fact.select(*FACT_COLUMNS)
@@ -56,10 +55,7 @@ def start_fact_append(
 def yearly_flow_stream(raw_stream: DataFrame, star: Star) -> DataFrame:
     """Running yearly transaction count and net flow over a stream of raw transactions; rows dated
     outside the calendar are not counted. State holds one row per year."""
-    dated = keyed_fact_stream(raw_stream, star).join(
-        F.broadcast(star.dim_date.select(F.col("date_key").alias("transaction_date_key"), "year")),
-        "transaction_date_key",
-    )
+    dated = star_join(keyed_fact_stream(raw_stream, star), star.dim_date, "transaction_date_key", "date_key", ["year"], star.calendar_days)
     return grouped_flow(dated, ["year"])
 
 

@@ -143,8 +143,7 @@ def test_reports_over_written_marts_equal_reports_over_raw(spark, data_root, tmp
         assert normalized(report(stored).collect()) == normalized(report(lazy).collect())
 
 
-def test_lookup_load_keeps_text_codes_and_layer_view_exposes_a_name(spark, tmp_path):
-    from starledger.sources.layers import layer_view
+def test_lookup_load_keeps_text_codes(spark, tmp_path):
     from starledger.sources.lookups import lookup_load, lookup_union
 
     path = tmp_path / "operation.csv"
@@ -155,8 +154,6 @@ def test_lookup_load_keeps_text_codes_and_layer_view_exposes_a_name(spark, tmp_p
     union = lookup_union({"lookup_operation": lookup, "lookup_transaction_type": rows})
     assert union.where("lookup = 'transaction_type'").first()["direction"] == "CREDIT"
     assert union.where("lookup = 'operation'").where("direction IS NOT NULL").count() == 0
-    layer_view(lookup, "operation_codes")
-    assert spark.sql("SELECT count(*) FROM operation_codes WHERE code = 'N/A'").first()[0] == 1
 
 
 def test_month_partitioned_fact_gives_the_same_reports(spark, data_root, tmp_path):
@@ -170,7 +167,7 @@ def test_month_partitioned_fact_gives_the_same_reports(spark, data_root, tmp_pat
     staging_build(raw, store)
     staged = read_layer(store, "staging", ("stg_trans", "stg_account", "stg_district"))
     _, counts = warehouse_build(staged, lookup_tables(spark, folder), store, partition_fact_by_month=True)
-    assert (tmp_path / "wh" / "marts" / "fact_transaction" / "booking_month=199301").exists()
+    assert list((tmp_path / "wh" / "marts" / "fact_transaction").glob("version-*/booking_month=199301"))
     stored = star_from_store(store)
     assert stored.fact_transaction.count() == counts["fact_transaction"]
     assert normalized(net_flow_by_month(stored).collect()) == normalized(net_flow_by_month(star_from_source(spark, folder)).collect())

@@ -10,7 +10,7 @@ from starledger.plans.ledger import star_from_source
 from starledger.plans.marts import dim_account
 from starledger.plans.merges import fact_rows, merge_dimension_type1, merge_fact_delivery
 from starledger.plans.staging import stg_account
-from starledger.sources.layers import overwrite_table
+from starledger.sources.layers import LayerStore
 from starledger.sources.raw import read_table
 from starledger.streaming.ledger_stream import raw_trans_stream, start_fact_append, start_yearly_flow
 from tests.conftest import normalized, table_dir
@@ -29,9 +29,9 @@ def test_fact_merge_with_redelivered_rows_equals_full_build(spark, data_root, tm
     # Re-deliver the first load's last month together with everything after the cut.
     last_month = first.agg(F.max(F.substring("date", 1, 4))).first()[0]
     delivery = raw.where(F.col("_id") >= cut).drop("_id").unionByName(first.where(F.substring("date", 1, 4) == last_month))
-    path = str(tmp_path / "fact")
-    overwrite_table(fact_rows(first, star), path)
-    merged = merge_fact_delivery(spark, path, fact_rows(delivery, star))
+    store = LayerStore(spark, str(tmp_path))
+    store.write(fact_rows(first, star), "marts", "fact_transaction")
+    merged = merge_fact_delivery(store, fact_rows(delivery, star))
     assert merged.groupBy("transaction_id").count().where("count > 1").count() == 0
     full = star.fact_transaction.select(*merged.columns)
     assert normalized(merged.collect()) == normalized(full.collect())
@@ -42,10 +42,10 @@ def test_type1_merge_overwrites_and_inserts(spark, data_root, tmp_path):
     raw = read_table(spark, folder, "raw_account")
     frequency = read_table(spark, folder, "lookup_statement_frequency", balance=False)
     even = raw.where(F.col("account_id").cast("int") % 2 == 0).withColumn("frequency", F.lit(None).cast("string"))
-    path = str(tmp_path / "dim")
-    overwrite_table(dim_account(stg_account(even), frequency), path)
-    assert {r[0] for r in spark.read.parquet(path).select("statement_frequency_name").distinct().collect()} == {"Unknown"}
-    merged = merge_dimension_type1(spark, path, dim_account(stg_account(raw), frequency), "account_id")
+    store = LayerStore(spark, str(tmp_path))
+    store.write(dim_account(stg_account(even), frequency), "marts", "dim_account")
+    assert {r[0] for r in store.read("marts", "dim_account").select("statement_frequency_name").distinct().collect()} == {"Unknown"}
+    merged = merge_dimension_type1(store, "dim_account", dim_account(stg_account(raw), frequency), "account_id")
     assert normalized(merged.collect()) == normalized(dim_account(stg_account(raw), frequency).collect())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import JoinSizing, sized_join
-from starledger.operators.merge import replace_table_with, upsert
+from starledger.operators.merge import upsert
 from starledger.operators.quality import (
     check_accepted_values,
     check_not_null,
@@ -18,6 +18,7 @@ from starledger.operators.quality import (
     check_unique,
 )
 from starledger.operators.running import running_total
+from starledger.sources.layers import LayerStore
 from tests.conftest import normalized
 
 SPLIT = JoinSizing(max_broadcast_rows=0, hot_key_share=0.2, hot_key_min_rows=1)
@@ -65,11 +66,11 @@ def test_upsert_replaces_inserts_and_keeps(spark):
 
 
 def test_replace_table_that_is_read_by_its_replacement(spark, tmp_path):
-    path = str(tmp_path / "t")
-    spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(path)
-    merged = upsert(spark.read.parquet(path), spark.createDataFrame([(1, "z"), (2, "y")], "k int, v string"), ["k"])
-    assert replace_table_with(spark, merged, path) == 2
-    assert normalized(spark.read.parquet(path).collect()) == [(1, "z"), (2, "y")]
+    store = LayerStore(spark, str(tmp_path))
+    store.write(spark.createDataFrame([(1, "a")], "k int, v string"), "marts", "t")
+    merged = upsert(store.read("marts", "t"), spark.createDataFrame([(1, "z"), (2, "y")], "k int, v string"), ["k"])
+    assert store.write(merged, "marts", "t") == 2
+    assert normalized(store.read("marts", "t").collect()) == [(1, "z"), (2, "y")]
 
 
 def test_quality_checks_catch_planted_defects(spark):

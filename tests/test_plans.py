@@ -24,7 +24,7 @@ def test_no_python_evaluation_and_broadcast_dimensions(spark, data_root):
         analyses.net_flow_by_year(star),
         analyses.net_flow_by_region_year(star),
         reconciliation.balance_drift_rows(star),
-        checks.unaccepted_code_values(star),
+        checks.unaccepted_code_values(star.stg_trans, star.dim_account, star.dim_transaction_profile),
     ]
     for df in frames:
         df.collect()
