@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starledger.llm.tables import id_and_text, read_table, small_blocks
 
@@ -28,6 +30,19 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+#: Runs of white space from this length on are left to a slower encoder, as the fast one fails on very long ones.
+LONG_BLANK = 50_000
+BLANKS = re.compile(r"\s{%d}" % LONG_BLANK)
+
+
+@lru_cache(maxsize=2)
+def patient_encoder(path: str) -> Tokenizer:
+    encoder = Tokenizer.from_file(path)
+    encoder.no_truncation()
+    encoder.no_padding()
+    return encoder
+
+
 @lru_cache(maxsize=2)
 def byte_encoder(path: str) -> tiktoken.Encoding:
     """The byte-level BPE stored in a tokenizers file, ready for fast encoding."""
@@ -41,8 +56,12 @@ def byte_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
-    if any(mark in text for mark in encoder.special_tokens_set):
+def encode(path: str, text: str) -> np.ndarray:
+    """The ids of ``text``, and the end of the document."""
+    encoder = byte_encoder(path)
+    if len(text) >= LONG_BLANK and BLANKS.search(text):
+        ids = patient_encoder(path).encode(text, add_special_tokens=False).ids
+    elif any(mark in text for mark in encoder.special_tokens_set):
         ids = encoder.encode(text, allowed_special="all")
     else:
         ids = encoder.encode_ordinary(text)
@@ -118,7 +137,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, most_p
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 36
         block: list[tuple[int | None, np.ndarray]] = []
         held = 0
@@ -146,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, most_p
 
         for batch in small_blocks(batches, "text"):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                block.append((doc_id, encode(encoder, text)))
+                block.append((doc_id, encode(tokenizer, text)))
                 held += len(block[-1][1])
                 if held >= block_tokens:
                     yield placed()

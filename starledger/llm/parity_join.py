@@ -8,7 +8,8 @@ a segment are candidates; the sketches' distance rules most of them out, and the
 The documents of a segment are first compared with two of them only, which joins most groups of copies.
 Segments whose documents are then still apart are compared in full, sketch against sketch in bounded
 blocks, and every pair that may be similar has its texts compared. Each document has up to 32 segments in
-its band, and a link at the threshold leaves one unchanged except about once in 10 million times.
+its band. A link at the threshold between sets of more than 16 shingles leaves none of them unchanged about once
+in 50 million times; smaller sets have further keys, which miss no link.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from starledger.llm.tables import id_and_text, read_table, small_blocks, written
 SHINGLE = 5
 THRESHOLD = 75
 SEGMENTS = 32
+TINY = 16
 SKETCH_BITS = 2048
 NEAREST = 3
 BLOCK = 8000
@@ -74,9 +76,17 @@ def level(size: int) -> int:
 
 
 def segment_keys(found: np.ndarray, threshold: int = THRESHOLD) -> list[int]:
-    """The sketch's segments in the bands of the document and of the smallest one it can link to."""
+    """The sketch's segments in the bands of the document and of the smallest one it can link to.
+
+    In a tiny set few segments hold anything, and one change may touch them all. Two similar sets, however,
+    share one of their first shingles, if these are as many as may differ and one more. These are
+    further keys of every set that can link to one of ``TINY`` shingles or fewer.
+    """
     keys = []
-    for band in {level(len(found)), level(-(-threshold * len(found) // 100))} if len(found) else ():
+    least = -(-threshold * len(found) // 100)
+    if 0 < least <= TINY:
+        keys += mixed(found[: len(found) - least + 1] + ODD[0]).view(np.int64).tolist()
+    for band in {level(len(found)), level(least)} if len(found) else ():
         at = (found >> np.uint64(20)) % np.uint64(SEGMENTS << band)
         used = at < SEGMENTS
         parts = np.zeros(SEGMENTS, dtype=np.uint64)

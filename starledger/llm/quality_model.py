@@ -2,8 +2,8 @@
 
 The indicator of each n-gram is scaled by the logarithm of how much more often it occurs in good texts
 than in bad ones. A linear model with hinge loss is then fitted by dual coordinate descent. N-grams are
-runs of one to three marks; a mark is a frequent word, else the shape of a word and its last letters,
-so that texts with many rare words still share features.
+runs of one or two words, and runs of one to three shapes. The shape of a word of up to three letters is the
+word; that of a longer one is its case and about how long it is, so that texts of rare words share features too.
 """
 
 from __future__ import annotations
@@ -23,36 +23,41 @@ from starledger.llm.tables import read_table, small_blocks
 
 BUCKETS = 1 << 18
 THRESHOLD = 0.7
+LEAST_TEXTS = 5
 TOKENS = re.compile(r"\w+|[^\w\s]|\n")
 DIGITS = re.compile(r"\d")
 
 
 class Marks(dict):
-    """The mark of each token, worked out on first use."""
+    """The two marks of each token, worked out on first use: 32 bits for its shape, then 32 for the word itself."""
 
     def __missing__(self, token: str) -> int:
         if len(self) > 500_000:
             self.clear()
         shape = "A" if len(token) > 1 and token.isupper() else "a" if token.islower() else "Aa" if token.istitle() else "0" if token.isdigit() else "x"
         name = token if len(token) <= 3 or not token.isalpha() else f"{shape}{min(len(token), 16) // 4}"
-        mark = self[token] = crc32(DIGITS.sub("0", name).encode("utf-8", "replace"))
+        mark = self[token] = crc32(DIGITS.sub("0", name).encode("utf-8", "replace")) | crc32(token.lower().encode("utf-8", "replace"), 1) << 32
         return mark
 
 
 def ngrams(text: str, marks: Marks, buckets: int = BUCKETS) -> np.ndarray:
-    """The distinct buckets of a text's n-grams, and of how often its commonest tokens repeat."""
+    """The distinct buckets of a text's runs of one to three shapes, and of one or two words."""
     tokens = np.array([marks[t] for t in TOKENS.findall(text)], dtype=np.uint64)
-    found = [tokens]
-    for n, odd in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F)):
-        if len(tokens) > n:
-            found.append((found[-1][:-1] * np.uint64(odd)) ^ (tokens[n:] + np.uint64(n)))
+    found = []
+    for mark, longest in ((tokens & np.uint64(0xFFFFFFFF), 3), (tokens >> np.uint64(32), 2)):
+        found.append(mark)
+        for n, odd in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F))[: longest - 1]:
+            if len(tokens) > n:
+                found.append((found[-1][:-1] * np.uint64(odd)) ^ (mark[n:] + np.uint64(n)))
     mixed = np.concatenate(found) * np.uint64(0xD6E8FEB86659FD93)
     return np.unique((mixed >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
 
 
 def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
-    counts = [np.bincount(np.concatenate([r for r, y in zip(rows, labels, strict=True) if y == k] or [np.zeros(0, int)]), minlength=buckets) + 1.0 for k in (0, 1)]
-    return np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+    """How much commoner each n-gram is in good texts; 0 for those in fewer than ``LEAST_TEXTS`` texts, which prove nothing."""
+    counts = [np.bincount(np.concatenate([r for r, y in zip(rows, labels, strict=True) if y == k] or [np.zeros(0, int)]), minlength=buckets) for k in (0, 1)]
+    good, bad = ((counts[k] + 1.0) / (counts[k] + 1.0).sum() for k in (1, 0))
+    return np.where(counts[0] + counts[1] < LEAST_TEXTS, 0.0, np.log(good) - np.log(bad))
 
 
 def dual_coordinate_descent(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, cost: np.ndarray, passes: int, seed: int = 7) -> tuple[np.ndarray, float]:

@@ -70,6 +70,21 @@ def test_automaton_encodes_as_the_merges_do():
         assert decoded.decode() == own.decode(expected, skip_special_tokens=False)
 
 
+def test_characters_of_all_ages_and_endless_words():
+    own, automaton = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), merge_automaton.load_automaton(tokenizer("word_bpe_49k.json"))
+    draw = random.Random(5)
+    odd = [f"a{chr(c)}B {chr(c)}1" for c in [*range(1, 0x3000), 0x1C89, 0xA7CB, 0x1E900, 0x10FFFF]]
+    for text in [*odd, "a" * 100_000, "ab" * 50_000, "".join(draw.choices("aehinrst", k=100_000)), "é" * 50_000]:
+        assert np.frombuffer(automaton.encode(text)[0], "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
+    assert automaton.held < merge_automaton.MOST_BYTES
+
+
+def test_endless_white_space_is_packed():
+    own = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    for text in (" " * 1_000_000 + "x", "\n" * 1_000_000, "a" * 200_000, "x" + "\t " * 30_000):
+        assert packing.encode(tokenizer("byte_bpe_50k.json"), text).tolist() == [*own.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_misspelled_words_and_quotations():
     lexicon = toxicity.FuzzyLexicon(["gribble"], ["zorv"], innocent=["gribbla"])
     assert [lexicon[w] for w in ["gribble", "gribbel", "grible", "grxbble", "gribbla", "grbl", "zorvian", "zor", "gribblexx"]] == [1, 0.7, 0.7, 0.7, 0, 0, 1, 0, 0]
@@ -133,6 +148,20 @@ def test_near_copies_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_links_between_tiny_texts(spark):
+    rows = [(0, "a1201 b1201 c d e f1201 g1201"), (1, "a1201 b1201 c d e f1201 g1201 x9")]
+    found = parity_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    # Whatever the words, two linked sets of which one is tiny have a common key.
+    draw = np.random.default_rng(4)
+    for _ in range(20_000):
+        n = int(draw.integers(1, 22))
+        a = draw.integers(0, 2**63, n).astype(np.uint64)
+        b = np.concatenate([a[int(draw.integers(0, n // 4 + 1)) :], draw.integers(0, 2**63, int(draw.integers(0, 5))).astype(np.uint64)])
+        if min(len(a), len(b)) <= parity_join.TINY and parity_join.similar(a, b):
+            assert set(parity_join.segment_keys(np.sort(a))) & set(parity_join.segment_keys(np.sort(b)))
+
+
 @pytest.mark.parametrize("block", [8000, 3])
 def test_sets_of_a_segment_all_meet(spark, block):
     sets = [(i, 100, parity_join.parity_sketch(np.arange(i, i + 100, dtype=np.uint64)), [1, 2] if i < 12 else [3]) for i in range(14)]
@@ -213,9 +242,24 @@ def test_empty_tables(spark, docs):
         assert found.count() == 0
 
 
-def test_filtering_stages_keep_the_columns(spark, docs):
-    odd = docs.selectExpr("doc_id", "text", "'en' as lang", "'made up' as source", "cast(0 as long) as n_chars")
+def test_stages_keep_the_columns_and_one_of_each_row(spark, docs):
+    odd = docs.selectExpr("doc_id", "text", "'en' as lang", "'made up' as source", "cast(0 as long) as n_chars", "'kept' as score", "7 as n_bytes")
     copies = corpus_pipeline.drop_near_copies(spark, odd, "")
     assert copies.columns == odd.columns
-    assert {r["doc_id"] for r in copies.collect()} == {0, 1, 2, 3, 6, 7, 8, None}
-    assert corpus_pipeline.cut_repeated_passages(spark, odd, "").columns == odd.columns
+    assert sorted((r["doc_id"] is None, r["doc_id"]) for r in copies.collect() if r["doc_id"] is not None) == [(False, i) for i in (0, 1, 2, 3, 6, 7, 8)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, odd, "")
+    assert cut.columns == odd.columns
+    assert {(r["score"], r["n_bytes"], r["lang"]) for r in cut.collect()} == {("kept", 7, "en")}
+
+
+def test_filters_keep_an_inputs_own_score(spark, tmp_path):
+    # Made-up texts: those with "gribble" are toxic and bad.
+    draw = random.Random(2)
+    rows = [(i, " ".join("".join(draw.choices("aeimnorst", k=3)) for _ in range(30)) + (" gribble" if i % 3 == 0 else ""), "own", i) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string, n_chars long")
+    spark.createDataFrame([(i, int(i % 3 == 0), int(i % 3 != 0)) for i in range(240)], "doc_id long, toxic int, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_toxic):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect())) == [r for r in rows if r[0] % 3]
+        assert stage(spark, docs.filter("false"), str(tmp_path)).count() == 0
