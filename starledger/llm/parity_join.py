@@ -252,6 +252,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     named = known.filter("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
     members = known.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id")))
     sets = known.join(named.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node")
+    sets = written(sets.drop("digest"), "sets")  # read six times below
     links = written(verified(written(first_candidates(sets, threshold), "pairs"), docs, threshold), "links")
     groups = components(links)
     near = written(remaining_candidates(sets, groups, threshold), "pairs")
