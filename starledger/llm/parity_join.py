@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starledger.llm.components import components
-from starledger.llm.tables import id_and_text, read_table, small_blocks, written
+from starledger.llm.tables import id_and_text, read_table, scratch, small_blocks, written
 
 SHINGLE = 5
 THRESHOLD = 75
@@ -228,17 +228,18 @@ def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """The pairs whose texts' shingles are similar enough, compared exactly."""
+    """The pairs whose texts' shingles are similar enough, compared exactly; written to the shared folder."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(id_and_text(docs).join(involved, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "candidates")
-    both = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
+    candidates = id_and_text(docs).join(involved, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_blocks(batches, "a_text"):
             same = [similar(shingles(a), shingles(b), threshold) for a, b in zip(batch.column("a_text").to_pylist(), batch.column("b_text").to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    return both.select("a", "b", "a_text", "b_text").mapInArrow(compared, "a long, b long")
+    with scratch(candidates, "candidates") as texts:
+        both = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
+        return written(both.select("a", "b", "a_text", "b_text").mapInArrow(compared, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -252,13 +253,12 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     named = known.filter("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
     members = known.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id")))
     sets = known.join(named.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node")
-    sets = written(sets.drop("digest"), "sets")  # read six times below
-    links = written(verified(written(first_candidates(sets, threshold), "pairs"), docs, threshold), "links")
+    links = verified(written(first_candidates(sets, threshold), "pairs"), docs, threshold)
     groups = components(links)
     near = written(remaining_candidates(sets, groups, threshold), "pairs")
     # The nearest pair of two groups mostly joins them, which leaves few other pairs to compare.
     nearest = between_groups(near, groups).groupBy("group_a", "group_b").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair")).select("pair.*")
-    links = written(links.union(verified(written(nearest, "pairs"), docs, threshold)), "links")
+    links = links.union(verified(written(nearest, "pairs"), docs, threshold))
     rest = between_groups(near, components(links)).select("a", "b").join(nearest, ["a", "b"], "left_anti")
     links = links.union(verified(written(rest, "pairs"), docs, threshold))
     joined = components(links).withColumnRenamed("id", "node")

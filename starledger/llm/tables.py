@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,19 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``df`` written as :func:`written` does, for the steps of one block, which must write what they make of it.
+
+    The new folder is removed at the end, so that large tables needed only once don't fill the disk.
+    """
+    spark, folder = df.sparkSession, new_work_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(folder)
+    yield spark.read.schema(df.schema).parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def small_blocks(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks of about ``most_bytes`` of text, at least one row each."""
     for batch in batches:
