@@ -217,6 +217,33 @@ def stg_client(raw_client: DataFrame) -> DataFrame:
     return _ids(raw_client, "raw_client", ("client_id", "district_id"))
 
 
+def stg_account_id(raw_account: DataFrame) -> DataFrame:
+    """The account ids alone, as integers."""
+    return _ids(raw_account, "raw_account", ("account_id",))
+
+
+def stg_person(raw_client: DataFrame, century: int = CENTURY) -> DataFrame:
+    """Clients with integer ids, and the day of birth and the sex that the birth number holds: ``YYMMDD``,
+    with 50 added to a woman's month."""
+    parsers = {c: integer_parse_sql(c, "int") for c in ("client_id", "district_id")}
+    parsers["birth_number"] = integer_parse_sql("birth_number", "bigint")
+    number = _parsed("birth_number")
+    woman = f"({number} div 100) % 100 > 50"
+    day = compact_int_date_sql(f"({number} - CASE WHEN {woman} THEN 5000 ELSE 0 END)", century)
+    return _two_step(raw_client, (parsers, [
+        (_strict("client_id", "raw_client.client_id"), "client_id"),
+        (strict_sql("birth_number", f"({day})", "raw_client.birth_number"), "birth_date"),
+        (f"CASE WHEN {woman} THEN 'F' WHEN {number} IS NOT NULL THEN 'M' END", "sex"),
+        (_strict("district_id", "raw_client.district_id"), "district_id"),
+    ]))
+
+
+def stg_order(raw_order: DataFrame) -> DataFrame:
+    """Standing orders with integer ids and exact amounts."""
+    parsers = {c: integer_parse_sql(c, "int") for c in ("order_id", "account_id")} | {"amount": decimal_parse_sql("amount", 12, 2)}
+    return _two_step(raw_order, (parsers, [(_strict(c, f"raw_order.{c}"), c) for c in parsers]))
+
+
 #: The staging models as views: name, the raw table that each reads, and its query.
 STAGING_VIEWS = (
     ("stg_trans", "raw_trans", _query("raw_trans", trans_rules())),
