@@ -1,8 +1,10 @@
 """Finds licence notices with ordered signature rules.
 
 A text is first reduced to its words in lower case. A rule is a regular expression over words, tried
-only where its keyword and words of its form occur, which every match holds. Rules come in order of precision: identifiers, then grants, then plain
-names. A finding that lies within one of a longer or, at equal length, an earlier rule is dropped.
+only where its keyword and words of its form occur, which every match holds. Rules come in order of precision:
+identifiers, then grants, then plain names; a name with a version comes before the bare name. A finding that lies
+within one of a longer or, at equal length, an earlier rule is dropped. So a version that no rule knows leaves the
+name of the licence alone, and a notice that denies a licence hides the name within it.
 """
 
 from __future__ import annotations
@@ -12,86 +14,77 @@ from pyspark.sql import functions as F
 
 from starledger.llm.tables import id_and_text, read_table
 
-# Label, keyword, and the licence's name as a regular expression over words.
+# Label, keyword, the licence's name as a regular expression over words, and its known versions.
 NAMES = """
-mit | mit | (?:the )?mit(?: x11)?
-mit | expat | (?:the )?expat(?: x11)?
-mit-0 | mit | mit (?:0|no attribution)
-apache-1.1 | apache | apache(?: software)?(?: license)?(?: version)? v?1 1
-apache-2.0 | apache | apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?
-gpl-1.0 | general | gnu general public license(?: version)? v?1(?: 0)?
-gpl-2.0 | general | (?:gnu )?general public license(?: version)? v?2(?: 0)?
-gpl-3.0 | general | (?:gnu )?general public license(?: version)? v?3(?: 0)?
-gpl-2.0 | gpl | (?:gnu )?gpl(?: version)? ?v?2(?: 0)?
-gpl-3.0 | gpl | (?:gnu )?gpl(?: version)? ?v?3(?: 0)?
-lgpl-2.0 | general | (?:gnu )?(?:lesser|library) general public license(?: version)? v?2(?: 0)?
-lgpl-2.1 | lesser | (?:gnu )?lesser general public license(?: version)? v?2 1
-lgpl-3.0 | lesser | (?:gnu )?lesser general public license(?: version)? v?3(?: 0)?
-lgpl-2.1 | lgpl | (?:gnu )?lgpl(?: version)? ?v?2 1
-lgpl-3.0 | lgpl | (?:gnu )?lgpl(?: version)? ?v?3(?: 0)?
-agpl-3.0 | affero | (?:gnu )?affero general public license(?: version)?(?: v?3)?(?: 0)?
-agpl-3.0 | agpl | (?:gnu )?agpl(?: version)? ?v?3(?: 0)?
-gfdl-1.3 | documentation | (?:gnu )?free documentation license(?: version)?(?: v?1 3)?
-bsd-1-clause | bsd | bsd(?: 1| one) clause
-bsd-2-clause | bsd | (?:simplified bsd|freebsd|bsd(?: 2| two) clause|(?:2|two) clause bsd)
-bsd-3-clause | bsd | (?:new bsd|modified bsd|revised bsd|bsd(?: 3| three) clause|(?:3|three) clause bsd)
-bsd-4-clause | bsd | (?:original bsd|bsd(?: 4| four) clause|(?:4|four) clause bsd)
-bsd-0-clause | bsd | (?:0bsd|zero clause bsd)
-mpl-1.1 | mozilla | mozilla public license(?: version)? v?1 1
-mpl-2.0 | mozilla | mozilla public license(?: version)?(?: v?2)?(?: 0)?
-mpl-2.0 | mpl | mpl(?: version)? v?2(?: 0)?
-epl-1.0 | eclipse | eclipse public license(?: version)? v?1(?: 0)?
-epl-2.0 | eclipse | eclipse public license(?: version)?(?: v?2)?(?: 0)?
-edl-1.0 | eclipse | eclipse distribution license(?: version)?(?: v?1)?(?: 0)?
-cddl-1.0 | distribution | common development and distribution license(?: version)?(?: v?1)?(?: 0)?
-cddl-1.1 | cddl | cddl(?: version)? v?1 1
-cpl-1.0 | common | common public license(?: version)?(?: v?1)?(?: 0)?
-isc | isc | isc
-zlib | zlib | zlib(?: libpng)?
-bsl-1.0 | boost | boost software license(?: version)?(?: v?1)?(?: 0)?
-artistic-1.0 | artistic | artistic license(?: version)? v?1(?: 0)?
-artistic-2.0 | artistic | artistic license(?: version)?(?: v?2)?(?: 0)?
-unlicense | unlicense | (?:the )?unlicense
-wtfpl | wtfpl | wtfpl(?: version)?(?: 2)?
-psf-2.0 | python | python software foundation license(?: version)?(?: 2)?
-python-2.0 | python | python license(?: version)?(?: 2)?(?: 0)?
-php-3.01 | php | php license(?: version)?(?: v?3)?(?: 0?1)?
-ruby | ruby | ruby license
-postgresql | postgresql | postgresql license
-openssl | openssl | openssl license
-ncsa | ncsa | (?:university of illinois )?ncsa(?: open source)?
-afl-3.0 | academic | academic free license(?: version)?(?: v?3)?(?: 0)?
-osl-3.0 | open | open software license(?: version)?(?: v?3)?(?: 0)?
-eupl-1.1 | european | european union public licen[cs]e(?: version)? v?1 1
-eupl-1.2 | european | european union public licen[cs]e(?: version)?(?: v?1 2)?
-ms-pl | microsoft | microsoft public license
-ms-rl | microsoft | microsoft reciprocal license
-ofl-1.1 | font | (?:sil )?open font license(?: version)?(?: v?1)?(?: 1)?
-odbl-1.0 | database | open (?:data commons open )?database license(?: version)?(?: v?1)?(?: 0)?
-cc0-1.0 | cc0 | cc0(?: 1 0)?(?: universal)?
-cc-by-2.0 | cc | cc by 2 0
-cc-by-3.0 | cc | cc by 3 0
-cc-by-4.0 | cc | cc by 4 0
-cc-by-sa-3.0 | cc | cc by sa 3 0
-cc-by-sa-4.0 | cc | cc by sa 4 0
-cc-by-nc-3.0 | cc | cc by nc 3 0
-cc-by-nc-4.0 | cc | cc by nc 4 0
-cc-by-nd-4.0 | cc | cc by nd 4 0
-cc-by-nc-sa-4.0 | cc | cc by nc sa 4 0
-cc-by-nc-nd-4.0 | cc | cc by nc nd 4 0
-cc-by-4.0 | creative | creative commons attribution(?: 4 0)?(?: international)?
-cc-by-sa-4.0 | creative | creative commons attribution share ?alike(?: 4 0)?(?: international)?
-cc-by-nc-4.0 | creative | creative commons attribution non ?commercial(?: 4 0)?(?: international)?
-cc-by-nd-4.0 | creative | creative commons attribution no ?deriv(?:ative)?s(?: 4 0)?(?: international)?
-proprietary | proprietary | proprietary(?: and confidential)?
+mit | mit | (?:the )?mit(?: x11)? |
+mit | expat | (?:the )?expat(?: x11)? |
+mit-0 | mit | mit (?:0|no attribution) |
+apache | apache | apache(?: software)?(?: license)? | 1.0 1.1 2.0
+gpl | general | (?:gnu )?general public license | 1.0 2.0 3.0
+gpl | gpl | (?:gnu )?gpl | 1.0 2.0 3.0
+lgpl | general | (?:gnu )?(?:lesser|library) general public license | 2.0 2.1 3.0
+lgpl | lgpl | (?:gnu )?lgpl | 2.0 2.1 3.0
+agpl | affero | (?:gnu )?affero general public license | 3.0
+agpl | agpl | (?:gnu )?agpl | 3.0
+gfdl | documentation | (?:gnu )?free documentation license | 1.1 1.2 1.3
+bsd | bsd | bsd |
+bsd-1-clause | bsd | bsd(?: 1| one) clause |
+bsd-2-clause | bsd | (?:simplified bsd|freebsd|bsd(?: 2| two) clause|(?:2|two) clause bsd) |
+bsd-3-clause | bsd | (?:new bsd|modified bsd|revised bsd|bsd(?: 3| three) clause|(?:3|three) clause bsd) |
+bsd-4-clause | bsd | (?:original bsd|bsd(?: 4| four) clause|(?:4|four) clause bsd) |
+bsd-0-clause | bsd | (?:0bsd|zero clause bsd) |
+mpl | mozilla | mozilla public license | 1.0 1.1 2.0
+mpl | mpl | mpl | 1.0 1.1 2.0
+epl | eclipse | eclipse public license | 1.0 2.0
+edl | eclipse | eclipse distribution license | 1.0
+cddl | distribution | common development and distribution license | 1.0 1.1
+cddl | cddl | cddl | 1.0 1.1
+cpl | common | common public license | 1.0
+isc | isc | isc |
+zlib | zlib | zlib(?: libpng)? |
+bsl | boost | boost software license | 1.0
+artistic | artistic | artistic license | 1.0 2.0
+unlicense | unlicense | (?:the )?unlicense |
+wtfpl | wtfpl | wtfpl(?: version)?(?: 2)? |
+psf | python | python software foundation license | 2.0
+python | python | python license | 2.0
+php | php | php license | 3.0 3.01
+ruby | ruby | ruby license |
+postgresql | postgresql | postgresql license |
+openssl | openssl | openssl license |
+ncsa | ncsa | (?:university of illinois )?ncsa(?: open source)? |
+afl | academic | academic free license | 1.1 1.2 2.0 2.1 3.0
+osl | open | open software license | 1.0 1.1 2.0 2.1 3.0
+eupl | european | european union public licen[cs]e | 1.0 1.1 1.2
+ms-pl | microsoft | microsoft public license |
+ms-rl | microsoft | microsoft reciprocal license |
+ofl | font | (?:sil )?open font license | 1.0 1.1
+odbl | database | open (?:data commons open )?database license | 1.0
+cc0 | cc0 | cc0 | 1.0
+cc-by | cc | cc by | 1.0 2.0 2.5 3.0 4.0
+cc-by-sa | cc | cc by sa | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc | cc | cc by nc | 1.0 2.0 2.5 3.0 4.0
+cc-by-nd | cc | cc by nd | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-sa | cc | cc by nc sa | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-nd | cc | cc by nc nd | 2.0 2.5 3.0 4.0
+cc-by | creative | creative commons attribution | 1.0 2.0 2.5 3.0 4.0
+cc-by-sa | creative | creative commons attribution share ?alike | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc | creative | creative commons attribution non ?commercial | 1.0 2.0 2.5 3.0 4.0
+cc-by-nd | creative | creative commons attribution no ?deriv(?:ative)?s | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-sa | creative | creative commons attribution non ?commercial share ?alike | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-nd | creative | creative commons attribution non ?commercial no ?deriv(?:ative)?s | 2.0 2.5 3.0 4.0
+proprietary | proprietary | proprietary(?: and confidential)? |
 """
 
+# Words that turn a notice into its opposite.
+DENIAL = "(?:not|never|no longer|isn t|aren t)"
+
 # Precision, words of which every match holds one, and the words around a name; rules are tried in this order.
 FORMS = [
     (1.0, ["identifier"], "spdx license identifier {name}(?: only| or later)?"),
-    (0.95, [" under "], "(?:dual |re)?(?:licen[cs]ed|released|distributed|available|provided|published) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
-    (0.9, ["subject to", "governed by", "covered by", "according to"], "(?:subject to|governed by|covered by|according to) (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
-    (0.7, ["licen"], "{name} licen[cs]e"),
+    (0.95, [" under "], "(?:{denial} (?:be |been |being )?)?(?:dual |re)?(?:licen[cs]ed|released|distributed|available|provided|published) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
+    (0.9, ["subject to", "governed by", "covered by", "according to"], "(?:{denial} )?(?:subject to|governed by|covered by|according to) (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
+    (0.7, ["licen"], "{name}(?: international| unported)? licen[cs]e"),
 ]
 
 # Notices without a name of their own: label, keyword, precision, words.
@@ -100,18 +93,26 @@ public-domain | domain | 0.8 | (?:released|placed|dedicated|put) (?:in|into|to)
 all-rights-reserved | reserved | 0.6 | all rights reserved
 permissive-grant | hereby | 0.8 | permission is hereby granted free of charge to any person
 warranty-disclaimer | warranty | 0.5 | without warranty of any kind
-licence-notice | licensed | 0.3 | licensed under
+licence-notice | licensed | 0.3 | (?:{denial} )?licensed under
 """
 
 # Phrases that are reported wherever they stand, whatever other rules find.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
+def _version(number: str) -> str:
+    """The words of a version, which no further number may follow; a last 0 may be left out."""
+    major, minor = number.split(".")
+    return rf"(?: version| v)? ?v?{major}" + ("(?: 0)?" if minor == "0" else f" {minor}") + r"(?! \d\d? )"
+
+
 def signature_rules() -> list[tuple[str, str, list[str], float, str]]:
     """Label, keyword, words of the form, precision and expression of every rule, in order."""
-    split = lambda table: [[x.strip() for x in line.split(" | ")] for line in table.strip().splitlines()]
-    named = [(label, keyword, around, precision, form.format(name=f"(?:{name})")) for precision, around, form in FORMS for label, keyword, name in split(NAMES)]
-    return named + [(label, keyword, [keyword], float(precision), words) for label, keyword, precision, words in split(NOTICES)]
+    split = lambda table: [[x.strip() for x in line.split(" |")] for line in table.strip().splitlines()]
+    names = [(f"{label}-{v}", keyword, name + _version(v)) for label, keyword, name, versions in split(NAMES) for v in versions.split()]
+    names += [(label, keyword, name) for label, keyword, name, _ in split(NAMES)]
+    named = [(label, keyword, around, precision, form.format(denial=DENIAL, name=f"(?:{name})")) for precision, around, form in FORMS for label, keyword, name in names]
+    return named + [(label, keyword, [keyword], float(precision), words.format(denial=DENIAL)) for label, keyword, precision, words in split(NOTICES)]
 
 
 def _quoted(text: str) -> str:
@@ -141,28 +142,31 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     A place has its first and last word (from 0), label, precision and rule number. A text without
     words, an empty or a null one has no places. Repeated rows are scanned each.
     """
-    rules = ", ".join(
-        f"struct({_quoted(keyword)} as keyword, array({', '.join(map(_quoted, around))}) as around, {_quoted(f' {words}(?= )')} as words, {_quoted(label)} as label, {precision}D as precision, {i} as rule)"
-        for i, (label, keyword, around, precision, words) in enumerate(signature_rules())
-    )
+    groups: dict[str, list[str]] = {}
+    for i, (label, keyword, around, precision, words) in enumerate(signature_rules()):
+        groups.setdefault(keyword, []).append(
+            f"struct(array({', '.join(map(_quoted, around))}) as around, {_quoted(f' {words}(?= )')} as words, {_quoted(label)} as label, {precision}D as precision, {i} as rule)")
+    # A text is searched once for each keyword, not once for each rule.
+    keywords = ", ".join(f"struct({_quoted(keyword)} as keyword, array({', '.join(rules)}) as rules)" for keyword, rules in groups.items())
+    tried = f"filter(flatten(filter(array({keywords}), k -> contains(_words, k.keyword)).rules), r -> exists(r.around, x -> contains(_words, x)))"
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     words = F.trim(F.regexp_replace(F.translate("text", upper, lower), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
     docs = id_and_text(docs).select("doc_id", F.when(words == "", "").otherwise(F.concat(F.lit(" "), words, F.lit(" "))).alias("_words"))
     phrases = [_places(_quoted(f" {phrase}(?= )"), f"'{label}' as label, 1D as precision, -1 as rule") for phrase, label in PHRASES.items()]
-    found = _places("r.words", "r.label as label, r.precision as precision, r.rule as rule")
+    found = _places("r.words", f"if(x.found rlike '^ {DENIAL} ', null, r.label) as label, r.precision as precision, r.rule as rule")
     none = "cast(array() as array<struct<first: int, last: int, label: string, precision: double, rule: int>>)"
     docs = docs.select(
         "doc_id",
         F.expr(f"cast(greatest({_word_count('_words')} - 1, 0) as long)").alias("n_words"),
         F.expr(f"if(contains(_words, ' license '), concat({', '.join(phrases)}), {none})").alias("base"),
-        F.expr(f"flatten(transform(filter(array({rules}), r -> contains(_words, r.keyword) and exists(r.around, x -> contains(_words, x))), r -> {found}))").alias("_found"),
+        F.expr(f"flatten(transform({tried}, r -> {found}))").alias("_found"),
     )
     # From the left, longest first: a finding lies within an earlier one if that reached as far.
     outermost = f"""aggregate(
         array_sort(_found, (a, b) -> case when a.first != b.first then a.first - b.first when a.last != b.last then b.last - a.last else a.rule - b.rule end),
         struct(-1 as reach, {none} as kept),
         (s, x) -> if(x.last <= s.reach, s, struct(x.last as reach, array_append(s.kept, x) as kept)),
-        s -> s.kept)"""
+        s -> filter(s.kept, x -> x.label is not null))"""
     return docs.select("doc_id", "n_words", "base", F.expr(outermost).alias("findings"))
 
 

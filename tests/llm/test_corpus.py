@@ -130,6 +130,19 @@ def test_license_notices_without_the_word_license(spark):
     assert [[p["label"] for p in r["findings"]] for r in rows] == [[label] for label in notices.values()]
 
 
+def test_license_versions_and_denials(spark):
+    notices = {
+        "under the Creative Commons Attribution 3.0 license": ["cc-by-3.0"], "licensed under the Mozilla Public License 1.0": ["mpl-1.0"],
+        "licensed under the Mozilla Public License 7.1": ["mpl"], "released under the GNU Affero General Public License version 1": ["agpl"],
+        "distributed under the PHP License 2.02": ["php"], "released under the PHP license, version 3.01": ["php-3.01"],
+        "Licensed under the GNU GPL": ["gpl"], "available under Apache License 2.1": ["apache"], "licensed under the Apache License, Version 2.0": ["apache-2.0"],
+        "This is not licensed under the GPL v3": [], "no longer distributed under the MIT license, but released under GPLv2": ["gpl-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0"], "available under CC BY-SA": ["cc-by-sa"], "under a BSD license": ["bsd"],
+    }
+    rows = license_rules.scan_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert dict(zip(notices, [[p["label"] for p in r["findings"]] for r in rows], strict=True)) == notices
+
+
 def test_near_copies_equal_brute_force(spark):
     draw = random.Random(6)
     texts = [LONG.split() for _ in range(40)]
