@@ -3,11 +3,14 @@ of the account dimension. Both replace the stored table and equal a full rebuild
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from starledger.operators.joins import sized_join
 from starledger.operators.merge import upsert
 from starledger.plans.marts import FACT_COLUMNS, Star, fact_transaction
 from starledger.plans.staging import stg_trans
+from starledger.session import checkpoint_root
 from starledger.sources.layers import LayerStore
 
 
@@ -28,6 +31,33 @@ def merge_fact_delivery(store: LayerStore, delivery: DataFrame, layer: str = "ma
     return store.read(layer, "fact_transaction")
 
 
+def booking_month() -> Column:
+    """A fact row's month as ``YYYYMM``, 0 for a booking outside the calendar."""
+    return F.expr("coalesce(cast(transaction_date_key div 100 as int), 0)")
+
+
+def write_fact_months(store: LayerStore, fact: DataFrame, layer: str = "marts") -> None:
+    """Store the whole fact in one part for each booking month."""
+    store.write_parts(fact, layer, "fact_transaction", booking_month())
+
+
+def merge_fact_months(store: LayerStore, delivery: DataFrame, layer: str = "marts") -> DataFrame:
+    """Merge delivered fact rows by transaction id into a fact kept by month, and return it as stored.
+
+    Only months that the delivery touches are read in full and written anew: those of its own rows, and those where
+    the replaced versions stand, which a search over the stored ids and dates finds.
+    """
+    checkpoint_root(store.spark)
+    delivery = delivery.checkpoint()  # read four times below
+    stored = store.read(layer, "fact_transaction").select("transaction_id", "transaction_date_key")
+    former = sized_join(stored, delivery.select("transaction_id"), "transaction_id", "left_semi")
+    months = former.select(booking_month().alias("month")).union(delivery.select(booking_month())).distinct()
+    touched = [r["month"] for r in months.collect()]  # no more than the calendar has
+    merged = upsert(store.read(layer, "fact_transaction", touched), delivery, ["transaction_id"])
+    store.write_parts(merged, layer, "fact_transaction", booking_month(), touched)
+    return store.read(layer, "fact_transaction")
+
+
 def merge_dimension_type1(store: LayerStore, name: str, changes: DataFrame, key: str, layer: str = "marts") -> DataFrame:
     """Type-1 merge: changed rows overwrite every attribute of their key, new keys are inserted,
     no row is deleted and no history is kept. Written in place; returns the stored dimension."""

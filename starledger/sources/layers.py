@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
@@ -36,6 +38,9 @@ class LayerStore:
     former version readable, and a job that has begun to read one keeps it. A table may therefore be
     replaced by a frame that reads it. Superseded versions are kept; remove them once no job reads them.
 
+    A table may also be kept in parts, such as months. Then a write replaces the parts that it names, and the
+    new version lists the folders of all parts, old and new. So it counts as a whole, too, or not at all.
+
     A view is stored as its query. Each job that reads it binds it anew to the current tables. Any
     name works, including reserved words such as ``order``.
     """
@@ -80,18 +85,44 @@ class LayerStore:
             futures = {name: pool.submit(self.write, df, layer, name) for name, df in frames.items()}
         return {name: f.result() for name, f in futures.items()}
 
+    def write_parts(self, df: DataFrame, layer: str, name: str, part: Column, replaced: list[int] | None = None) -> None:
+        """Replace the ``replaced`` parts of a table by ``df``, or all of it. Other parts keep their files.
+
+        ``part`` gives each row's part as an integer; ``df`` may only hold rows of replaced parts.
+        """
+        folder = f"{self.path(layer, name)}/parts-{uuid.uuid4().hex}"
+        # Rebalancing gives small parts one file, and a large one several tasks.
+        df.withColumn("store_part", part).hint("rebalance", F.col("store_part")).write.partitionBy("store_part").parquet(folder)
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop)
+        written = [f.getPath().getName() for f in files if f.isDirectory()]
+        kept = {} if replaced is None else {k: v for k, v in self.parts(layer, name).items() if k not in set(replaced)}
+        folders = kept | {int(w.split("=")[1]): f"{folder}/{w}" for w in written}
+        index = self.spark.createDataFrame([(folders, df.schema.json())], "folders map<int, string>, schema string")
+        write_table(index.coalesce(1), self._next(layer, name, "parts"))
+
+    def parts(self, layer: str, name: str) -> dict[int, str]:
+        """The folder of each part of a table that is kept in parts."""
+        return self.spark.read.parquet(self.current(layer, name)).first()["folders"]
+
     def define_view(self, layer: str, name: str, query: str, reads: dict[str, str]) -> None:
         """Store ``query`` under a name without any rows. It names each table in braces, as in
         ``SELECT * FROM {raw_trans}``; ``reads`` gives the layer of each."""
         definition = self.spark.createDataFrame([(query, reads)], "query string, reads map<string, string>")
         write_table(definition.coalesce(1), self._next(layer, name, "view"))
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The table as last written, or the view over the tables as last written."""
+    def read(self, layer: str, name: str, parts: list[int] | None = None) -> DataFrame:
+        """The table as last written, or the view over the tables as last written. Of a table kept in parts,
+        ``parts`` names those to read."""
         current = self.current(layer, name)
         if current is None:
             raise FileNotFoundError(f"{self.path(layer, name)} holds no complete table or view")
         stored = self.spark.read.parquet(current)
+        if "-parts-" in current.rsplit("/", 1)[1]:
+            index = stored.first()
+            schema = StructType.fromJson(json.loads(index["schema"]))
+            folders = [f for part, f in index["folders"].items() if parts is None or part in parts]
+            return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
         if "-view-" not in current.rsplit("/", 1)[1]:
             return stored
         view = stored.first()

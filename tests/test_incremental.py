@@ -8,7 +8,7 @@ from starledger.operators.merge import upsert
 from starledger.plans.analyses import net_flow_by_year
 from starledger.plans.ledger import star_from_source
 from starledger.plans.marts import dim_account
-from starledger.plans.merges import fact_rows, merge_dimension_type1, merge_fact_delivery
+from starledger.plans.merges import fact_rows, merge_dimension_type1, merge_fact_delivery, merge_fact_months, write_fact_months
 from starledger.plans.staging import stg_account
 from starledger.sources.layers import LayerStore
 from starledger.sources.raw import read_table
@@ -79,3 +79,26 @@ def test_delivered_rows_without_a_key_all_stay(spark):
     delivery = spark.createDataFrame([(1, "new"), (None, "second"), (None, "third")], "id long, value string")
     found = sorted(r["value"] for r in upsert(existing, delivery, ["id"]).collect())
     assert found == ["first", "new", "second", "third"]
+
+
+def test_months_that_a_delivery_does_not_touch_keep_their_files(spark, tmp_path):
+    schema = "transaction_id long, transaction_date_key int, amount int"
+    store = LayerStore(spark, str(tmp_path))
+    write_fact_months(store, spark.createDataFrame([(1, 19930105, 1), (2, 19930106, 2), (3, 19930201, 3), (4, 19930301, 4), (5, None, 5), (None, 19930301, 6)], schema))
+    before = store.parts("marts", "fact_transaction")
+    assert sorted(before) == [0, 199301, 199302, 199303]
+    # Transaction 3 moves from February, which is then empty, to April.
+    delivery = spark.createDataFrame([(3, 19930401, 30), (2, 19930106, 20), (7, 19930131, 7), (None, 19930105, 8)], schema)
+    merged = merge_fact_months(store, delivery)
+    after = store.parts("marts", "fact_transaction")
+    assert sorted(after) == [0, 199301, 199303, 199304]
+    assert {m for m in after if after[m] == before.get(m)} == {0, 199303}
+    assert sorted(r["amount"] for r in merged.collect()) == [1, 4, 5, 6, 7, 8, 20, 30]
+    assert merged.schema == delivery.schema
+
+
+def test_a_table_in_parts_can_be_empty(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    write_fact_months(store, spark.createDataFrame([], "transaction_id long, transaction_date_key int"))
+    assert store.read("marts", "fact_transaction").columns == ["transaction_id", "transaction_date_key"]
+    assert merge_fact_months(store, spark.createDataFrame([(1, 19930105)], "transaction_id long, transaction_date_key int")).count() == 1
