@@ -21,6 +21,8 @@ from starledger.functions.numeric import (
     identifier_sql,
     integer_parse_sql,
     integer_text_parse,
+    number_identifier_sql,
+    number_parse_sql,
     strict,
     strict_decimal,
     strict_integer,
@@ -49,6 +51,8 @@ __all__ = [
     "identifier_sql",
     "integer_parse_sql",
     "integer_text_parse",
+    "number_identifier_sql",
+    "number_parse_sql",
     "per_capita_rate",
     "quote",
     "ref",

@@ -8,28 +8,20 @@ from starledger.functions.numeric import integer_parse_sql, strict_sql
 from starledger.functions.sql import column, ref
 
 
-def _parts(v: str, century: int) -> tuple[str, str, str]:
-    v = ref(v)
-    return (
-        f"CAST({century} + floor({v} / 10000) AS INT)",
-        f"CAST(floor({v} / 100) % 100 AS INT)",
-        f"CAST({v} % 100 AS INT)",
-    )
-
-
 def compact_int_valid_sql(v: str, century: int = 1900) -> str:
     """True when the integer ``YYMMDD``, of six digits at most, names a real day of the given century."""
-    y, m, d = _parts(v, century)
-    leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
-    days = f"CASE WHEN {m} IN (4, 6, 9, 11) THEN 30 WHEN {m} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END ELSE 31 END"
-    return f"coalesce({ref(v)} BETWEEN 0 AND 999999 AND {m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND {days}, false)"
+    return f"({compact_int_date_sql(v, century)}) IS NOT NULL"
 
 
 def compact_int_date_sql(v: str, century: int = 1900) -> str:
-    """The date of an integer ``YYMMDD``: year = century + v div 10000, month = (v div 100) mod
-    100, day = v mod 100; NULL when it names no real day."""
-    y, m, d = _parts(v, century)
-    return f"CASE WHEN {compact_int_valid_sql(v, century)} THEN make_date({y}, {m}, {d}) END"
+    """The date of an integer ``YYMMDD`` with year = century + v div 10000; NULL when it names no real day.
+
+    ``v`` stands in the text three times only, since a filter on the date is moved below the projection that
+    parses ``v``, where every mention parses the value again.
+    """
+    v = ref(v)
+    year = f"CAST({century} + try_cast({v} div 10000 AS DECIMAL(2,0)) AS INT)"  # NULL beyond six digits
+    return f"CAST(try_make_timestamp_ntz({year}, CAST({v} div 100 % 100 AS INT), CAST({v} % 100 AS INT), 0, 0, 0) AS DATE)"
 
 
 def compact_int_is_valid(v: str, century: int = 1900) -> Column:

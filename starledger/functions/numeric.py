@@ -15,22 +15,20 @@ from starledger.functions.text import trim_sql
 def strict_sql(source: str, parsed: str, label: str) -> str:
     """``parsed``, or a job failure when ``source`` is present but ``parsed`` is NULL."""
     message = f"concat({quote('cannot parse ' + label + ': ')}, {ref(source)})"
-    return f"CASE WHEN {ref(source)} IS NULL OR ({ref(parsed)}) IS NOT NULL THEN {ref(parsed)} ELSE raise_error({message}) END"
+    return f"coalesce({ref(parsed)}, CASE WHEN {ref(source)} IS NOT NULL THEN raise_error({message}) END)"
 
 
 def integer_parse_sql(x: str, dtype: str = "int") -> str:
     """Integer from text: surrounding spaces and a fraction of zeros are accepted ('123.0' is 123);
     NULL when unparseable, out of range, or with any other fraction. Plain integer text takes the
-    fast cast; only other text meets the pattern."""
-    t = trim_sql(x)
-    return (
-        f"coalesce(try_cast({t} AS {dtype.upper()}), "
-        f"CASE WHEN {t} RLIKE '^[+-]?[0-9]+[.]0*$' THEN try_cast(split_part({t}, '.', 1) AS {dtype.upper()}) END)"
-    )
+    fast cast; only other text is trimmed and meets the pattern."""
+    plain = f"regexp_replace({trim_sql(x)}, '^([+-]?[0-9]+)[.]0*$', '$1')"
+    return f"coalesce(try_cast({ref(x)} AS {dtype.upper()}), try_cast({plain} AS {dtype.upper()}))"
 
 
 def decimal_parse_sql(x: str, precision: int, scale: int) -> str:
-    return f"try_cast({trim_sql(x)} AS DECIMAL({precision},{scale}))"
+    dtype = f"DECIMAL({precision},{scale})"
+    return f"coalesce(try_cast({ref(x)} AS {dtype}), try_cast({trim_sql(x)} AS {dtype}))"
 
 
 def integer_text_parse(c: str, dtype: str = "int") -> Column:
@@ -63,8 +61,18 @@ def strict(source: str, parsed: str, label: str) -> Column:
 NUMBER_TEXT = r"^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$"
 
 
+def number_parse_sql(x: str) -> str:
+    """Double from number text, NULL for any other text."""
+    return f"CASE WHEN {ref(x)} RLIKE '{NUMBER_TEXT}' THEN try_cast({ref(x)} AS DOUBLE) END"
+
+
 def identifier_sql(x: str) -> str:
-    d = f"CASE WHEN {ref(x)} RLIKE '{NUMBER_TEXT}' THEN try_cast({ref(x)} AS DOUBLE) END"
+    return number_identifier_sql(number_parse_sql(x))
+
+
+def number_identifier_sql(d: str) -> str:
+    """Canonical integer text of a number parsed with :func:`number_parse_sql`."""
+    d = ref(d)
     r = f"bround({d}, 0)"
     # Doubles of 2**53 and more are already integers; above the bigint range divide by 1024
     # (exact for them), convert, and multiply back in decimal arithmetic.

@@ -14,8 +14,9 @@ from starledger.functions import (
     column,
     compact_int_date_sql,
     decimal_parse_sql,
-    identifier_sql,
     integer_parse_sql,
+    number_identifier_sql,
+    number_parse_sql,
     ref,
     strict_sql,
     trim_sql,
@@ -75,6 +76,7 @@ def trans_rules(century: int = CENTURY) -> Rules:
         "date": integer_parse_sql("date", "bigint"),
         "amount": decimal_parse_sql("amount", 12, 2),
         "balance": decimal_parse_sql("balance", 12, 2),
+        "account": number_parse_sql("account"),
     }
     return parsers, [
         (_strict("trans_id", "raw_trans.trans_id"), "transaction_id"),
@@ -86,7 +88,7 @@ def trans_rules(century: int = CENTURY) -> Rules:
         (_strict("amount", "raw_trans.amount"), "amount"),
         (_strict("balance", "raw_trans.balance"), "balance_after"),
         (f"nullif({trim_sql('bank')}, '')", "partner_bank_code"),
-        (identifier_sql("account"), "partner_account"),
+        (number_identifier_sql(_parsed("account")), "partner_account"),
     ]
 
 

@@ -22,6 +22,8 @@ from starledger.operators.cleansing import (
     tolerant_cast,
     typed_projection,
 )
+from starledger.plans.staging import stg_trans
+from starledger.sources.raw import TABLE_COLUMNS
 
 FAILURES = (PySparkException, Py4JJavaError)
 
@@ -71,3 +73,12 @@ def test_predicate_filter_is_three_valued(spark):
     assert predicate_filter(df, "k <> 1").count() == 1
     assert predicate_filter(df, "k NOT IN (1)").count() == 1
     assert predicate_filter(df, "k IS NULL").count() == 1
+
+
+def test_a_filter_on_the_staged_date_parses_each_value_a_few_times_only(spark, tmp_path):
+    spark.createDataFrame([("1", "930105")], "trans_id string, date string").selectExpr(
+        "*", *[f"cast(null as string) as {c}" for c in TABLE_COLUMNS["raw_trans"] if c not in ("trans_id", "date")]).write.parquet(f"{tmp_path}/raw")
+    outside = stg_trans(spark.read.parquet(f"{tmp_path}/raw")).where("transaction_date < date'1993-01-05' OR transaction_date > date'1993-01-05'")
+    plan = outside._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(") < 60
+    assert outside.count() == 0
