@@ -165,7 +165,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int
                 columns = [list(c) for c in zip(*found, strict=True)] or [[], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
 
-    found = asked.join(graphs, "shard").mapInArrow(searched, "query_id long, vec_id long, score double")
+    # Spark's size estimate of `asked` leaves out its repetition for every shard, so that without the hint it would be broadcast.
+    found = asked.hint("merge").join(graphs, "shard").mapInArrow(searched, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

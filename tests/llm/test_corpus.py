@@ -214,6 +214,15 @@ def test_each_document_meets_the_next(spark):
     assert {(r["text"], r["next_text"]) for r in found} == {("n", "a"), ("a", "b"), ("b", "c"), ("c", "n")}
 
 
+def test_graph_search_sends_no_queries_through_the_driver(spark):
+    table = spark.range(1, 401).selectExpr("id as vec_id", "array(float(sin(id)), float(cos(id * 7)), float(1)) as embedding")
+    found = graph_search.nearest(table, table.filter("vec_id % 50 = 0"), shard_rows=50)
+    assert found.count() == 40
+    plan = found._jdf.queryExecution()
+    found.collect()
+    assert "BroadcastExchange" not in plan.executedPlan().toString()
+
+
 def test_graph_search_finds_neighbours(spark):
     values = np.random.default_rng(1).normal(size=(400, 8)).astype(np.float32)
     values[50:150] = values[7]
