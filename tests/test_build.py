@@ -183,3 +183,11 @@ def test_quoted_line_breaks_are_kept_when_allowed(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('id;note\n1;"two\nlines"\n2;plain\n')
     rows = csv_text_ingest(spark, str(tmp_path / "notes.csv"), line_breaks=True).collect()
     assert sorted(map(tuple, rows)) == [("1", "two\nlines"), ("2", "plain")]
+
+
+def test_a_large_delivery_is_read_by_several_tasks(spark, tmp_path):
+    rows = [(str(i), "two\nlines") for i in range(10)]
+    write_delimited_text(spark.createDataFrame(rows, "k string, v string").coalesce(1), str(tmp_path / "t.csv"), rows_per_file=4, compression="gzip")
+    read = csv_text_ingest(spark, str(tmp_path / "t.csv"), line_breaks=True)
+    assert sorted(tuple(r) for r in read.collect()) == rows
+    assert len(read.inputFiles()) == 3
