@@ -20,7 +20,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     whole folders.
     """
     observation = Observation("written")
-    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.option("compression", "zstd")
     # The marker that Spark leaves at the end of a complete write tells whole tables from broken ones.
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
@@ -92,7 +92,7 @@ class LayerStore:
         """
         folder = f"{self.path(layer, name)}/parts-{uuid.uuid4().hex}"
         # Rebalancing gives small parts one file, and a large one several tasks.
-        df.withColumn("store_part", part).hint("rebalance", F.col("store_part")).write.partitionBy("store_part").parquet(folder)
+        df.withColumn("store_part", part).hint("rebalance", F.col("store_part")).write.option("compression", "zstd").partitionBy("store_part").parquet(folder)
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         files = hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop)
         written = [f.getPath().getName() for f in files if f.isDirectory()]
