@@ -18,7 +18,8 @@ def month_closings(dated: DataFrame) -> DataFrame:
 
     Transactions are delivered in the order of their ids. The window has one row for each month.
     """
-    firsts = dated.groupBy("month_start_date").agg(F.min("transaction_id").alias("first_id"))
+    firsts = dated.groupBy("month_start_date").agg(F.min("transaction_id").alias("first_id"), F.max("transaction_date").alias("last_date"))
+    firsts = firsts.where("last_date IS NOT NULL")
     later = Window.orderBy(F.desc("month_start_date")).rowsBetween(Window.unboundedPreceding, -1)
     return firsts.select("month_start_date", F.min("first_id").over(later).alias("closing_id"))
 
@@ -26,24 +27,23 @@ def month_closings(dated: DataFrame) -> DataFrame:
 def month_close_restatement(signed: DataFrame, sizing: JoinSizing = DEFAULT_SIZING) -> DataFrame:
     """One row per month with transactions: all of them, and those delivered after the month was closed.
 
-    The difference between both is what stood at the close. Rows are summed by month and account first, so that
-    accounts with late rows are counted without moving the rows themselves.
+    The difference between both is what stood at the close. Rows are summed by month and late account before they
+    are moved. The closings, one row for each month, are found once; the transactions are read twice in all.
     """
-    dated = signed.where("transaction_date IS NOT NULL").withColumn("month_start_date", F.trunc("transaction_date", "month"))
+    dated = signed.withColumn("month_start_date", F.trunc("transaction_date", "month"))
+    closings = month_closings(dated)
+    found = closings.collect()
+    closings = signed.sparkSession.createDataFrame(found, closings.schema)
     late = F.coalesce(F.col("transaction_id") > F.col("closing_id"), F.lit(False))
-    accounts = sized_join(dated, month_closings(dated), "month_start_date", "left", sizing=sizing).groupBy("month_start_date", "account_id").agg(
+    # Rows without a date are left out at the end: a filter on the date before would parse each date once more.
+    return sized_join(dated, closings, "month_start_date", "left", len(found), sizing).groupBy("month_start_date").agg(
         F.count("*").alias("transactions"),
-        F.sum("signed_amount").alias("net_flow"),
+        F.coalesce(F.sum("signed_amount"), F.lit(0)).cast(MONEY_TOTAL).alias("net_flow"),
         F.count_if(late).alias("late_transactions"),
         money_sum_where("signed_amount", late).alias("late_net_flow"),
-    )
-    return accounts.groupBy("month_start_date").agg(
-        F.sum("transactions").alias("transactions"),
-        F.coalesce(F.sum("net_flow"), F.lit(0)).cast(MONEY_TOTAL).alias("net_flow"),
-        F.sum("late_transactions").alias("late_transactions"),
-        F.sum("late_net_flow").cast(MONEY_TOTAL).alias("late_net_flow"),
-        F.count_if((F.col("late_transactions") > 0) & F.col("account_id").isNotNull()).alias("late_accounts"),
-    )
+        F.count_distinct(F.when(late, F.col("account_id"))).alias("late_accounts"),
+        F.max("transaction_date").alias("last_date"),
+    ).where("last_date IS NOT NULL").drop("last_date")
 
 
 def month_close_restatement_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starledger.plans.build import warehouse_store
 from starledger.plans.changes import accept_delivery, delivery_changes
@@ -85,6 +86,19 @@ def test_late_rows_are_those_after_the_first_of_a_later_month(spark):
     assert sorted((r[0].month, r[1], float(r[2]), r[3], float(r[4]), r[5]) for r in found) == [(1, 3, 7, 2, -3, 1), (2, 3, 4, 2, -3, 1), (3, 2, 6, 0, 0, 0)]
 
 
+def test_closing_the_months_reads_the_transactions_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(number):
+        read.add(1)
+        return number
+
+    rows = signed(spark, [booking(n, 1, f"93{n:02d}01", "CRED", 1, 0) for n in range(1, 10)])
+    counted = rows.withColumn("transaction_id", F.udf(seen, "bigint")("transaction_id"))
+    assert len(month_close_restatement(counted).collect()) == 9
+    assert read.value == 18
+
+
 def test_changes_compare_delivered_text(spark, tmp_path):
     schema = "id string, a string, b string"
     old = spark.createDataFrame([("1", "x", None), ("2", "x", "7"), ("3", None, ""), ("4", "x", "y"), ("5", None, None)], schema)
