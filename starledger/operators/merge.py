@@ -23,7 +23,10 @@ def upsert(existing: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> Dat
     keys = list(keys)
     rest = [c for c in existing.columns if c not in keys]
     known = F.expr(" and ".join(f"`{k}` is not null" for k in keys))
-    settled = delivery.where(known).groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_last")).select(*keys, "_last.*")
-    kept = sized_join(existing, settled.select(*keys), keys, "left_anti").select(*existing.columns)
+    settled = delivery.where(known)
+    n_keys, most = settled.groupBy(*keys).agg(F.count("*").alias("n")).agg(F.count("*"), F.max("n")).first()
+    kept = sized_join(existing, settled.select(*keys), keys, "left_anti", n_keys).select(*existing.columns)
+    if n_keys and most > 1:  # choosing a version moves and sorts all delivered rows
+        settled = settled.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_last")).select(*keys, "_last.*")
     return kept.unionByName(settled.select(*existing.columns)).unionByName(delivery.where(~known).select(*existing.columns))
 

@@ -10,8 +10,8 @@ from starledger.operators.joins import sized_join
 from starledger.operators.merge import upsert
 from starledger.plans.marts import FACT_COLUMNS, Star, fact_transaction
 from starledger.plans.staging import stg_trans
-from starledger.session import checkpoint_root
-from starledger.sources.layers import LayerStore
+from starledger.session import new_work_folder
+from starledger.sources.layers import LayerStore, write_table
 
 
 def fact_rows(raw_trans: DataFrame, star: Star) -> DataFrame:
@@ -47,10 +47,11 @@ def merge_fact_months(store: LayerStore, delivery: DataFrame, layer: str = "mart
     Only months that the delivery touches are read in full and written anew: those of its own rows, and those where
     the replaced versions stand, which a search over the stored ids and dates finds.
     """
-    checkpoint_root(store.spark)
-    delivery = delivery.checkpoint()  # read four times below
+    folder = new_work_folder(store.spark, "delivered-fact")
+    delivered = write_table(delivery, folder)  # read several times below, mostly its ids alone
+    delivery = store.spark.read.schema(delivery.schema).parquet(folder)
     stored = store.read(layer, "fact_transaction").select("transaction_id", "transaction_date_key")
-    former = sized_join(stored, delivery.select("transaction_id"), "transaction_id", "left_semi")
+    former = sized_join(stored, delivery.select("transaction_id"), "transaction_id", "left_semi", delivered)
     months = former.select(booking_month().alias("month")).union(delivery.select(booking_month())).distinct()
     touched = [r["month"] for r in months.collect()]  # no more than the calendar has
     merged = upsert(store.read(layer, "fact_transaction", touched), delivery, ["transaction_id"])

@@ -59,6 +59,14 @@ def test_running_total_equals_window_sum(spark):
     assert normalized(got.select("id", "run").collect()) == normalized(want.select("id", "run").collect())
 
 
+def test_upsert_moves_a_delivery_only_to_choose_between_versions(spark):
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    once = spark.createDataFrame([(2, "B"), (3, "c"), (None, "n")], "k int, v string")
+    twice = once.union(spark.createDataFrame([(3, "d")], "k int, v string"))
+    plans = [upsert(old, delivery, ["k"])._jdf.queryExecution().optimizedPlan().toString() for delivery in (once, twice)]
+    assert ["max(" in plan for plan in plans] == [False, True]
+
+
 def test_upsert_replaces_inserts_and_keeps(spark):
     old = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
     new = spark.createDataFrame([(2, "B"), (4, "D")], "k int, v string")
