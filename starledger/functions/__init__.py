@@ -31,7 +31,7 @@ from starledger.functions.numeric import (
     tolerant_integer,
 )
 from starledger.functions.sql import column, quote, ref
-from starledger.functions.text import UNICODE_SPACE_SEPARATORS, code_normalize, code_sql, text_trim, trim_sql, unicode_trim
+from starledger.functions.text import UNICODE_SPACE_SEPARATORS, code_normalize, code_sql, column_trim_sql, text_trim, trim_sql, unicode_trim
 
 __all__ = [
     "NULL_KEY_TOKEN",
@@ -40,6 +40,7 @@ __all__ = [
     "code_normalize",
     "code_sql",
     "column",
+    "column_trim_sql",
     "compact_date_decode",
     "compact_date_is_valid",
     "compact_int_date_sql",

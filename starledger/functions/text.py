@@ -19,8 +19,15 @@ def trim_sql(x: str) -> str:
     return f"btrim({ref(x)}, {quote(UNICODE_SPACE_SEPARATORS)})"
 
 
+def column_trim_sql(x: str) -> str:
+    """The same as :func:`trim_sql`, many times faster for ASCII text, where the blank is the only separator.
+
+    ``x`` stands in the text several times, so it should be a column."""
+    return f"CASE WHEN octet_length({ref(x)}) = char_length({ref(x)}) THEN btrim({ref(x)}) ELSE {trim_sql(x)} END"
+
+
 def code_sql(x: str, missing: str = "N/A") -> str:
-    return f"coalesce(nullif({trim_sql(x)}, ''), {quote(missing)})"
+    return f"coalesce(nullif({column_trim_sql(x)}, ''), {quote(missing)})"
 
 
 def unicode_trim(c: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from starledger.functions import (
     code_sql,
     column,
+    column_trim_sql,
     compact_int_date_sql,
     decimal_parse_sql,
     integer_parse_sql,
@@ -87,7 +88,7 @@ def trans_rules(century: int = CENTURY) -> Rules:
         (code_sql("k_symbol"), "k_symbol_code"),
         (_strict("amount", "raw_trans.amount"), "amount"),
         (_strict("balance", "raw_trans.balance"), "balance_after"),
-        (f"nullif({trim_sql('bank')}, '')", "partner_bank_code"),
+        (f"nullif({column_trim_sql('bank')}, '')", "partner_bank_code"),
         (number_identifier_sql(_parsed("account")), "partner_account"),
     ]
 

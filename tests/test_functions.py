@@ -12,6 +12,8 @@ from py4j.protocol import Py4JJavaError
 from starledger.functions import (
     calendar_columns,
     code_normalize,
+    column,
+    column_trim_sql,
     compact_date_decode,
     identifier_normalize,
     per_capita_rate,
@@ -21,6 +23,7 @@ from starledger.functions import (
     text_trim,
     tolerant_decimal,
     tolerant_integer,
+    trim_sql,
 )
 
 FAILURES = (PySparkException, Py4JJavaError)
@@ -52,6 +55,12 @@ def test_codes_are_trimmed_with_unicode_spaces_and_missing_becomes_na(spark):
     assert _one(spark, values, code_normalize("v")) == ["N/A", "N/A", "N/A", "N/A", "SIPO", "sipo", "HOUSE", "A  B", "\tTAB"]
 
 
+def test_columns_are_trimmed_alike_with_and_without_other_letters(spark):
+    values = ["", " ", None, " a b ", "\ta ", "\u00a0a\u3000", " \u010d ", "a\u2003 ", " \U0001f600", "\u00a0"]
+    expected = ["", "", None, "a b", "\ta", "a", "\u010d", "a", "\U0001f600", ""]
+    assert _one(spark, values, column(column_trim_sql("v"))) == _one(spark, values, column(trim_sql("v"))) == expected
+
+
 def test_text_trim_keeps_empty_or_turns_it_null(spark):
     assert _one(spark, ["  ", " AB ", None], text_trim("v")) == ["", "AB", None]
     assert _one(spark, ["  ", " AB ", None], text_trim("v", blank_to_null=True)) == [None, "AB", None]
