@@ -8,6 +8,7 @@ word; that of a longer one is its case and about how long it is, so that texts o
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from zlib import crc32
@@ -54,8 +55,12 @@ def ngrams(text: str, marks: Marks, buckets: int = BUCKETS) -> np.ndarray:
 
 
 def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
-    """How much commoner each n-gram is in good texts; 0 for those in fewer than ``LEAST_TEXTS`` texts, which prove nothing."""
-    counts = [np.bincount(np.concatenate([r for r, y in zip(rows, labels, strict=True) if y == k] or [np.zeros(0, int)]), minlength=buckets) for k in (0, 1)]
+    """How much commoner each n-gram is in good texts; 0 for those in fewer than ``LEAST_TEXTS`` texts, which prove nothing.
+
+    A row holds the distinct n-grams of a text."""
+    counts = np.zeros((2, buckets), int)
+    for row, label in zip(rows, labels, strict=True):
+        counts[label][row] += 1
     good, bad = ((counts[k] + 1.0) / (counts[k] + 1.0).sum() for k in (1, 0))
     return np.where(counts[0] + counts[1] < LEAST_TEXTS, 0.0, np.log(good) - np.log(bad))
 
@@ -63,15 +68,16 @@ def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, buckets: int) -
 def dual_coordinate_descent(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray, cost: np.ndarray, passes: int, seed: int = 7) -> tuple[np.ndarray, float]:
     """Weights and bias of min |w|^2 / 2 + sum cost * hinge, one dual variable at a time."""
     weights, bias, order = np.zeros(len(scale)), 0.0, np.random.default_rng(seed)
-    values = [scale[r] / max(np.linalg.norm(scale[r]), 1e-9) for r in rows]
+    sizes = [max(np.linalg.norm(scale[r]), 1e-9) for r in rows]
     alpha = np.zeros(len(rows))
     for _ in range(passes):
         for i in order.permutation(len(rows)):
-            slope = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1.0
-            new = min(max(alpha[i] - slope / (values[i] @ values[i] + 1.0), 0.0), cost[i])
+            values = scale[rows[i]] / sizes[i]  # worked out anew each time, as those of all rows take much memory
+            slope = signs[i] * (weights[rows[i]] @ values + bias) - 1.0
+            new = min(max(alpha[i] - slope / (values @ values + 1.0), 0.0), cost[i])
             if new != alpha[i]:
                 step = (new - alpha[i]) * signs[i]
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * values
                 bias += step
                 alpha[i] = new
     return weights, bias
@@ -92,20 +98,9 @@ class QualityModel:
         return float(1.0 / (1.0 + np.exp(-np.clip(self.slope * self.margin(row) + self.shift, -30, 30))))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most_rows: int = MOST_ROWS, buckets: int = BUCKETS, passes: int = 8) -> QualityModel:
-    """Fits on a sample of at most about ``most_rows`` labelled rows, whose n-grams alone reach the driver.
-
-    Margins become probabilities on a fifth of the sample that the weights have not seen. Without
-    rows of both classes every text scores 0.5.
-    """
-
-    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = Marks()
-        for batch in small_blocks(batches, "text"):
-            rows = [ngrams(text, marks, buckets).tobytes() for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("label")], ["grams", "label"])
-
-    sample = sorted(tuple(r) for r in fitting_rows(docs, labels, label, most_rows).mapInArrow(featured, "grams binary, label int").collect())
+def fit_rows(sample: list[tuple[bytes, int]], buckets: int, passes: int) -> QualityModel:
+    """The model of texts given as their n-grams' bytes and label, whatever their order."""
+    sample.sort()
     rows, known = [np.frombuffer(grams, np.int32) for grams, _ in sample], np.array([y for _, y in sample])
     if len(set(known)) < 2:
         return QualityModel(np.zeros(buckets), np.zeros(buckets), 0.0)
@@ -123,6 +118,29 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most
     return model
 
 
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most_rows: int = MOST_ROWS, buckets: int = BUCKETS, passes: int = 8) -> QualityModel:
+    """Fits on a sample of at most about ``most_rows`` labelled rows.
+
+    All tasks work out n-grams; one task, whose input the sample bounds, fits the weights. Only the model
+    reaches the driver. Margins become probabilities on a fifth of the sample that the weights have not seen.
+    Without rows of both classes every text scores 0.5.
+    """
+
+    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = Marks()
+        for batch in small_blocks(batches, "text"):
+            rows = [ngrams(text, marks, buckets).tobytes() for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("label")], ["grams", "label"])
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit_rows(sample, buckets, passes))], pa.binary())], ["model"])
+
+    rows = fitting_rows(docs, labels, label, most_rows).mapInArrow(featured, "grams binary, label int")
+    found = rows.repartition(1).mapInArrow(fitted, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else fit_rows([], buckets, passes)
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with the ``score`` of each whole text; an empty or null text is scored as one without n-grams."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # two numbers for each bucket

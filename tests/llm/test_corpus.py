@@ -102,6 +102,16 @@ def test_classifiers_learn_from_labels(spark):
     assert toxic[999] < 0.3 and 0 <= good[999] <= 1
 
 
+def test_only_the_quality_model_reaches_the_driver(spark, monkeypatch):
+    draw = random.Random(4)
+    rows = [(i, " ".join("".join(draw.choices("aeimnorst", k=3)) for _ in range(300)), i % 2) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    sent, collect = [], type(table).collect
+    monkeypatch.setattr(type(table), "collect", lambda df: [sent.append(sum(len(v) for v in r if isinstance(v, bytes))) or r for r in collect(df)])
+    model = quality_model.fit_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"), buckets=1 << 10)
+    assert model.weights.any() and sum(sent) < 20_000
+
+
 def test_rare_insults_count_although_a_clean_text_quotes_them(spark):
     # Made-up insults: "zorvath" stands in 12 of 312 toxic texts, and one clean text quotes both.
     draw = random.Random(3)
