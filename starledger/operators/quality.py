@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,14 +157,16 @@ def _failure_frames(tables: dict[str, DataFrame], tests: Sequence[DataTest], row
         frames.append(one.select(F.explode(pairs).alias("r")).select("r.*"))
     unique = [(i, t) for i, t in enumerate(tests) if t.kind == "unique"]
     if unique:
-        # All uniqueness tests share one shuffle: (test, value) pairs are counted together.
-        pairs = None
+        # Tests of whole numbers share one shuffle, and all others a second: (test, value) pairs are counted together.
+        pairs: dict[str, DataFrame] = {}
         for i, t in unique:
+            whole = isinstance(tables[t.table].select(t.column).schema[0].dataType, T.IntegralType)
+            kind = "bigint" if whole else "string"
             part = tables[t.table].where(F.col(t.column).isNotNull()).select(
-                F.lit(i).alias("test_index"), F.col(t.column).cast("string").alias("value"))
-            pairs = part if pairs is None else pairs.unionByName(part)
-        repeated = pairs.groupBy("test_index", "value").count().where(F.col("count") > 1)
-        per_test = repeated.groupBy("test_index").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+                F.lit(i).alias("test_index"), F.col(t.column).cast(kind).alias("value"))
+            pairs[kind] = pairs[kind].unionByName(part) if kind in pairs else part
+        repeated = [p.groupBy("test_index", "value").count().where(F.col("count") > 1).select("test_index") for p in pairs.values()]
+        per_test = reduce(DataFrame.unionByName, repeated).groupBy("test_index").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
         zeros = tables[unique[0][1].table].sparkSession.createDataFrame(
             [(i, 0) for i, _ in unique], "test_index int, failures bigint")
         frames.append(per_test.unionByName(zeros))

@@ -51,19 +51,21 @@ def csv_text_ingest(spark: SparkSession, path: str, sep: str = ";", quote: str =
 
 
 def write_delimited_text(
-    df: DataFrame, path: str, sep: str = ";", quote: str = '"', rows_per_file: int = 1_000_000, compression: str = "none"
+    df: DataFrame, path: str, sep: str = ";", quote: str = '"', rows_per_file: int = 1_000_000, compression: str = "none",
+    gzip_level: str = "DEFAULT_COMPRESSION",
 ) -> None:
     """Write every column as quoted text with a header; inner quotes are doubled and NULL is an
     empty field, so :func:`csv_text_ingest` reads back the same values (empty text comes back
     NULL). Overwrites ``path``.
 
     No file gets more than ``rows_per_file`` rows, because a compressed file, or one with line breaks in
-    its values, is read by one task."""
+    its values, is read by one task. The ``gzip_level`` ``BEST_SPEED`` suits files that are read once: they take less time and more room."""
     text = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
     (
         text.write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
         .option("compression", compression)
+        .option("zlib.compress.level", gzip_level)
         .option("header", True)
         .option("sep", sep)
         .option("quote", quote)

@@ -191,3 +191,13 @@ def test_a_large_delivery_is_read_by_several_tasks(spark, tmp_path):
     read = csv_text_ingest(spark, str(tmp_path / "t.csv"), line_breaks=True)
     assert sorted(tuple(r) for r in read.collect()) == rows
     assert len(read.inputFiles()) == 3
+
+
+def test_fastest_gzip_files_are_larger_and_hold_the_same_rows(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("cast(id AS string) AS k", "cast(id * id AS string) AS v").coalesce(1)
+    sizes = []
+    for level in ("DEFAULT_COMPRESSION", "BEST_SPEED"):
+        write_delimited_text(rows, str(tmp_path / level), compression="gzip", gzip_level=level)
+        sizes.append(sum(f.stat().st_size for f in (tmp_path / level).glob("*.gz")))
+        assert csv_text_ingest(spark, str(tmp_path / level)).exceptAll(rows).isEmpty()
+    assert sizes[0] < sizes[1]

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from starledger.operators.joins import JoinSizing, sized_join
 from starledger.operators.merge import upsert
 from starledger.operators.quality import (
+    DataTest,
+    _failure_frames,
     check_accepted_values,
     check_not_null,
     check_nulls_only_for,
     check_relationships,
     check_row_count_match,
     check_unique,
+    run_tests,
 )
 from starledger.operators.running import running_total
 from starledger.sources.layers import LayerStore
@@ -118,3 +121,11 @@ def test_running_total_with_null_keys_matches_window(spark):
     w = Window.partitionBy("account").orderBy("day", "id")
     want = df.withColumn("run", F.sum(F.coalesce("amount", F.lit(0))).over(w).cast("decimal(38,2)"))
     assert normalized(got.select("id", "run").collect()) == normalized(want.select("id", "run").collect())
+
+
+def test_uniqueness_compares_whole_numbers_as_numbers(spark, capsys):
+    table = spark.createDataFrame([(1, 7, "1"), (1, 8, "01"), (2, 8, "1"), (2, 7, None), (None, 9, None)], "a int, b bigint, c string")
+    tests = [DataTest("t", c, "unique") for c in ("a", "b", "c")]
+    assert [r["failures"] for r in run_tests(spark, "raw", {"t": table}, tests).collect()] == [2, 2, 1]
+    _failure_frames({"t": table}, tests[:2], {}, SPLIT)[0].explain()
+    assert "as string" not in capsys.readouterr().out
